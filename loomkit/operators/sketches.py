@@ -1,0 +1,67 @@
+"""Frequent items in bounded memory (Misra-Gries summaries).
+
+Each task folds its Arrow batches into a summary of at most ``k`` counters
+(exact counts of the batch are added, then the ``(k+1)``-th largest counter is
+subtracted from all and the non-positive ones dropped).  Summaries are
+mergeable (Agarwal et al., *Mergeable Summaries*, PODS 2012): the per-task
+summaries are summed by item in one small aggregation and reduced once more.
+Every estimate is a lower bound that is at most ``N / (k + 1)`` below the true
+count, where ``N`` is the number of items.
+"""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SUMMARY_SCHEMA = "item string, c long, is_total boolean"
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
+def _summarize(k: int, column: str):
+    def run(batches):
+        counts = pd.Series(dtype="int64")
+        seen = 0
+        for pdf in batches:
+            values = pdf[column]
+            seen += len(values)
+            counts = _reduce(counts.add(values.value_counts(), fill_value=0).astype("int64"), k)
+        out = pd.DataFrame({"item": counts.index.astype(object), "c": counts.values.astype("int64"), "is_total": False})
+        total = pd.DataFrame({"item": [None], "c": [seen], "is_total": [True]})
+        yield pd.concat([out, total], ignore_index=True)
+
+    return run
+
+
+def frequent_items(df: DataFrame, column: str, support: float, error: float) -> DataFrame:
+    """Items whose count may reach ``support * N``, with lower-bound counts.
+
+    Returns ``item, approx_n``.  Every item with a true count of at least
+    ``support * N`` is returned; none below ``(support - error) * N`` is; each
+    ``approx_n`` is within ``error * N`` of the true count.
+    """
+    if not 0 < error < support:
+        raise ValueError("need 0 < error < support")
+    k = math.ceil(1.0 / error)
+    items = df.select(F.col(column).cast("string").alias(column)).where(F.col(column).isNotNull())
+    summaries = items.mapInPandas(_summarize(k, column), _SUMMARY_SCHEMA)
+    merged = summaries.groupBy("item", "is_total").agg(F.sum("c").alias("c"))
+    total = merged.where("is_total").select(F.col("c").alias("_n"))
+    counters = merged.where(~F.col("is_total")).select("item", "c")
+    # The (k+1)-th largest merged counter, or 0 when there are at most k.
+    cut = (
+        counters.orderBy(F.desc("c")).limit(k + 1)
+        .agg(F.when(F.count(F.lit(1)) > k, F.min("c")).otherwise(F.lit(0)).alias("_cut"))
+    )
+    est = counters.select("item", (F.col("c") - cut.scalar()).alias("approx_n"))
+    return est.where(F.col("approx_n") >= F.lit(support - error) * total.scalar())
