@@ -141,8 +141,7 @@ FROM small_files"""
 
 SLICE_FILES_SQL = """
 SELECT file_path, CAST(octet_length(s) AS BIGINT) AS slice_length, md5(s) AS md5
-FROM (SELECT file_path, CASE WHEN octet_length(content) > 1000
-                             THEN substr(content, 1001, 3000) ELSE ''::BLOB END AS s FROM small_files)"""
+FROM (SELECT file_path, unhex(substr(hex(content), 2001, 6000)) AS s FROM small_files)"""
 
 SMALL_FILES_PACK_SQL = """
 SELECT row_number() OVER (ORDER BY file_name, md5) AS seq_no, file_name, length, md5 FROM (
