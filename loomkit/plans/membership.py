@@ -128,5 +128,5 @@ SELECT m.minute_ts, count(s.member) AS live FROM m LEFT JOIN ({SESSIONS_SQL}) s
 GROUP BY m.minute_ts"""
 
 MEMBER_UPTIME_SQL = f"""
-SELECT member, count(*) AS sessions, sum(epoch(end_ts) - epoch(start_ts)) AS live_seconds, min(start_ts) AS first_seen
+SELECT member, count(*) AS sessions, sum(epoch_us(end_ts) - epoch_us(start_ts)) / 1e6 AS live_seconds, min(start_ts) AS first_seen
 FROM ({SESSIONS_SQL}) GROUP BY member"""
