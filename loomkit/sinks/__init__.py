@@ -1,6 +1,9 @@
 """Output folders with generations, and delimited text writers."""
 
 from loomkit.sinks.outputs import (
+    batch_generation,
+    committed_batches,
+    latest_batch,
     delimited_line,
     join_list,
     latest_generation,
@@ -11,6 +14,9 @@ from loomkit.sinks.outputs import (
 )
 
 __all__ = [
+    "batch_generation",
+    "committed_batches",
+    "latest_batch",
     "delimited_line",
     "join_list",
     "latest_generation",

@@ -79,3 +79,30 @@ def join_list(arr, sep: str = ",") -> Column:
     """An array of strings as one delimited string."""
     arr = F.col(arr) if isinstance(arr, str) else arr
     return F.array_join(arr, sep)
+
+
+BATCH_PREFIX = "batch-"
+
+
+def batch_generation(out_dir: str, batch_id: int) -> str:
+    """A fresh folder for one micro-batch's output; a replayed batch gets another folder."""
+    return f"{out_dir.rstrip('/')}/{BATCH_PREFIX}{batch_id:015d}-{uuid.uuid4().hex[:8]}"
+
+
+def committed_batches(spark: SparkSession, out_dir: str) -> list[tuple[int, str]]:
+    """``(batch_id, folder)`` of every committed batch output, one folder per batch id, ascending."""
+    found: dict[int, str] = {}
+    for name in list_dir(spark, out_dir):
+        if not name.startswith(BATCH_PREFIX):
+            continue
+        folder = f"{out_dir.rstrip('/')}/{name}"
+        batch_id = int(name[len(BATCH_PREFIX):].split("-", 1)[0])
+        if batch_id not in found and path_exists(spark, f"{folder}/_SUCCESS"):
+            found[batch_id] = folder
+    return sorted(found.items())
+
+
+def latest_batch(spark: SparkSession, out_dir: str, before: int | None = None) -> str | None:
+    """The folder of the newest committed batch (with an id below ``before`` when given)."""
+    done = [(b, f) for b, f in committed_batches(spark, out_dir) if before is None or b < before]
+    return done[-1][1] if done else None

@@ -1,0 +1,36 @@
+"""Structured Streaming jobs and their per-batch publishers."""
+
+from loomkit.streaming.jobs import (
+    CELL_SCHEMA,
+    LINE_SCHEMA,
+    appended_table,
+    cell_upsert_stream,
+    current_cell_log,
+    current_table,
+    file_stream,
+    inverted_index_stream,
+    order_enrichment_stream,
+    traffic_totals_stream,
+    url_routing_stream,
+    word_count_stream,
+)
+from loomkit.streaming.publish import AdditiveSnapshot, MergedLog, read_current, read_segments
+
+__all__ = [
+    "AdditiveSnapshot",
+    "CELL_SCHEMA",
+    "LINE_SCHEMA",
+    "MergedLog",
+    "appended_table",
+    "cell_upsert_stream",
+    "current_cell_log",
+    "current_table",
+    "file_stream",
+    "inverted_index_stream",
+    "order_enrichment_stream",
+    "read_current",
+    "read_segments",
+    "traffic_totals_stream",
+    "url_routing_stream",
+    "word_count_stream",
+]
