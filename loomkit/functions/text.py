@@ -30,10 +30,13 @@ def split_fields(line, sep: str = TAB) -> Column:
 
     An empty string gives one empty field; a string of separators only gives
     no field; leading and doubled separators give empty fields that are kept.
+    Trailing separators are cut with ``rtrim`` (no regex), and a one-character
+    separator splits on Java's fast path.
     """
     line = as_col(line)
     pattern = _separator_regex(sep)
-    stripped = F.regexp_replace(line, f"(?:{pattern})+\\z", "")
+    trim_chars = sep[1:-1] if pattern == sep and sep.startswith("[") else sep
+    stripped = F.rtrim(line, F.lit(trim_chars))
     return (
         F.when(line.isNull(), F.lit(None).cast("array<string>"))
         .when(line == "", F.array(F.lit("")))

@@ -1,6 +1,6 @@
 """DataFrame operators: ordering, grouping, joins, pairs and sketches."""
 
-from loomkit.operators.grouping import last_per_key, rows_at_group_max
+from loomkit.operators.grouping import keep_where, last_per_key, rows_at_group_max
 from loomkit.operators.joins import lookup_join, measure
 from loomkit.operators.ordering import stage, top_n_ranked, with_seq_no
 from loomkit.operators.pairs import pairs_within_group
@@ -8,6 +8,7 @@ from loomkit.operators.sketches import frequent_items
 
 __all__ = [
     "frequent_items",
+    "keep_where",
     "last_per_key",
     "lookup_join",
     "measure",

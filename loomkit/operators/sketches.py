@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loomkit.operators.ordering import stage
+
 _SUMMARY_SCHEMA = "item string, c long, is_total boolean"
 
 
@@ -55,7 +57,8 @@ def frequent_items(df: DataFrame, column: str, support: float, error: float) ->
     k = math.ceil(1.0 / error)
     items = df.select(F.col(column).cast("string").alias(column)).where(F.col(column).isNotNull())
     summaries = items.mapInPandas(_summarize(k, column), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("c").alias("c"))
+    # Staged once, so that the Python pass is not repeated by the two scalar reads below.
+    merged = stage(summaries.groupBy("item", "is_total").agg(F.sum("c").alias("c")), "frequent_items")
     total = merged.where("is_total").select(F.col("c").alias("_n"))
     counters = merged.where(~F.col("is_total")).select("item", "c")
     # The (k+1)-th largest merged counter, or 0 when there are at most k.

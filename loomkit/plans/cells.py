@@ -57,8 +57,12 @@ def snapshot_as_of(log: DataFrame, as_of: int) -> DataFrame:
 
 
 def row_view(snap: DataFrame) -> DataFrame:
-    """One row per row key: ``cell_map`` of ``'family:qualifier'`` to value."""
-    entry = F.struct(F.concat_ws(":", "family", "qualifier").alias("k"), F.col("value").alias("v"))
+    """One row per row key: ``cell_map`` of ``'family:qualifier'`` to value.
+
+    A missing family or qualifier prints as empty text (``':name'``).
+    """
+    key = F.concat(F.coalesce("family", F.lit("")), F.lit(":"), F.coalesce("qualifier", F.lit("")))
+    entry = F.struct(key.alias("k"), F.col("value").alias("v"))
     return snap.groupBy("row_key").agg(F.map_from_entries(F.collect_list(entry)).alias("cell_map"))
 
 
@@ -178,7 +182,7 @@ CELLS_SCAN_SQL = _scan_sql("SELECT * FROM cell_log")
 CELLS_SCAN_AS_OF_SQL = _scan_sql(f"SELECT * FROM cell_log WHERE ts <= {SCAN_AS_OF_MS}")
 
 CELLS_ROW_VIEW_SQL = f"""
-SELECT row_key, map_from_entries(list({{'k': family || ':' || qualifier, 'v': value}})) AS cell_map
+SELECT row_key, map_from_entries(list({{'k': coalesce(family, '') || ':' || coalesce(qualifier, ''), 'v': value}})) AS cell_map
 FROM ({CELLS_SCAN_SQL}) GROUP BY row_key"""
 
 CELLS_GET_SQL = f"""

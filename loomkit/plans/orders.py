@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.functions import TAB, base_name, is_plain_decimal, split_fields
-from loomkit.operators import last_per_key, lookup_join, rows_at_group_max, stage, with_seq_no
+from loomkit.operators import keep_where, last_per_key, lookup_join, rows_at_group_max, stage, with_seq_no
 from loomkit.session import apply_recommended_conf, scratch_path
 from loomkit.sinks import new_generation, write_delimited
 from loomkit.sources import read_line_table
@@ -43,26 +43,26 @@ def classify_order_lines(lines: DataFrame) -> DataFrame:
 
 def order_facts(lines: DataFrame) -> DataFrame:
     """Lines with at least three fields; the amount stays unparsed text."""
-    c = classify_order_lines(lines).where(F.col("_n") >= 3)
-    return c.select("file_path", "line_no", "order_id", "product_id", "amount")
+    return keep_where(classify_order_lines(lines), F.col("_n") >= 3,
+                      ["file_path", "line_no", "order_id", "product_id", "amount"])
 
 
 def valid_orders(lines: DataFrame) -> DataFrame:
     """Lines with three fields and a plain-decimal amount, the amount as a double."""
-    c = classify_order_lines(lines).where(F.col("reason").isNull())
-    return c.select("file_path", "line_no", "order_id", "product_id", F.col("amount").cast("double").alias("amount"))
+    return keep_where(classify_order_lines(lines), F.col("reason").isNull(),
+                      ["file_path", "line_no", "order_id", "product_id", F.col("amount").try_cast("double").alias("amount")])
 
 
 def invalid_orders(lines: DataFrame) -> DataFrame:
-    return classify_order_lines(lines).where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason", "line")
+    return keep_where(classify_order_lines(lines), F.col("reason").isNotNull(), ["file_path", "line_no", "reason", "line"])
 
 
 def product_lines(lines: DataFrame) -> DataFrame:
     """Dimension lines with at least two fields: ``file_path, line_no, product_id, product_name``."""
     f = lines.select("file_path", "line_no", split_fields("line", TAB).alias("_f"))
-    return f.where(F.size("_f") >= 2).select(
+    return keep_where(f, F.size("_f") >= 2, [
         "file_path", "line_no", F.get("_f", 0).alias("product_id"), F.get("_f", 1).alias("product_name")
-    )
+    ])
 
 
 def product_dimension(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.functions import TAB, field_from_end, is_digits, split_fields
-from loomkit.operators import lookup_join, top_n_ranked, with_seq_no
+from loomkit.operators import keep_where, lookup_join, top_n_ranked, with_seq_no
 from loomkit.session import apply_recommended_conf, scratch_path
 from loomkit.sinks import new_generation, write_delimited
 from loomkit.sources import read_line_table
@@ -60,18 +60,18 @@ def classify_traffic_lines(lines: DataFrame) -> DataFrame:
 
 def parse_traffic(lines: DataFrame) -> DataFrame:
     """Valid requests: ``file_path, line_no, phone, up, down, status``."""
-    c = classify_traffic_lines(lines).where(F.col("reason").isNull())
-    return c.select(
+    c = classify_traffic_lines(lines)
+    return keep_where(c, F.col("reason").isNull(), [
         "file_path", "line_no", "phone",
-        F.col("_up").cast("bigint").alias("up"),
-        F.col("_down").cast("bigint").alias("down"),
+        F.col("_up").try_cast("bigint").alias("up"),
+        F.col("_down").try_cast("bigint").alias("down"),
         "status",
-    )
+    ])
 
 
 def invalid_traffic(lines: DataFrame) -> DataFrame:
     """Lines the report cannot use: ``file_path, line_no, reason, line``."""
-    return classify_traffic_lines(lines).where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason", "line")
+    return keep_where(classify_traffic_lines(lines), F.col("reason").isNotNull(), ["file_path", "line_no", "reason", "line"])
 
 
 def phone_totals(requests: DataFrame) -> DataFrame:
@@ -158,8 +158,13 @@ def bucket_summary(totals: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_phones(requests: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per bucket, a HyperLogLog++ estimate of the distinct phones."""
+def approx_distinct_phones(requests: DataFrame, rsd: float = 0.0075) -> DataFrame:
+    """Per bucket, a HyperLogLog++ estimate of the distinct phones.
+
+    ``rsd = 0.0075`` gives 2^15 registers (about 24 KB of buffer per bucket
+    and task): a relative standard error near 0.6%, so a 2% error is a
+    3.5-sigma event.
+    """
     return requests.groupBy(prefix_bucket("phone").alias("bucket")).agg(
         F.approx_count_distinct("phone", rsd).cast("bigint").alias("approx_phones")
     )

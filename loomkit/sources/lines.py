@@ -15,14 +15,27 @@ from loomkit.functions import base_name
 LINE_COLUMNS = ("file_path", "line_no", "line")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over the cluster when its files give fewer splits than cores.
+
+    A large input already has many splits and is returned as it is; a small
+    file that Parquet cannot split (one row group) is dealt round-robin to
+    ``min_partitions`` tasks (default: the cluster's parallelism).
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """A line table stored as Parquet, with the three line columns only."""
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
+    return spread(spark.read.parquet(path).select(*LINE_COLUMNS))
 
 
 def _decoded_file_path(root: str):
