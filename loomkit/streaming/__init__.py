@@ -2,33 +2,47 @@
 
 from loomkit.streaming.jobs import (
     CELL_SCHEMA,
+    HEARTBEAT_SCHEMA,
     LINE_SCHEMA,
+    NODE_SCHEMA,
     appended_table,
     cell_upsert_stream,
     current_cell_log,
     current_table,
     file_stream,
     inverted_index_stream,
+    keyed_table,
+    membership_stream,
+    node_children_watch_stream,
+    node_value_watch_stream,
     order_enrichment_stream,
     traffic_totals_stream,
     url_routing_stream,
     word_count_stream,
 )
-from loomkit.streaming.publish import AdditiveSnapshot, MergedLog, read_current, read_segments
+from loomkit.streaming.publish import AdditiveSnapshot, KeyedRecompute, MergedLog, read_current, read_keyed, read_segments
 
 __all__ = [
     "AdditiveSnapshot",
     "CELL_SCHEMA",
+    "HEARTBEAT_SCHEMA",
+    "KeyedRecompute",
     "LINE_SCHEMA",
     "MergedLog",
+    "NODE_SCHEMA",
     "appended_table",
     "cell_upsert_stream",
     "current_cell_log",
     "current_table",
     "file_stream",
     "inverted_index_stream",
+    "keyed_table",
+    "membership_stream",
+    "node_children_watch_stream",
+    "node_value_watch_stream",
     "order_enrichment_stream",
     "read_current",
+    "read_keyed",
     "read_segments",
     "traffic_totals_stream",
     "url_routing_stream",

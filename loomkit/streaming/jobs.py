@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loomkit.operators import lookup_join
-from loomkit.plans import cells, orders, text, traffic, urls
-from loomkit.streaming.publish import AdditiveSnapshot, MergedLog, read_current
+from pyspark.sql import functions as F
+
+from loomkit.plans import cells, membership, nodes, orders, text, traffic, urls
+from loomkit.streaming.publish import AdditiveSnapshot, KeyedRecompute, MergedLog, read_current, read_keyed
 
 LINE_SCHEMA = "file_path string, line_no bigint, line string"
 CELL_SCHEMA = "row_key string, family string, qualifier string, ts bigint, seq bigint, op string, value string"
+NODE_SCHEMA = "path string, ts timestamp, seq bigint, op string, data string"
+HEARTBEAT_SCHEMA = "member string, info string, ts timestamp"
 
 
 def file_stream(spark: SparkSession, path: str, schema: str = LINE_SCHEMA,
@@ -115,3 +119,48 @@ def appended_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def current_cell_log(spark: SparkSession, out_dir: str, base_log: str) -> DataFrame:
     return read_current(spark, out_dir, fallback=base_log).select(*cells.LOG_COLUMNS)
 
+
+
+# --- late-tolerant per-key jobs ---------------------------------------------
+
+def node_value_watch_stream(log: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Every set or delete with old and new data; a late mutation corrects its path's rows."""
+    publisher = KeyedRecompute(
+        out_dir, key="_k", ids=["seq"],
+        key_of=lambda b: b.withColumn("_k", F.col("path")),
+        compute=lambda rows: nodes.value_changes(nodes.mutations(rows)),
+        result_key="path",
+    )
+    return _start(log, _foreach(publisher), checkpoint, available_now, "node_value_watch_stream")
+
+
+def _child_lists(rows: DataFrame) -> DataFrame:
+    muts = nodes.mutations(rows)
+    return nodes.child_list_changes(muts, nodes.lives(muts))
+
+
+def node_children_watch_stream(log: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """After every create or delete, the parent's children; a late mutation corrects its parent's rows."""
+    publisher = KeyedRecompute(
+        out_dir, key="_k", ids=["seq"],
+        key_of=lambda b: b.withColumn("_k", nodes.parent_of("path")),
+        compute=_child_lists,
+        result_key="parent",
+    )
+    return _start(log, _foreach(publisher), checkpoint, available_now, "node_children_watch_stream")
+
+
+def membership_stream(beats: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Live sessions per member; a late beat re-sessions its member only."""
+    publisher = KeyedRecompute(
+        out_dir, key="_k", ids=["member", "ts"],
+        key_of=lambda b: b.withColumn("_k", F.col("member")),
+        compute=membership.sessions,
+        result_key="member",
+    )
+    return _start(beats, _foreach(publisher), checkpoint, available_now, "membership_stream")
+
+
+def keyed_table(spark: SparkSession, out_dir: str, result_key: str) -> DataFrame:
+    """The current rows of a late-tolerant per-key job."""
+    return read_keyed(spark, out_dir, result_key)

@@ -74,6 +74,53 @@ class MergedLog:
         self.merge(spark.read.parquet(prev), batch).write.parquet(batch_generation(self.out_dir, batch_id))
 
 
+class KeyedRecompute:
+    """Keep a per-key result exact however late input rows arrive.
+
+    Each batch appends its new rows (replayed copies and rows seen before are
+    dropped by ``ids``) to ``inputs/``, then recomputes ``compute`` for the keys
+    those rows touch only, from all stored rows of those keys, and appends the
+    result to ``results/``.  The current result of a key is the one from the
+    newest batch that touched it (``read_keyed``).  Work per batch grows with
+    the touched keys' history, not with the whole table; nothing is dropped
+    for being late.
+    """
+
+    def __init__(self, out_dir: str, key: str, ids: list[str], key_of: Callable[[DataFrame], DataFrame],
+                 compute: Callable[[DataFrame], DataFrame], result_key: str):
+        self.out_dir = out_dir.rstrip("/")
+        self.key = key
+        self.ids = ids
+        self.key_of = key_of
+        self.compute = compute
+        self.result_key = result_key
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        inputs, results = f"{self.out_dir}/inputs", f"{self.out_dir}/results"
+        seen = read_segments(spark, inputs, before=batch_id)
+        fresh = self.key_of(batch.dropDuplicates(self.ids))
+        if seen is not None:
+            fresh = fresh.join(seen.select(*self.ids), self.ids, "left_anti")
+        fresh.write.parquet(batch_generation(inputs, batch_id))
+        written = latest_batch(spark, inputs, before=batch_id + 1)
+        fresh = spark.read.parquet(written)
+        touched = fresh.select(self.key).distinct()
+        stored = fresh if seen is None else seen.unionByName(fresh)
+        rows = stored.join(touched, self.key, "left_semi").drop(self.key)
+        out = self.compute(rows).withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        out.write.parquet(batch_generation(results, batch_id))
+
+
+def read_keyed(spark, out_dir: str, result_key: str) -> DataFrame | None:
+    """The current rows of a ``KeyedRecompute`` job: per key, those of its newest batch."""
+    rows = read_segments(spark, f"{out_dir.rstrip('/')}/results")
+    if rows is None:
+        return None
+    newest = rows.groupBy(result_key).agg(F.max("_batch").alias("_batch"))
+    return rows.join(newest, [result_key, "_batch"], "left_semi").drop("_batch")
+
+
 def read_current(spark, out_dir: str, fallback: str | None = None) -> DataFrame:
     """The newest committed version under ``out_dir`` (or ``fallback`` before the first batch)."""
     latest = latest_batch(spark, out_dir)
@@ -84,7 +131,7 @@ def read_current(spark, out_dir: str, fallback: str | None = None) -> DataFrame:
     return spark.read.parquet(latest)
 
 
-def read_segments(spark, out_dir: str) -> DataFrame | None:
-    """All committed per-batch segments under ``out_dir``, one folder per batch id."""
-    folders = [f for _, f in committed_batches(spark, out_dir)]
+def read_segments(spark, out_dir: str, before: int | None = None) -> DataFrame | None:
+    """All committed per-batch segments under ``out_dir`` (ids below ``before``), one folder per batch id."""
+    folders = [f for b, f in committed_batches(spark, out_dir) if before is None or b < before]
     return spark.read.parquet(*folders) if folders else None
