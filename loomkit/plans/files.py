@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loomkit.functions import base_name
 from loomkit.operators import stage, with_seq_no
 from loomkit.session import apply_recommended_conf, scratch_path
-from loomkit.sinks import new_generation
+from loomkit.sinks import mark_complete, new_generation
 from loomkit.sources import read_table
 
 DEFAULT_CONTAINER_BYTES = 1 << 30
@@ -75,6 +75,7 @@ def write_slices(sliced: DataFrame, out_dir: str) -> str:
     gen = _local_or_uri(new_generation(out_dir))
     done = sliced.select("file_path", "slice").mapInPandas(_slice_writer(gen), "file_path string, written boolean")
     stage(done, "slices_written")
+    mark_complete(sliced.sparkSession, gen)
     return gen
 
 

@@ -8,6 +8,7 @@ from loomkit.sinks.outputs import (
     join_list,
     latest_generation,
     list_dir,
+    mark_complete,
     new_generation,
     path_exists,
     write_delimited,
@@ -21,6 +22,7 @@ __all__ = [
     "join_list",
     "latest_generation",
     "list_dir",
+    "mark_complete",
     "new_generation",
     "path_exists",
     "write_delimited",

@@ -34,6 +34,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Write the ``_SUCCESS`` marker for a folder filled outside Spark's committer."""
+    fs, _, jvm = _fs(spark, folder)
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS"), True).close()
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder; empty when it does not exist."""
     fs, hpath, _ = _fs(spark, path)

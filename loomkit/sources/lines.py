@@ -93,8 +93,9 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """
     df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     root = path.rstrip("/") + "/"
-    decoded = F.url_decode(F.regexp_replace(F.col("path"), "\\+", "%2B"))
-    rel = F.when(F.instr(decoded, root) > 0, F.substring_index(decoded, root, -1)).otherwise(decoded)
+    # binaryFile's path column is the plain path (unlike _metadata.file_path, it is not URL-encoded).
+    raw = F.col("path")
+    rel = F.when(F.instr(raw, root) > 0, F.substring_index(raw, root, -1)).otherwise(raw)
     return df.select(
         rel.alias("file_path"),
         base_name(rel).alias("file_name"),
