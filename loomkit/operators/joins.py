@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+# Raw payload bytes; the hashed broadcast relation takes about twice that on the driver and every executor.
+DEFAULT_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)

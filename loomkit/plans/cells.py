@@ -114,6 +114,18 @@ def retain_versions(log: DataFrame, max_versions: int = 10) -> DataFrame:
     return kept.select(*LOG_COLUMNS).unionByName(_deletes(log).dropDuplicates(["seq"]).select(*LOG_COLUMNS))
 
 
+def version_counts(log: DataFrame) -> DataFrame:
+    """Per cell: its versions (distinct ``ts`` of puts), how many a tombstone hides, and the newest ``ts``."""
+    versions = _puts(log).select(*CELL, "ts").distinct()
+    tombstones = _deletes(log).groupBy("row_key").agg(F.max("ts").alias("_hidden_to"))
+    hidden = F.col("_hidden_to").isNotNull() & (F.col("ts") <= F.col("_hidden_to"))
+    return versions.join(tombstones, "row_key", "left").groupBy(*CELL).agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count(F.when(hidden, 1)).alias("hidden_versions"),
+        F.max("ts").alias("newest_ts"),
+    )
+
+
 def write_log(log: DataFrame, out_dir: str) -> str:
     gen = new_generation(out_dir)
     log.select(*LOG_COLUMNS).write.parquet(gen)
@@ -159,6 +171,10 @@ def cells_delete_job(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot(spark.read.parquet(gen))
 
 
+def cell_version_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return version_counts(_log(spark, folder))
+
+
 def cells_retain_versions(spark: SparkSession, folder: str, max_versions: int = 10) -> DataFrame:
     gen = write_log(retain_versions(_log(spark, folder), max_versions), scratch_path(spark, "cell_log"))
     return spark.read.parquet(gen).select(*LOG_COLUMNS)
@@ -205,3 +221,10 @@ v AS (SELECT * FROM a WHERE op = 'put'
       QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier, ts ORDER BY seq DESC) = 1)
 SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC) <= 10
 UNION ALL SELECT * FROM a WHERE op = 'delete'"""
+
+CELL_VERSION_COUNTS_SQL = """
+WITH v AS (SELECT DISTINCT row_key, family, qualifier, ts FROM cell_log WHERE op = 'put'),
+d AS (SELECT row_key, max(ts) AS hidden_to FROM cell_log WHERE op = 'delete' GROUP BY row_key)
+SELECT v.row_key, v.family, v.qualifier, count(*) AS versions,
+       count(*) FILTER (WHERE d.hidden_to IS NOT NULL AND v.ts <= d.hidden_to) AS hidden_versions, max(v.ts) AS newest_ts
+FROM v LEFT JOIN d USING (row_key) GROUP BY v.row_key, v.family, v.qualifier"""

@@ -32,6 +32,18 @@ def manifest(files: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_files(files: DataFrame) -> DataFrame:
+    """Files whose exact bytes occur more than once: ``file_path, md5, length, copies``.
+
+    Copies are counted per ``(md5, length)`` by an aggregate and joined back,
+    so a content shared by very many files (all empty files, say) is never
+    gathered into one row or one task.
+    """
+    m = manifest(files).select("file_path", "md5", "length")
+    counts = m.groupBy("md5", "length").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    return m.join(counts, ["md5", "length"]).select("file_path", "md5", "length", "copies")
+
+
 def slices(files: DataFrame, offset: int, length: int) -> DataFrame:
     """The bytes at positions ``offset .. offset + length - 1`` of every file (0-based).
 
@@ -119,6 +131,10 @@ def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return manifest(_files(spark, folder))
 
 
+def duplicate_small_files(spark: SparkSession, folder: str) -> DataFrame:
+    return duplicate_files(_files(spark, folder))
+
+
 def slice_files(spark: SparkSession, folder: str, offset: int = 1000, length: int = 3000) -> DataFrame:
     sliced = stage(slices(_files(spark, folder), offset, length), "slices")
     write_slices(sliced, scratch_path(spark, "slices"))
@@ -148,3 +164,9 @@ SMALL_FILES_PACK_SQL = """
 SELECT row_number() OVER (ORDER BY file_name, md5) AS seq_no, file_name, length, md5 FROM (
   SELECT regexp_extract(file_path, '[^/]*$') AS file_name, CAST(octet_length(content) AS BIGINT) AS length,
          md5(content) AS md5 FROM small_files)"""
+
+DUPLICATE_SMALL_FILES_SQL = """
+SELECT file_path, md5, length, copies FROM (
+  SELECT file_path, md5(content) AS md5, CAST(octet_length(content) AS BIGINT) AS length,
+         count(*) OVER (PARTITION BY md5(content), octet_length(content)) AS copies FROM small_files)
+WHERE copies >= 2"""

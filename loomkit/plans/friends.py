@@ -54,9 +54,12 @@ def mutual_pairs(edges: DataFrame) -> DataFrame:
 def suggestions(edges: DataFrame, per_user: int = 5) -> DataFrame:
     """Per user, up to ``per_user`` users not yet listed, by shared friends then id."""
     counts = common_friend_counts(edges)
-    both = counts.select(F.col("a").alias("uid"), F.col("b").alias("suggestion"), "n_common").unionByName(
-        counts.select(F.col("b").alias("uid"), F.col("a").alias("suggestion"), "n_common")
+    # Each pair suggests in both directions; one generator, so the pairs are built once.
+    directions = F.array(
+        F.struct(F.col("a").alias("uid"), F.col("b").alias("suggestion"), "n_common"),
+        F.struct(F.col("b").alias("uid"), F.col("a").alias("suggestion"), "n_common"),
     )
+    both = counts.select(F.inline(directions))
     listed = edges.select(F.col("src").alias("uid"), F.col("dst").alias("suggestion"))
     fresh = both.join(listed, ["uid", "suggestion"], "left_anti")
     w = Window.partitionBy("uid").orderBy(F.desc("n_common"), F.asc("suggestion"))

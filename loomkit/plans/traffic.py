@@ -158,6 +158,14 @@ def bucket_summary(totals: DataFrame) -> DataFrame:
     )
 
 
+def status_summary(requests: DataFrame) -> DataFrame:
+    """Per status code of valid requests: lines and traffic sums."""
+    return requests.groupBy("status").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("up").alias("up"), F.sum("down").alias("down"),
+        (F.sum("up") + F.sum("down")).alias("total"),
+    )
+
+
 def approx_distinct_phones(requests: DataFrame, rsd: float = 0.0075) -> DataFrame:
     """Per bucket, a HyperLogLog++ estimate of the distinct phones.
 
@@ -228,6 +236,10 @@ def bucket_traffic_summary(spark: SparkSession, folder: str) -> DataFrame:
     return bucket_summary(phone_totals(parse_traffic(_lines(spark, folder))))
 
 
+def traffic_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return status_summary(parse_traffic(_lines(spark, folder)))
+
+
 def approx_distinct_phones_per_bucket(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct_phones(parse_traffic(_lines(spark, folder)))
 
@@ -293,3 +305,8 @@ BUCKET_TRAFFIC_SUMMARY_SQL = f"""
 SELECT {_BUCKET_SQL} AS bucket, count(DISTINCT phone) AS phones, count(*) AS lines,
        CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down, CAST(sum(up) + sum(down) AS BIGINT) AS total
 FROM ({PARSED_TRAFFIC_SQL}) GROUP BY 1"""
+
+TRAFFIC_STATUS_SUMMARY_SQL = f"""
+SELECT status, count(*) AS lines, CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down,
+       CAST(sum(up) + sum(down) AS BIGINT) AS total
+FROM ({PARSED_TRAFFIC_SQL}) GROUP BY status"""

@@ -37,6 +37,11 @@ def route_counts(routed: DataFrame) -> DataFrame:
     return routed.groupBy("route").agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("line").alias("distinct_lines"))
 
 
+def routes_per_file(routed: DataFrame) -> DataFrame:
+    """Per input file and route, how many lines went there."""
+    return routed.groupBy("file_path", "route").agg(F.count(F.lit(1)).alias("lines"))
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of tables.
 
@@ -51,6 +56,10 @@ def url_routing_job(spark: SparkSession, folder: str) -> DataFrame:
     return routed
 
 
+def url_routes_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    return routes_per_file(route_lines(_lines(spark, folder)))
+
+
 def url_route_counts(spark: SparkSession, folder: str) -> DataFrame:
     return route_counts(route_lines(_lines(spark, folder)))
 
@@ -63,3 +72,5 @@ SELECT file_path, line_no, CASE WHEN contains(line, 'xupt') THEN 'xupt' ELSE 'ot
 
 URL_ROUTE_COUNTS_SQL = f"""
 SELECT route, count(*) AS lines, count(DISTINCT line) AS distinct_lines FROM ({URL_ROUTING_SQL}) GROUP BY route"""
+
+URL_ROUTES_PER_FILE_SQL = f"""SELECT file_path, route, count(*) AS lines FROM ({URL_ROUTING_SQL}) GROUP BY file_path, route"""

@@ -62,6 +62,10 @@ PAIRS = {
     "first_children_change": (nodes.first_children_change, nodes.FIRST_CHILDREN_CHANGE_SQL),
     "node_snapshot": (nodes.node_snapshot, nodes.NODE_SNAPSHOT_SQL),
     "node_lifetimes": (nodes.node_lifetimes, nodes.NODE_LIFETIMES_SQL),
+    "traffic_status_summary": (traffic.traffic_status_summary, traffic.TRAFFIC_STATUS_SUMMARY_SQL),
+    "duplicate_small_files": (files.duplicate_small_files, files.DUPLICATE_SMALL_FILES_SQL),
+    "cell_version_counts": (cells.cell_version_counts, cells.CELL_VERSION_COUNTS_SQL),
+    "url_routes_per_file": (urls.url_routes_per_file, urls.URL_ROUTES_PER_FILE_SQL),
 }
 
 FOLDERS = ["sf0.001", "odd"]
