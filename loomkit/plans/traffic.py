@@ -166,12 +166,14 @@ def status_summary(requests: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_phones(requests: DataFrame, rsd: float = 0.0075) -> DataFrame:
+def approx_distinct_phones(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per bucket, a HyperLogLog++ estimate of the distinct phones.
 
-    ``rsd = 0.0075`` gives 2^15 registers (about 24 KB of buffer per bucket
-    and task): a relative standard error near 0.6%, so a 2% error is a
-    3.5-sigma event.
+    ``rsd = 0.01`` gives 2^14 registers, about 12 KB of buffer per bucket and
+    task, whatever the data size: a relative standard error near 0.8% for
+    large counts (2% is 2.5 sigma), and far less below about 40,000 distinct
+    phones, where the sketch counts empty registers instead.  Pass a smaller
+    ``rsd`` for a tighter bound at a higher cost per row.
     """
     return requests.groupBy(prefix_bucket("phone").alias("bucket")).agg(
         F.approx_count_distinct("phone", rsd).cast("bigint").alias("approx_phones")

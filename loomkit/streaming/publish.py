@@ -102,9 +102,9 @@ class KeyedRecompute:
         fresh = self.key_of(batch.dropDuplicates(self.ids))
         if seen is not None:
             fresh = fresh.join(seen.select(*self.ids), self.ids, "left_anti")
-        fresh.write.parquet(batch_generation(inputs, batch_id))
-        written = latest_batch(spark, inputs, before=batch_id + 1)
-        fresh = spark.read.parquet(written)
+        segment = batch_generation(inputs, batch_id)
+        fresh.write.parquet(segment)
+        fresh = spark.read.parquet(segment)
         touched = fresh.select(self.key).distinct()
         stored = fresh if seen is None else seen.unionByName(fresh)
         rows = stored.join(touched, self.key, "left_semi").drop(self.key)
