@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK = 2048
 
 
-def pairs_within_group(df: DataFrame, group: str, member: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def pairs_within_group(df: DataFrame, group: str, member: str, chunk: int = DEFAULT_CHUNK,
+                       is_set: bool = False) -> DataFrame:
     """Every unordered pair ``(a, b)`` of distinct members of a group, ``a < b``.
 
-    ``df`` holds ``(group, member)`` rows and is treated as a set.  Returns
-    ``a, b, <group>``: one row per pair and shared group.
+    ``df`` holds ``(group, member)`` rows and is treated as a set; pass
+    ``is_set=True`` when it has no repeated rows, to skip deduplication.
+    Returns ``a, b, <group>``: one row per pair and shared group.
     """
-    edges = df.select(F.col(group).alias("_g"), F.col(member).alias("_m")).distinct()
+    edges = df.select(F.col(group).alias("_g"), F.col(member).alias("_m"))
+    if not is_set:
+        edges = edges.distinct()
     degree = edges.groupBy("_g").agg(F.count(F.lit(1)).alias("_d"))
     slices = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(chunk)).cast("int"))
     tagged = edges.join(degree, "_g").withColumn("_s", slices)

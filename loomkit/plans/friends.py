@@ -31,7 +31,7 @@ def reverse_adjacency(edges: DataFrame) -> DataFrame:
 
 def shared_friend_pairs(edges: DataFrame) -> DataFrame:
     """One row ``a, b, dst`` per pair ``a < b`` of users that both list ``dst``."""
-    return pairs_within_group(edges, group="dst", member="src")
+    return pairs_within_group(edges, group="dst", member="src", is_set=True)
 
 
 def common_friends(edges: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from loomkit.sources.lines import (
     read_table,
     read_text_files,
     read_whole_files,
-    write_line_table_as_text,
+    spread,
 )
 
 __all__ = [
@@ -15,5 +15,5 @@ __all__ = [
     "read_table",
     "read_text_files",
     "read_whole_files",
-    "write_line_table_as_text",
+    "spread",
 ]

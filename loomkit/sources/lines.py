@@ -70,21 +70,6 @@ def read_text_files(spark: SparkSession, path: str, line_numbers: bool = True) -
     return raw.select("file_path", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
 
 
-def write_line_table_as_text(df: DataFrame, path: str, line_sep: str = "\n") -> None:
-    """Write a line table back out as text files, one folder per source file path.
-
-    Used to turn a Parquet line table into real files for the file-based jobs.
-    """
-    (
-        df.repartition("file_path")
-        .sortWithinPartitions("file_path", "line_no")
-        .select("file_path", "line")
-        .write.partitionBy("file_path")
-        .option("lineSep", line_sep)
-        .text(path)
-    )
-
-
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file with all its bytes; a file is never split.
 
