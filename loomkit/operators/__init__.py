@@ -2,7 +2,7 @@
 
 from loomkit.operators.grouping import keep_where, last_per_key, rows_at_group_max
 from loomkit.operators.joins import lookup_join, measure
-from loomkit.operators.ordering import stage, top_n_ranked, with_seq_no
+from loomkit.operators.ordering import stage, top_n_ranked, with_running_sums, with_seq_no
 from loomkit.operators.pairs import pairs_within_group
 from loomkit.operators.sketches import frequent_items
 
@@ -16,5 +16,6 @@ __all__ = [
     "rows_at_group_max",
     "stage",
     "top_n_ranked",
+    "with_running_sums",
     "with_seq_no",
 ]

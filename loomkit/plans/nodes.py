@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loomkit.operators import with_running_sums
 from loomkit.session import apply_recommended_conf
 from loomkit.sources import read_table
 
@@ -31,11 +32,32 @@ def parent_of(path) -> Column:
     return F.when(head == "", F.lit("/")).otherwise(head)
 
 
-def value_changes(muts: DataFrame) -> DataFrame:
-    """One row per set or delete: ``seq, path, ts, op, old_data, new_data``."""
-    w = Window.partitionBy("path").orderBy("ts", "seq")
-    with_prev = muts.withColumn("old_data", F.lag("data").over(w))
-    changes = with_prev.where(F.col("op").isin(SET, DELETE))
+def ordered(muts: DataFrame, per_key: bool = False) -> DataFrame:
+    """Mutations with ``_pos`` (place in ``(path, ts, seq)`` order) and ``_life``
+    (running count of creates, which numbers each node's lives).
+
+    By default one global ordered scan, so a path with a huge history is
+    spread over many tasks like any other range of the order.  ``per_key=True``
+    numbers within each path by a window instead: cheaper when every path's
+    history is known to be small, as when a stream recomputes a few paths.
+    """
+    one_if_create = F.when(F.col("op") == CREATE, 1).otherwise(0)
+    if per_key:
+        w = Window.partitionBy("path").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
+        return muts.withColumn("_pos", F.count(F.lit(1)).over(w)).withColumn("_life", F.sum(one_if_create).over(w))
+    return with_running_sums(muts, [F.asc("path"), F.asc("ts"), F.asc("seq")], {"_pos": F.lit(1), "_life": one_if_create})
+
+
+def value_changes(muts: DataFrame, placed: DataFrame | None = None) -> DataFrame:
+    """One row per set or delete: ``seq, path, ts, op, old_data, new_data``.
+
+    ``old_data`` comes from the mutation just before in the same path, found
+    by an equi-join on ``(path, place - 1)``; the place is unique, so the join
+    spreads a hot path evenly.
+    """
+    placed = ordered(muts) if placed is None else placed
+    prev = placed.select("path", (F.col("_pos") + 1).alias("_pos"), F.col("data").alias("old_data"))
+    changes = placed.where(F.col("op").isin(SET, DELETE)).join(prev, ["path", "_pos"], "left")
     return changes.select(
         "seq", "path", "ts", "op", "old_data",
         F.when(F.col("op") == SET, F.col("data")).alias("new_data"),
@@ -48,15 +70,16 @@ def first_per_key(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
     return df.groupBy(key).agg(first.alias("_f")).select(key, *[F.col(f"_f.{c}").alias(c) for c in cols])
 
 
-def lives(muts: DataFrame) -> DataFrame:
+def lives(muts: DataFrame, placed: DataFrame | None = None) -> DataFrame:
     """Every life of every node, with what the snapshot and child lists need.
 
     Columns: ``path, created_seq, created_ts, deleted_ts, deleted_seq, sets,
     data, modified_ts``.  A life runs from a create to the next delete of the
     same path; ``data`` and ``modified_ts`` are those of its last create or set.
+    Lives are groups of the global ordered scan, aggregated with map-side
+    partial aggregation, so one long life costs no more than many short ones.
     """
-    w = Window.partitionBy("path").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = muts.withColumn("_life", F.sum(F.when(F.col("op") == CREATE, 1).otherwise(0)).over(w))
+    numbered = ordered(muts) if placed is None else placed
     is_create, is_delete = F.col("op") == CREATE, F.col("op") == DELETE
     live_row = F.when(~is_delete, F.struct("ts", "seq", "data"))
     agg = numbered.groupBy("path", "_life").agg(

@@ -128,15 +128,20 @@ def node_value_watch_stream(log: DataFrame, out_dir: str, checkpoint: str, avail
     publisher = KeyedRecompute(
         out_dir, key="_k", ids=["seq"],
         key_of=lambda b: b.withColumn("_k", F.col("path")),
-        compute=lambda rows: nodes.value_changes(nodes.mutations(rows)),
+        compute=_value_changes,
         result_key="path",
     )
     return _start(log, _foreach(publisher), checkpoint, available_now, "node_value_watch_stream")
 
 
+def _value_changes(rows: DataFrame) -> DataFrame:
+    muts = nodes.mutations(rows)
+    return nodes.value_changes(muts, nodes.ordered(muts, per_key=True))
+
+
 def _child_lists(rows: DataFrame) -> DataFrame:
     muts = nodes.mutations(rows)
-    return nodes.child_list_changes(muts, nodes.lives(muts))
+    return nodes.child_list_changes(muts, nodes.lives(muts, nodes.ordered(muts, per_key=True)))
 
 
 def node_children_watch_stream(log: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
