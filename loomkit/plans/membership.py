@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loomkit.operators import with_running_sums
 from loomkit.session import apply_recommended_conf
 from loomkit.sources import read_table
 
@@ -23,19 +24,43 @@ WEEK_MINUTES = 7 * 24 * 60
 LIVE_AT = datetime(2026, 3, 5, 12, 0, tzinfo=timezone.utc)
 
 
-def sessions(beats: DataFrame, timeout: str = TIMEOUT) -> DataFrame:
+def sessions(beats: DataFrame, timeout: str = TIMEOUT, per_key: bool = False) -> DataFrame:
     """``member, start_ts, end_ts, info, beats`` per live session.
 
     ``info`` is that of the session's earliest beat with a non-NULL info.
     Identical beats count once.
+
+    By default the beats are placed in one global ``(member, ts)`` order; the
+    gap to the previous beat comes from an equi-join on ``(member, place - 1)``,
+    a running count of session starts numbers the sessions, and each session
+    is one group of a partial aggregation, so a member with a huge share of
+    the beats is spread over many tasks.  ``per_key=True`` uses Spark's session
+    windows grouped by member instead, which is cheaper when every member's
+    beats are few, as when a stream recomputes a few members.
     """
     distinct = beats.select("member", "info", F.col("ts").cast("timestamp").alias("ts")).dropDuplicates(["member", "ts"])
     first_info = F.min(F.when(F.col("info").isNotNull(), F.struct("ts", "info")))
-    grouped = distinct.groupBy("member", F.session_window("ts", timeout).alias("w")).agg(
-        first_info["info"].alias("info"), F.count(F.lit(1)).alias("beats")
+    if per_key:
+        grouped = distinct.groupBy("member", F.session_window("ts", timeout).alias("w")).agg(
+            first_info["info"].alias("info"), F.count(F.lit(1)).alias("beats")
+        )
+        return grouped.select(
+            "member", F.col("w.start").alias("start_ts"), F.col("w.end").alias("end_ts"), "info", "beats"
+        )
+    order = [F.asc("member"), F.asc("ts")]
+    placed = with_running_sums(distinct, order, {"_pos": F.lit(1)})
+    prev = placed.select("member", (F.col("_pos") + 1).alias("_pos"), F.col("ts").alias("_prev"))
+    gap = F.col("ts") > F.col("_prev") + F.expr(f"INTERVAL {timeout}")
+    flagged = placed.join(prev, ["member", "_pos"], "left").withColumn(
+        "_start", F.when(F.col("_prev").isNull() | gap, 1).otherwise(0)
+    )
+    numbered = with_running_sums(flagged.drop("_prev"), [F.asc("_pos")], {"_session": "_start"})
+    grouped = numbered.groupBy("member", "_session").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("_last"),
+        first_info["info"].alias("info"), F.count(F.lit(1)).alias("beats"),
     )
     return grouped.select(
-        "member", F.col("w.start").alias("start_ts"), F.col("w.end").alias("end_ts"), "info", "beats"
+        "member", "start_ts", (F.col("_last") + F.expr(f"INTERVAL {timeout}")).alias("end_ts"), "info", "beats"
     )
 
 

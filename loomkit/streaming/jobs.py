@@ -10,11 +10,10 @@ version per batch id, so a stop and restart neither loses nor repeats input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loomkit.operators import lookup_join
-from pyspark.sql import functions as F
-
 from loomkit.plans import cells, membership, nodes, orders, text, traffic, urls
 from loomkit.streaming.publish import AdditiveSnapshot, KeyedRecompute, MergedLog, read_current, read_keyed
 
@@ -120,7 +119,6 @@ def current_cell_log(spark: SparkSession, out_dir: str, base_log: str) -> DataFr
     return read_current(spark, out_dir, fallback=base_log).select(*cells.LOG_COLUMNS)
 
 
-
 # --- late-tolerant per-key jobs ---------------------------------------------
 
 def node_value_watch_stream(log: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -155,12 +153,16 @@ def node_children_watch_stream(log: DataFrame, out_dir: str, checkpoint: str, av
     return _start(log, _foreach(publisher), checkpoint, available_now, "node_children_watch_stream")
 
 
+def _member_sessions(rows: DataFrame) -> DataFrame:
+    return membership.sessions(rows, per_key=True)
+
+
 def membership_stream(beats: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Live sessions per member; a late beat re-sessions its member only."""
     publisher = KeyedRecompute(
         out_dir, key="_k", ids=["member", "ts"],
         key_of=lambda b: b.withColumn("_k", F.col("member")),
-        compute=membership.sessions,
+        compute=_member_sessions,
         result_key="member",
     )
     return _start(beats, _foreach(publisher), checkpoint, available_now, "membership_stream")
