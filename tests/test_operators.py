@@ -13,6 +13,7 @@ from loomkit.operators import (
     pairs_within_group,
     rows_at_group_max,
     top_n_ranked,
+    with_running_sums,
     with_seq_no,
 )
 
@@ -26,6 +27,22 @@ def test_with_seq_no_is_gap_free_and_follows_the_order(spark):
     assert [(r["v"], r["k"]) for r in got] == want
 
 
+def test_running_sums_cross_partitions_with_a_hot_key(spark):
+    # One key holds most rows, so the global order spreads it over several range partitions.
+    rows = [("hot", i, i % 3 == 0) for i in range(300)] + [(f"k{j}", 0, True) for j in range(20)]
+    df = spark.createDataFrame(rows, "k string, t int, m boolean").repartition(7)
+    got = with_running_sums(df, [F.asc("k"), F.asc("t")], {"pos": F.lit(1), "marks": F.when("m", 1).otherwise(0)})
+    got = got.orderBy("pos").collect()
+    ordered = sorted(rows, key=lambda r: (r[0], r[1]))
+    assert [r["pos"] for r in got] == list(range(1, len(rows) + 1))
+    assert [(r["k"], r["t"]) for r in got] == [(k, t) for k, t, _ in ordered]
+    running, want = 0, []
+    for _, _, m in ordered:
+        running += int(m)
+        want.append(running)
+    assert [r["marks"] for r in got] == want
+
+
 def test_top_n_ranked_breaks_ties_by_the_given_order(spark):
     df = spark.createDataFrame([("b", 5), ("a", 5), ("c", 9), ("d", 1)], "k string, v int")
     got = top_n_ranked(df, [F.desc("v"), F.asc("k")], 3).orderBy("rank_no").collect()
