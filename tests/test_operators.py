@@ -31,7 +31,7 @@ def test_running_sums_cross_partitions_with_a_hot_key(spark):
     # One key holds most rows, so the global order spreads it over several range partitions.
     rows = [("hot", i, i % 3 == 0) for i in range(300)] + [(f"k{j}", 0, True) for j in range(20)]
     df = spark.createDataFrame(rows, "k string, t int, m boolean").repartition(7)
-    got = with_running_sums(df, [F.asc("k"), F.asc("t")], {"pos": F.lit(1), "marks": F.when("m", 1).otherwise(0)})
+    got = with_running_sums(df, [F.asc("k"), F.asc("t")], {"pos": F.lit(1), "marks": F.when(F.col("m"), 1).otherwise(0)})
     got = got.orderBy("pos").collect()
     ordered = sorted(rows, key=lambda r: (r[0], r[1]))
     assert [r["pos"] for r in got] == list(range(1, len(rows) + 1))
