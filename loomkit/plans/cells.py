@@ -79,10 +79,14 @@ def upsert(log: DataFrame, updates: DataFrame) -> DataFrame:
     ``seq``.  The per-``(cell, ts)`` first row is a ``row_number() = 1`` filter,
     which Spark limits on the map side before the shuffle.
     """
-    both = log.select(*LOG_COLUMNS).unionByName(updates.select(*LOG_COLUMNS))
+    return resolve(log.select(*LOG_COLUMNS).unionByName(updates.select(*LOG_COLUMNS)))
+
+
+def resolve(rows: DataFrame) -> DataFrame:
+    """A cell log from any union of mutations: one row per ``seq``, superseded puts dropped."""
     w = Window.partitionBy(*CELL, "ts").orderBy(F.desc("seq"))
-    puts = _puts(both).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    return puts.unionByName(_deletes(both).dropDuplicates(["seq"]))
+    puts = _puts(rows).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return puts.select(*LOG_COLUMNS).unionByName(_deletes(rows).dropDuplicates(["seq"]).select(*LOG_COLUMNS))
 
 
 def delete_markers(log: DataFrame, requests: DataFrame) -> DataFrame:

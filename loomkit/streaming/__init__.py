@@ -2,6 +2,9 @@
 
 from loomkit.streaming.jobs import (
     CELL_SCHEMA,
+    TERM_DOC_FOLD,
+    TRAFFIC_FOLD,
+    WORD_COUNT_FOLD,
     HEARTBEAT_SCHEMA,
     LINE_SCHEMA,
     NODE_SCHEMA,
@@ -20,15 +23,17 @@ from loomkit.streaming.jobs import (
     url_routing_stream,
     word_count_stream,
 )
-from loomkit.streaming.publish import AdditiveSnapshot, KeyedRecompute, MergedLog, read_current, read_keyed, read_segments
+from loomkit.streaming.publish import FoldedLog, KeyedRecompute, read_folded, read_keyed, read_segments, sum_by
 
 __all__ = [
-    "AdditiveSnapshot",
+    "TERM_DOC_FOLD",
+    "TRAFFIC_FOLD",
+    "WORD_COUNT_FOLD",
     "CELL_SCHEMA",
     "HEARTBEAT_SCHEMA",
+    "FoldedLog",
     "KeyedRecompute",
     "LINE_SCHEMA",
-    "MergedLog",
     "NODE_SCHEMA",
     "appended_table",
     "cell_upsert_stream",
@@ -41,9 +46,10 @@ __all__ = [
     "node_children_watch_stream",
     "node_value_watch_stream",
     "order_enrichment_stream",
-    "read_current",
+    "read_folded",
     "read_keyed",
     "read_segments",
+    "sum_by",
     "traffic_totals_stream",
     "url_routing_stream",
     "word_count_stream",

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loomkit.operators import lookup_join
 from loomkit.plans import cells, membership, nodes, orders, text, traffic, urls
-from loomkit.streaming.publish import AdditiveSnapshot, KeyedRecompute, MergedLog, read_current, read_keyed
+from loomkit.streaming.publish import FoldedLog, KeyedRecompute, read_folded, read_keyed, sum_by
 
 LINE_SCHEMA = "file_path string, line_no bigint, line string"
 CELL_SCHEMA = "row_key string, family string, qualifier string, ts bigint, seq bigint, op string, value string"
@@ -45,15 +45,22 @@ def _foreach(publisher):
 
 # --- token counts -----------------------------------------------------------
 
-def word_count_stream(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep ``word, n`` current; each batch publishes the whole current table."""
-    publisher = AdditiveSnapshot(out_dir, ["word"], ["n"], text.word_count)
+WORD_COUNT_FOLD = sum_by(["word"], ["n"])
+TERM_DOC_FOLD = sum_by(["term", "doc"], ["tf"])
+TRAFFIC_FOLD = sum_by(["phone", "bucket"], ["up", "down", "total"])
+
+
+def word_count_stream(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+                      compact_every: int = 10) -> StreamingQuery:
+    """Keep ``word, n`` current: each batch commits its own counts, read as sums per word."""
+    publisher = FoldedLog(out_dir, text.word_count, WORD_COUNT_FOLD, compact_every=compact_every)
     return _start(lines, _foreach(publisher), checkpoint, available_now, "word_count_stream")
 
 
-def inverted_index_stream(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def inverted_index_stream(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+                          compact_every: int = 10) -> StreamingQuery:
     """Keep ``term, doc, tf`` current; a document split over batches has its counts summed."""
-    publisher = AdditiveSnapshot(out_dir, ["term", "doc"], ["tf"], text.term_doc_counts)
+    publisher = FoldedLog(out_dir, text.term_doc_counts, TERM_DOC_FOLD, compact_every=compact_every)
     return _start(lines, _foreach(publisher), checkpoint, available_now, "inverted_index_stream")
 
 
@@ -63,10 +70,11 @@ def _traffic_partial(batch: DataFrame) -> DataFrame:
     return traffic.phone_totals(traffic.parse_traffic(batch)).select("phone", "bucket", "up", "down", "total")
 
 
-def traffic_totals_stream(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def traffic_totals_stream(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+                          compact_every: int = 10) -> StreamingQuery:
     """Keep per-phone totals current; rejected lines go to ``invalid/`` per batch."""
-    publisher = AdditiveSnapshot(
-        out_dir, ["phone", "bucket"], ["up", "down", "total"], _traffic_partial,
+    publisher = FoldedLog(
+        out_dir, _traffic_partial, TRAFFIC_FOLD, compact_every=compact_every,
         side_outputs={"invalid": traffic.invalid_traffic},
     )
     return _start(lines, _foreach(publisher), checkpoint, available_now, "traffic_totals_stream")
@@ -99,15 +107,20 @@ def order_enrichment_stream(order_lines: DataFrame, dim: DataFrame, out_dir: str
 # --- cell log ---------------------------------------------------------------
 
 def cell_upsert_stream(updates: DataFrame, base_log: str, out_dir: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Merge each batch of puts into the cell log and publish the merged log as one version."""
-    publisher = MergedLog(base_log, out_dir, cells.upsert)
+                       available_now: bool = True, compact_every: int = 10) -> StreamingQuery:
+    """Merge puts into the cell log: each batch commits its own rows, and readers resolve them
+    against the newest compaction of the log (never written over ``base_log``)."""
+    publisher = FoldedLog(out_dir, _log_rows, cells.resolve, base=base_log, compact_every=compact_every)
     return _start(updates, _foreach(publisher), checkpoint, available_now, "cell_upsert_stream")
 
 
-def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest committed snapshot written by an ``AdditiveSnapshot`` job."""
-    return read_current(spark, f"{out_dir.rstrip('/')}/current")
+def _log_rows(batch: DataFrame) -> DataFrame:
+    return batch.select(*cells.LOG_COLUMNS)
+
+
+def current_table(spark: SparkSession, out_dir: str, fold) -> DataFrame:
+    """The current table of a folded-log stream job (pass the job's fold, such as ``WORD_COUNT_FOLD``)."""
+    return read_folded(spark, out_dir, fold)
 
 
 def appended_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -116,7 +129,8 @@ def appended_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def current_cell_log(spark: SparkSession, out_dir: str, base_log: str) -> DataFrame:
-    return read_current(spark, out_dir, fallback=base_log).select(*cells.LOG_COLUMNS)
+    """The merged cell log of ``cell_upsert_stream`` so far."""
+    return read_folded(spark, out_dir, cells.resolve, base=base_log).select(*cells.LOG_COLUMNS)
 
 
 # --- late-tolerant per-key jobs ---------------------------------------------

@@ -18,60 +18,67 @@ from pyspark.sql import functions as F
 from loomkit.sinks import batch_generation, committed_batches, latest_batch
 
 
-class AdditiveSnapshot:
-    """Publish a table of sums that grows by each batch's partial sums.
-
-    ``partial(batch) -> DataFrame`` aggregates one micro-batch to ``key`` plus
-    ``measures``; the new version adds them to the previous version.
-    ``side_outputs`` maps a folder name to a function whose rows of the batch
-    are written as that batch's segment (for example, rejected lines).
+class FoldedLog:
+    """Publish a table as a committed base plus per-batch deltas, folded on read.
+
+    Each micro-batch writes only its own rows (``prepare(batch)``) as a delta
+    folder, so the work per batch follows the batch, not the table.  Every
+    ``compact_every`` batches the deltas are folded into the base
+    (``fold(rows)`` turns any union of base and delta rows into the table,
+    for example by summing per key), which bounds what a reader folds.  A
+    batch replayed after a failure writes the same delta again; readers take
+    one folder per batch id, so nothing is counted twice.  ``side_outputs``
+    maps a folder name to rows of the batch written as that batch's segment
+    (for example, rejected lines).
     """
 
-    def __init__(self, out_dir: str, key: list[str], measures: list[str],
-                 partial: Callable[[DataFrame], DataFrame],
+    def __init__(self, out_dir: str, prepare: Callable[[DataFrame], DataFrame], fold: Callable[[DataFrame], DataFrame],
+                 base: str | None = None, compact_every: int = 10,
                  side_outputs: dict[str, Callable[[DataFrame], DataFrame]] | None = None):
         self.out_dir = out_dir.rstrip("/")
-        self.key = key
-        self.measures = measures
-        self.partial = partial
+        self.prepare = prepare
+        self.fold = fold
+        self.base = base
+        self.compact_every = max(1, compact_every)
         self.side_outputs = side_outputs or {}
 
-    @property
-    def current_dir(self) -> str:
-        return f"{self.out_dir}/current"
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
         try:
             for name, rows in self.side_outputs.items():
                 rows(batch).write.parquet(batch_generation(f"{self.out_dir}/{name}", batch_id))
-            part = self.partial(batch)
-            prev = latest_batch(spark, self.current_dir, before=batch_id)
-            if prev is not None:
-                both = spark.read.parquet(prev).unionByName(part)
-                part = both.groupBy(*self.key).agg(*[F.sum(m).alias(m) for m in self.measures])
-            part.write.parquet(batch_generation(self.current_dir, batch_id))
+            self.prepare(batch).write.parquet(batch_generation(f"{self.out_dir}/deltas", batch_id))
         finally:
             batch.unpersist()
-
-
-class MergedLog:
-    """Publish a log that each batch is merged into by ``merge(previous, batch)``.
-
-    The first batch merges into ``base`` (a Parquet path), later ones into the
-    previous committed version.
-    """
-
-    def __init__(self, base: str, out_dir: str, merge: Callable[[DataFrame, DataFrame], DataFrame]):
-        self.base = base
-        self.out_dir = out_dir.rstrip("/")
-        self.merge = merge
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = latest_batch(spark, self.out_dir, before=batch_id) or self.base
-        self.merge(spark.read.parquet(prev), batch).write.parquet(batch_generation(self.out_dir, batch_id))
+        if (batch_id + 1) % self.compact_every == 0:
+            folded = read_folded(spark, self.out_dir, self.fold, self.base, upto=batch_id)
+            folded.write.parquet(batch_generation(f"{self.out_dir}/compacted", batch_id))
+
+
+def read_folded(spark, out_dir: str, fold: Callable[[DataFrame], DataFrame], base: str | None = None,
+                upto: int | None = None) -> DataFrame:
+    """The table of a ``FoldedLog``: the newest compaction (or ``base``) folded with later deltas."""
+    out_dir = out_dir.rstrip("/")
+    compactions = [(b, f) for b, f in committed_batches(spark, f"{out_dir}/compacted") if upto is None or b <= upto]
+    start, root = (compactions[-1] if compactions else (-1, base))
+    deltas = [f for b, f in committed_batches(spark, f"{out_dir}/deltas") if b > start and (upto is None or b <= upto)]
+    parts = ([spark.read.parquet(root)] if root else []) + [spark.read.parquet(f) for f in deltas]
+    if not parts:
+        raise FileNotFoundError(f"nothing committed under {out_dir}")
+    if not deltas:
+        return parts[0]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return fold(rows)
+
+
+def sum_by(key: list[str], measures: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """A fold that sums ``measures`` per ``key``."""
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(*[F.sum(m).alias(m) for m in measures])
+    return fold
 
 
 class KeyedRecompute:
@@ -121,16 +128,6 @@ def read_keyed(spark, out_dir: str, result_key: str) -> DataFrame | None:
     return rows.join(newest, [result_key, "_batch"], "left_semi").drop("_batch")
 
 
-def read_current(spark, out_dir: str, fallback: str | None = None) -> DataFrame:
-    """The newest committed version under ``out_dir`` (or ``fallback`` before the first batch)."""
-    latest = latest_batch(spark, out_dir)
-    if latest is None:
-        if fallback is None:
-            raise FileNotFoundError(f"no committed batch under {out_dir}")
-        latest = fallback
-    return spark.read.parquet(latest)
-
-
 def read_segments(spark, out_dir: str, before: int | None = None) -> DataFrame | None:
     """All committed per-batch segments under ``out_dir`` (ids below ``before``), one folder per batch id."""
     folders = [f for b, f in committed_batches(spark, out_dir) if before is None or b < before]

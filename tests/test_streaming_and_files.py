@@ -11,6 +11,7 @@ from loomkit.sources import read_text_files, read_whole_files
 from loomkit.streaming import (
     CELL_SCHEMA,
     LINE_SCHEMA,
+    WORD_COUNT_FOLD,
     cell_upsert_stream,
     current_cell_log,
     current_table,
@@ -36,10 +37,16 @@ def test_word_count_stream_equals_batch_across_restarts(spark, tmp_dir):
     rows = [("d/a", "x y  x"), ("d/a", ""), ("d/b", "y\tz"), ("d/b", " \t"), ("d/c", "x"), ("d/c", "Word word WORD")]
     lines = lines_df(spark, rows)
     waves = [lines.where("line_no <= 2"), lines.where("line_no between 3 and 4"), lines.where("line_no > 4")]
-    _run_waves(spark, waves, LINE_SCHEMA, word_count_stream, f"{tmp_dir}/in", f"{tmp_dir}/out", f"{tmp_dir}/ck")
-    got = sorted(tuple(r) for r in current_table(spark, f"{tmp_dir}/out").collect())
     want = sorted(tuple(r) for r in text.word_count(lines).collect())
-    assert got == want
+    for every in (1, 2, 10):  # compaction after each batch, after some, and not at all
+        base = f"{tmp_dir}/c{every}"
+
+        def start(stream, out_dir, checkpoint, every=every):
+            return word_count_stream(stream, out_dir, checkpoint, compact_every=every)
+
+        _run_waves(spark, waves, LINE_SCHEMA, start, f"{base}/in", f"{base}/out", f"{base}/ck")
+        got = sorted(tuple(r) for r in current_table(spark, f"{base}/out", WORD_COUNT_FOLD).collect())
+        assert got == want, every
 
 
 def test_cell_upsert_stream_ignores_replays(spark, tmp_dir):

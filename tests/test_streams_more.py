@@ -8,6 +8,7 @@ from loomkit.plans import nodes, orders, traffic, urls
 from loomkit.streaming import (
     LINE_SCHEMA,
     NODE_SCHEMA,
+    TRAFFIC_FOLD,
     appended_table,
     current_table,
     file_stream,
@@ -61,7 +62,7 @@ def test_traffic_totals_stream_sets_invalid_lines_aside(spark, tmp_dir):
     out = _waves(spark, [lines.where("line_no <= 2"), lines.where("line_no > 2")], LINE_SCHEMA,
                  traffic_totals_stream, tmp_dir)
     want = traffic.phone_totals(traffic.parse_traffic(lines)).select("phone", "bucket", "up", "down", "total")
-    assert _rows(current_table(spark, out).select("phone", "bucket", "up", "down", "total")) == _rows(want)
+    assert _rows(current_table(spark, out, TRAFFIC_FOLD).select("phone", "bucket", "up", "down", "total")) == _rows(want)
     invalid = read_segments(spark, f"{out}/invalid")
     assert sorted(r["line_no"] for r in invalid.collect()) == [2, 4]
 
