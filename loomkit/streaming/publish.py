@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomkit.sinks import batch_generation, committed_batches, latest_batch
+from loomkit.sinks import batch_generation, committed_batches, latest_batch, path_exists
 
 
 class FoldedLog:
@@ -85,36 +85,45 @@ class KeyedRecompute:
     """Keep a per-key result exact however late input rows arrive.
 
     Each batch appends its new rows (replayed copies and rows seen before are
-    dropped by ``ids``) to ``inputs/``, then recomputes ``compute`` for the keys
-    those rows touch only, from all stored rows of those keys, and appends the
-    result to ``results/``.  The current result of a key is the one from the
-    newest batch that touched it (``read_keyed``).  Work per batch grows with
-    the touched keys' history, not with the whole table; nothing is dropped
-    for being late.
+    dropped by ``ids``) to ``inputs/``, a table partitioned by key bucket and
+    batch id, then recomputes ``compute`` for the keys those rows touch only,
+    from the stored rows of those keys (reading only the touched buckets), and
+    writes the result to ``results/``.  The current result of a key is the one
+    from the newest batch that touched it (``read_keyed``).  Nothing is dropped
+    for being late.  ``compute`` must treat rows with equal ``ids`` as one, so
+    that rows left behind by a failed attempt of a batch do no harm.
     """
 
     def __init__(self, out_dir: str, key: str, ids: list[str], key_of: Callable[[DataFrame], DataFrame],
-                 compute: Callable[[DataFrame], DataFrame], result_key: str):
+                 compute: Callable[[DataFrame], DataFrame], result_key: str, key_buckets: int = 64):
         self.out_dir = out_dir.rstrip("/")
         self.key = key
         self.ids = ids
         self.key_of = key_of
         self.compute = compute
         self.result_key = result_key
+        self.key_buckets = key_buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         inputs, results = f"{self.out_dir}/inputs", f"{self.out_dir}/results"
-        seen = read_segments(spark, inputs, before=batch_id)
-        fresh = self.key_of(batch.dropDuplicates(self.ids))
-        if seen is not None:
-            fresh = fresh.join(seen.select(*self.ids), self.ids, "left_anti")
-        segment = batch_generation(inputs, batch_id)
-        fresh.write.parquet(segment)
-        fresh = spark.read.parquet(segment)
-        touched = fresh.select(self.key).distinct()
-        stored = fresh if seen is None else seen.unionByName(fresh)
-        rows = stored.join(touched, self.key, "left_semi").drop(self.key)
+        bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.key_buckets)).cast("int")
+        keyed = self.key_of(batch.dropDuplicates(self.ids)).withColumn("_kb", bucket)
+        keyed = keyed.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        schema = keyed.schema
+        keyed.persist()
+        try:
+            buckets = sorted(r[0] for r in keyed.select("_kb").distinct().collect())
+            stored = spark.read.schema(schema).parquet(inputs) if path_exists(spark, inputs) else None
+            # Partition pruning: only the touched buckets of earlier batches are read.
+            seen = None if stored is None else stored.where(F.col("_kb").isin(buckets) & (F.col("_batch") < batch_id))
+            fresh = keyed if seen is None else keyed.join(seen.select(*self.ids, "_kb"), [*self.ids, "_kb"], "left_anti")
+            fresh.write.mode("append").partitionBy("_kb", "_batch").parquet(inputs)
+        finally:
+            keyed.unpersist()
+        now = spark.read.schema(schema).parquet(inputs).where(F.col("_kb").isin(buckets) & (F.col("_batch") <= batch_id))
+        touched = now.where(F.col("_batch") == batch_id).select(self.key).distinct()
+        rows = now.join(touched, self.key, "left_semi").drop(self.key, "_kb", "_batch")
         out = self.compute(rows).withColumn("_batch", F.lit(batch_id).cast("bigint"))
         out.write.parquet(batch_generation(results, batch_id))
 
@@ -128,7 +137,13 @@ def read_keyed(spark, out_dir: str, result_key: str) -> DataFrame | None:
     return rows.join(newest, [result_key, "_batch"], "left_semi").drop("_batch")
 
 
-def read_segments(spark, out_dir: str, before: int | None = None) -> DataFrame | None:
-    """All committed per-batch segments under ``out_dir`` (ids below ``before``), one folder per batch id."""
+def read_segments(spark, out_dir: str, before: int | None = None, schema=None) -> DataFrame | None:
+    """All committed per-batch segments under ``out_dir`` (ids below ``before``), one folder per batch id.
+
+    With ``schema`` given, segments without rows (and their partition folders) read as empty.
+    """
     folders = [f for b, f in committed_batches(spark, out_dir) if before is None or b < before]
-    return spark.read.parquet(*folders) if folders else None
+    if not folders:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*folders)
