@@ -85,8 +85,8 @@ class KeyedRecompute:
     """Keep a per-key result exact however late input rows arrive.
 
     Each batch appends its new rows (replayed copies and rows seen before are
-    dropped by ``ids``) to ``inputs/``, a table partitioned by key bucket and
-    batch id, then recomputes ``compute`` for the keys those rows touch only,
+    dropped by ``ids``) to ``inputs/``, a table partitioned by key bucket with
+    the batch id as a column, then recomputes ``compute`` for the keys those rows touch only,
     from the stored rows of those keys (reading only the touched buckets), and
     writes the result to ``results/``.  The current result of a key is the one
     from the newest batch that touched it (``read_keyed``).  Nothing is dropped
@@ -95,7 +95,7 @@ class KeyedRecompute:
     """
 
     def __init__(self, out_dir: str, key: str, ids: list[str], key_of: Callable[[DataFrame], DataFrame],
-                 compute: Callable[[DataFrame], DataFrame], result_key: str, key_buckets: int = 64):
+                 compute: Callable[[DataFrame], DataFrame], result_key: str, key_buckets: int = 16):
         self.out_dir = out_dir.rstrip("/")
         self.key = key
         self.ids = ids
@@ -118,7 +118,7 @@ class KeyedRecompute:
             # Partition pruning: only the touched buckets of earlier batches are read.
             seen = None if stored is None else stored.where(F.col("_kb").isin(buckets) & (F.col("_batch") < batch_id))
             fresh = keyed if seen is None else keyed.join(seen.select(*self.ids, "_kb"), [*self.ids, "_kb"], "left_anti")
-            fresh.write.mode("append").partitionBy("_kb", "_batch").parquet(inputs)
+            fresh.write.mode("append").partitionBy("_kb").parquet(inputs)
         finally:
             keyed.unpersist()
         now = spark.read.schema(schema).parquet(inputs).where(F.col("_kb").isin(buckets) & (F.col("_batch") <= batch_id))
