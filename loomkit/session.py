@@ -52,6 +52,24 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def size_for_input(spark: SparkSession, input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> int:
+    """Size shuffles and scan splits for a job reading ``input_bytes``.
+
+    Starts shuffles with about one partition per ``target_partition_bytes``
+    of input (at least two per core) and lets adaptive execution coalesce
+    the small ones, so a 100 TB job begins with ~400,000 shuffle partitions
+    instead of 200 that would each spill hundreds of gigabytes.  Returns the
+    initial partition count.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_partition_bytes // 2))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(target_partition_bytes))
+    return partitions
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 

@@ -43,6 +43,20 @@ def test_running_sums_cross_partitions_with_a_hot_key(spark):
     assert [r["marks"] for r in got] == want
 
 
+def test_size_for_input_scales_shuffle_partitions(spark):
+    from loomkit.session import size_for_input
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert size_for_input(spark, 100 * 1024 ** 4) == 400 * 1024
+        assert size_for_input(spark, 1) == 2 * spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_top_n_ranked_breaks_ties_by_the_given_order(spark):
     df = spark.createDataFrame([("b", 5), ("a", 5), ("c", 9), ("d", 1)], "k string, v int")
     got = top_n_ranked(df, [F.desc("v"), F.asc("k")], 3).orderBy("rank_no").collect()
