@@ -1,11 +1,17 @@
 """Micro-batch publishers for ``foreachBatch``.
 
-Each micro-batch writes a complete new version of its table into a fresh
-``batch-<id>-<tag>`` folder, and Spark's committer marks it with ``_SUCCESS``.
-A version is built from the newest committed version *before* the batch, so a
-batch that is replayed after a failure builds the same version again; readers
-take the newest committed version and never see half a batch.  Nothing is
-deleted or overwritten.
+Every micro-batch writes into fresh ``batch-<id>-<tag>`` folders that Spark's
+committer marks with ``_SUCCESS`` (or appends to a table through the
+committer), and builds only from what was committed *before* its batch id.
+A batch replayed after a failure therefore writes the same rows again, and
+readers take one committed folder per batch id, so they never see half a
+batch nor count one twice.  Nothing is deleted or overwritten.
+
+- ``FoldedLog``: per-batch deltas plus periodic compactions, folded on read
+  (running sums, a merged cell log).
+- ``KeyedRecompute``: per-key results recomputed from all stored rows of the
+  keys a batch touches, for results that a late row can change anywhere in
+  a key's history (value watches, child lists, sessions).
 """
 
 from __future__ import annotations
@@ -86,9 +92,9 @@ class KeyedRecompute:
 
     Each batch appends its new rows (replayed copies and rows seen before are
     dropped by ``ids``) to ``inputs/``, a table partitioned by key bucket with
-    the batch id as a column, then recomputes ``compute`` for the keys those rows touch only,
-    from the stored rows of those keys (reading only the touched buckets), and
-    writes the result to ``results/``.  The current result of a key is the one
+    the batch id as a column, then recomputes ``compute`` for the keys those
+    rows touch only, from the stored rows of those keys (reading only the
+    touched buckets), and writes the result to ``results/``.  The current result of a key is the one
     from the newest batch that touched it (``read_keyed``).  Nothing is dropped
     for being late.  ``compute`` must treat rows with equal ``ids`` as one, so
     that rows left behind by a failed attempt of a batch do no harm.
