@@ -2,6 +2,9 @@
 
 from loomkit.sources.lines import (
     LINE_COLUMNS,
+    key_value,
+    pick_fields,
+    read_delimited,
     read_line_table,
     read_table,
     read_text_files,
@@ -11,6 +14,9 @@ from loomkit.sources.lines import (
 
 __all__ = [
     "LINE_COLUMNS",
+    "key_value",
+    "pick_fields",
+    "read_delimited",
     "read_line_table",
     "read_table",
     "read_text_files",

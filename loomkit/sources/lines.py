@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomkit.functions import base_name
+from loomkit.functions import base_name, split_fields, split_first
 
 LINE_COLUMNS = ("file_path", "line_no", "line")
 
@@ -70,6 +70,38 @@ def read_text_files(spark: SparkSession, path: str, line_numbers: bool = True) -
     return raw.select("file_path", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
 
 
+def pick_fields(lines: DataFrame, fields: dict[str, tuple[int, str]], sep: str = "\t",
+                permissive: bool = False, keep: tuple[str, ...] = ("file_path", "line_no")) -> DataFrame:
+    """Typed columns picked by position from ragged delimited lines.
+
+    ``fields`` maps a column name to ``(position, type)``: positions count from
+    1 at the start or from -1 at the end of the line's fields (trailing empty
+    fields dropped), so lines of different lengths parse alike.  A missing
+    field is NULL.  A value that does not cast fails the job, as a mapper
+    would; with ``permissive=True`` it becomes NULL instead.
+    """
+    f = lines.select(*keep, split_fields("line", sep).alias("_f"))
+    cols = []
+    for name, (pos, dtype) in fields.items():
+        if pos == 0:
+            raise ValueError("positions start at 1 or -1")
+        raw = F.get("_f", pos - 1) if pos > 0 else F.get("_f", F.size("_f") + pos)
+        cols.append((raw.try_cast(dtype) if permissive else raw.cast(dtype)).alias(name))
+    return f.select(*keep, *cols)
+
+
+def read_delimited(spark: SparkSession, path: str, fields: dict[str, tuple[int, str]], sep: str = "\t",
+                   permissive: bool = False) -> DataFrame:
+    """Headerless delimited text files as typed columns (see ``pick_fields``)."""
+    return pick_fields(read_text_files(spark, path), fields, sep, permissive)
+
+
+def key_value(lines: DataFrame, sep: str = "\t", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``key, value`` split at the first separator; a line without it is all key, with ``''``."""
+    key, value = split_first("line", sep)
+    return lines.select(*keep, key.alias("key"), value.alias("value"))
+
+
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file with all its bytes; a file is never split.
 

@@ -32,6 +32,31 @@ def test_split_first(spark):
         assert (row["h"], row["r"]) == want
 
 
+def test_pick_fields_from_start_and_end(spark):
+    from loomkit.sources import pick_fields
+    from tests.conftest import lines_df
+
+    # Made-up ragged rows: seven and eight fields, and a bad measure.
+    lines = lines_df(spark, ["1\tp\tip\th\t10\t20\t200", "2\tq\tip\t\t\t30\t40\t404", "3\tr\tip\th\tx\t1\t200", "4"])
+    fields = {"phone": (2, "string"), "up": (-3, "bigint"), "down": (-2, "bigint")}
+    got = {r["line_no"]: (r["phone"], r["up"], r["down"]) for r in pick_fields(lines, fields, permissive=True).collect()}
+    assert got == {1: ("p", 10, 20), 2: ("q", 30, 40), 3: ("r", None, 1), 4: (None, None, None)}
+    try:
+        pick_fields(lines, fields).collect()
+    except Exception as e:
+        assert "CAST" in str(e) or "cast" in str(e)
+    else:
+        raise AssertionError("a strict cast of 'x' must fail")
+
+
+def test_key_value_splits_at_the_first_separator(spark):
+    from loomkit.sources import key_value
+    from tests.conftest import lines_df
+
+    got = [tuple(r) for r in key_value(lines_df(spark, ["a:b:c", "a", ":b"]), ":").collect()]
+    assert got == [("a", "b:c"), ("a", ""), ("", "b")]
+
+
 def test_base_name_keeps_odd_characters(spark):
     assert _one(spark, base_name(F.col("s")), "inbox/00/a+b 1%.txt") == "a+b 1%.txt"
     assert _one(spark, base_name(F.col("s")), "plain.txt") == "plain.txt"
