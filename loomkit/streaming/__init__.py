@@ -15,6 +15,7 @@ from loomkit.streaming.jobs import (
     file_stream,
     inverted_index_stream,
     keyed_table,
+    membership_sessions_watermarked,
     membership_stream,
     node_children_watch_stream,
     node_value_watch_stream,
@@ -42,6 +43,7 @@ __all__ = [
     "file_stream",
     "inverted_index_stream",
     "keyed_table",
+    "membership_sessions_watermarked",
     "membership_stream",
     "node_children_watch_stream",
     "node_value_watch_stream",

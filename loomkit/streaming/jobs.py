@@ -185,3 +185,24 @@ def membership_stream(beats: DataFrame, out_dir: str, checkpoint: str, available
 def keyed_table(spark: SparkSession, out_dir: str, result_key: str) -> DataFrame:
     """The current rows of a late-tolerant per-key job."""
     return read_keyed(spark, out_dir, result_key)
+
+
+def membership_sessions_watermarked(beats: DataFrame, out_dir: str, checkpoint: str, lateness: str = "1 hour",
+                                    timeout: str = membership.TIMEOUT, available_now: bool = True) -> StreamingQuery:
+    """Closed sessions appended once the watermark passes them; beats later than ``lateness`` are dropped.
+
+    The bounded-state alternative to ``membership_stream``: state holds only
+    open sessions and recent beats, replayed copies are dropped within the
+    watermark, and each session is written once, when it can no longer grow.
+    """
+    timed = beats.select("member", "info", F.col("ts").cast("timestamp").alias("ts")).withWatermark("ts", lateness)
+    distinct = timed.dropDuplicatesWithinWatermark(["member", "ts"])
+    first_info = F.min(F.when(F.col("info").isNotNull(), F.struct("ts", "info")))
+    sessions = distinct.groupBy("member", F.session_window("ts", timeout).alias("w")).agg(
+        first_info["info"].alias("info"), F.count(F.lit(1)).alias("beats")
+    ).select("member", F.col("w.start").alias("start_ts"), F.col("w.end").alias("end_ts"), "info", "beats")
+
+    def sink(writer):
+        return writer.format("parquet").option("path", out_dir).outputMode("append")
+
+    return _start(sessions, sink, checkpoint, available_now, "membership_sessions_watermarked")

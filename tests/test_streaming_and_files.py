@@ -77,6 +77,24 @@ def test_membership_stream_counts_late_beats(spark, tmp_dir):
     assert got == [(t0, t0 + timedelta(seconds=16), 3)]
 
 
+def test_watermarked_sessions_close_and_drop_too_late_beats(spark, tmp_dir):
+    from datetime import datetime, timedelta
+
+    from loomkit.streaming import appended_table, membership_sessions_watermarked
+
+    t0 = datetime(2026, 3, 2)
+    first = spark.createDataFrame([("m", "h", t0), ("m", "h", t0 + timedelta(seconds=6)),
+                                   ("m", "h", t0 + timedelta(seconds=6)), ("m", "h", t0 + timedelta(seconds=13))],
+                                  HEARTBEAT_SCHEMA)
+    # A later beat of another member moves the watermark past m's sessions; then one far too late beat.
+    second = spark.createDataFrame([("n", "h", t0 + timedelta(hours=3))], HEARTBEAT_SCHEMA)
+    third = spark.createDataFrame([("m", "h", t0 + timedelta(seconds=30))], HEARTBEAT_SCHEMA)
+    _run_waves(spark, [first, second, third], HEARTBEAT_SCHEMA, membership_sessions_watermarked,
+               f"{tmp_dir}/in", f"{tmp_dir}/out", f"{tmp_dir}/ck")
+    got = sorted((r["member"], r["start_ts"], r["end_ts"], r["beats"]) for r in appended_table(spark, f"{tmp_dir}/out").collect())
+    assert got == [("m", t0, t0 + timedelta(seconds=12), 2), ("m", t0 + timedelta(seconds=13), t0 + timedelta(seconds=19), 1)]
+
+
 def test_text_files_and_whole_files_round_trip(spark, tmp_dir):
     root = f"{tmp_dir}/files"
     os.makedirs(f"{root}/sub")
