@@ -102,20 +102,37 @@ def key_value(lines: DataFrame, sep: str = "\t", keep: tuple[str, ...] = ()) ->
     return lines.select(*keep, key.alias("key"), value.alias("value"))
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+def _empty_file_paths(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the zero-length files under ``path`` (a listing, as Spark's own file index makes)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, it = [], fs.listFiles(hpath, True)
+    while it.hasNext():
+        status = it.next()
+        name = status.getPath().getName()
+        if status.getLen() == 0 and not name.startswith((".", "_")):
+            found.append(status.getPath().toString())
+    return found
+
+
+def read_whole_files(spark: SparkSession, path: str, keep_empty: bool = True) -> DataFrame:
     """One row per file with all its bytes; a file is never split.
 
     Columns: ``file_path`` (relative to ``path``), ``file_name`` (base name),
-    ``length`` and ``content``.  Empty files are kept.
+    ``length`` and ``content``.  Spark's ``binaryFile`` source skips
+    zero-length files; with ``keep_empty`` they are added back from a listing
+    of the folder, so only their names pass through the driver.
     """
     df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    df = df.select("path", F.col("length").cast("bigint").alias("length"), "content")
+    if keep_empty:
+        empties = _empty_file_paths(spark, path)
+        if empties:
+            extra = spark.createDataFrame([(p, 0, bytearray()) for p in empties], "path string, length bigint, content binary")
+            df = df.unionByName(extra)
     root = path.rstrip("/") + "/"
     # binaryFile's path column is the plain path (unlike _metadata.file_path, it is not URL-encoded).
     raw = F.col("path")
     rel = F.when(F.instr(raw, root) > 0, F.substring_index(raw, root, -1)).otherwise(raw)
-    return df.select(
-        rel.alias("file_path"),
-        base_name(rel).alias("file_name"),
-        F.col("length").cast("bigint").alias("length"),
-        F.col("content"),
-    )
+    return df.select(rel.alias("file_path"), base_name(rel).alias("file_name"), "length", "content")

@@ -107,7 +107,7 @@ def test_text_files_and_whole_files_round_trip(spark, tmp_dir):
     assert first == [(1, "one"), (2, "two"), (3, "three"), (4, "four")]
     whole = read_whole_files(spark, root)
     got = {r["file_path"]: bytes(r["content"]) for r in whole.collect()}
-    assert {k: v for k, v in payloads.items() if v} == got  # binaryFile skips empty files
+    assert payloads == got  # empty files are kept
     packed = files.pack(whole.select("file_path", "content"), f"{tmp_dir}/packed")
     back = {r["file_name"]: bytes(r["content"]) for r in files.unpack(spark, packed).collect()}
     assert back == {os.path.basename(k): v for k, v in got.items()}
