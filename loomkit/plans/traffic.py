@@ -58,9 +58,9 @@ def classify_traffic_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def parse_traffic(lines: DataFrame) -> DataFrame:
+def parse_traffic(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Valid requests: ``file_path, line_no, phone, up, down, status``."""
-    c = classify_traffic_lines(lines)
+    c = classify_traffic_lines(lines) if classified is None else classified
     return keep_where(c, F.col("reason").isNull(), [
         "file_path", "line_no", "phone",
         F.col("_up").try_cast("bigint").alias("up"),
@@ -69,9 +69,10 @@ def parse_traffic(lines: DataFrame) -> DataFrame:
     ])
 
 
-def invalid_traffic(lines: DataFrame) -> DataFrame:
+def invalid_traffic(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Lines the report cannot use: ``file_path, line_no, reason, line``."""
-    return keep_where(classify_traffic_lines(lines), F.col("reason").isNotNull(), ["file_path", "line_no", "reason", "line"])
+    c = classify_traffic_lines(lines) if classified is None else classified
+    return keep_where(c, F.col("reason").isNotNull(), ["file_path", "line_no", "reason", "line"])
 
 
 def phone_totals(requests: DataFrame) -> DataFrame:
@@ -93,10 +94,15 @@ def write_traffic_report(lines: DataFrame, out_dir: str) -> str:
     range-partitioned so that each bucket's files are sorted by phone.
     """
     gen = new_generation(out_dir)
-    invalid_traffic(lines).write.parquet(f"{gen}/invalid")
-    totals = phone_totals(parse_traffic(lines))
-    ordered = totals.repartitionByRange("bucket", "phone").sortWithinPartitions("bucket", "phone")
-    write_delimited(ordered, f"{gen}/totals", ["phone", "up", "down", "total"], partition_by=["bucket"])
+    # Both outputs come from one classification of the lines, kept for the two writes.
+    classified = classify_traffic_lines(lines).persist()
+    try:
+        invalid_traffic(lines, classified).write.parquet(f"{gen}/invalid")
+        totals = phone_totals(parse_traffic(lines, classified))
+        ordered = totals.repartitionByRange("bucket", "phone").sortWithinPartitions("bucket", "phone")
+        write_delimited(ordered, f"{gen}/totals", ["phone", "up", "down", "total"], partition_by=["bucket"])
+    finally:
+        classified.unpersist()
     return gen
 
 
