@@ -47,14 +47,16 @@ def order_facts(lines: DataFrame) -> DataFrame:
                       ["file_path", "line_no", "order_id", "product_id", "amount"])
 
 
-def valid_orders(lines: DataFrame) -> DataFrame:
+def valid_orders(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Lines with three fields and a plain-decimal amount, the amount as a double."""
-    return keep_where(classify_order_lines(lines), F.col("reason").isNull(),
+    c = classify_order_lines(lines) if classified is None else classified
+    return keep_where(c, F.col("reason").isNull(),
                       ["file_path", "line_no", "order_id", "product_id", F.col("amount").try_cast("double").alias("amount")])
 
 
-def invalid_orders(lines: DataFrame) -> DataFrame:
-    return keep_where(classify_order_lines(lines), F.col("reason").isNotNull(), ["file_path", "line_no", "reason", "line"])
+def invalid_orders(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    c = classify_order_lines(lines) if classified is None else classified
+    return keep_where(c, F.col("reason").isNotNull(), ["file_path", "line_no", "reason", "line"])
 
 
 def product_lines(lines: DataFrame) -> DataFrame:
@@ -141,7 +143,12 @@ def _products(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_max_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     lines = _orders(spark, folder)
-    _, rows = write_max_lines(valid_orders(lines), invalid_orders(lines), scratch_path(spark, "order_max_lines"))
+    classified = classify_order_lines(lines).persist()  # one classification for both outputs
+    try:
+        _, rows = write_max_lines(valid_orders(lines, classified), invalid_orders(lines, classified),
+                                  scratch_path(spark, "order_max_lines"))
+    finally:
+        classified.unpersist()
     return rows
 
 
