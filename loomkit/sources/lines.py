@@ -7,10 +7,12 @@ Parquet copy of the lines or straight from text files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.functions import base_name, split_fields, split_first
+from loomkit.operators.joins import lookup_join
+from loomkit.operators.ordering import with_running_sums
 
 LINE_COLUMNS = ("file_path", "line_no", "line")
 
@@ -51,8 +53,10 @@ def read_text_files(spark: SparkSession, path: str, line_numbers: bool = True) -
     """Read every text file under ``path`` into a line table.
 
     Lines end at LF, CRLF or CR.  ``file_path`` is relative to ``path``.  Line
-    numbers need each file's lines in order, which costs one shuffle on the
-    file path; pass ``line_numbers=False`` to get ``line_no`` as NULL instead.
+    numbers come from one global ordered scan over (file, block, place in
+    block), minus the place of each file's first line, so a single huge file
+    is numbered by many tasks; pass ``line_numbers=False`` to skip that pass
+    and get ``line_no`` as NULL.
     """
     raw = (
         spark.read.option("recursiveFileLookup", "true")
@@ -66,8 +70,10 @@ def read_text_files(spark: SparkSession, path: str, line_numbers: bool = True) -
     )
     if not line_numbers:
         return raw.select("file_path", F.lit(None).cast("bigint").alias("line_no"), "line")
-    w = Window.partitionBy("file_path").orderBy("_block", "_pos")
-    return raw.select("file_path", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
+    placed = with_running_sums(raw, [F.asc("file_path"), F.asc("_block"), F.asc("_pos")], {"_n": F.lit(1)})
+    starts = placed.groupBy("file_path").agg(F.min("_n").alias("_first"))
+    numbered = lookup_join(placed, starts, "file_path", how="inner")
+    return numbered.select("file_path", (F.col("_n") - F.col("_first") + 1).alias("line_no"), "line")
 
 
 def pick_fields(lines: DataFrame, fields: dict[str, tuple[int, str]], sep: str = "\t",

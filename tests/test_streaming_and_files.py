@@ -124,3 +124,20 @@ def test_slices_are_written_and_stop_at_end_of_file(spark, tmp_dir):
         assert f.read() == bytes(range(2, 9))
     assert os.path.getsize(f"{gen}/y/empty.bin") == 0
     assert latest_generation(spark, f"{tmp_dir}/slices").endswith(os.path.basename(gen))
+
+
+def test_line_numbers_survive_files_split_into_many_blocks(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/big")
+    with open(f"{tmp_dir}/big/one.txt", "w") as f:
+        f.write("\n".join(f"line {i:05d}" for i in range(1, 3001)))
+    with open(f"{tmp_dir}/big/two.txt", "w") as f:
+        f.write("a\nb\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # about 10 splits for the big file
+    try:
+        rows = read_text_files(spark, f"{tmp_dir}/big").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    one = sorted((r["line_no"], r["line"]) for r in rows if r["file_path"] == "one.txt")
+    assert one == [(i, f"line {i:05d}") for i in range(1, 3001)]
+    assert sorted((r["line_no"], r["line"]) for r in rows if r["file_path"] == "two.txt") == [(1, "a"), (2, "b")]
