@@ -112,6 +112,15 @@ def product_totals(valid: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+def order_rollup(valid: DataFrame) -> DataFrame:
+    """Per order id: valid lines, summed amount and distinct products (partial aggregation first)."""
+    return valid.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("amount").alias("amount_total"),
+        F.count_distinct("product_id").alias("products"),
+    )
+
+
 def write_enriched(enriched: DataFrame, out_dir: str) -> str:
     """Write ``order_id, product_name, amount`` lines, a missing name printed as ``null``."""
     gen = new_generation(out_dir)
@@ -158,6 +167,10 @@ def order_lines_sorted(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("seq_no", "file_path", "line_no", "order_id", "product_id", "amount")
 
 
+def order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return order_rollup(valid_orders(_orders(spark, folder)))
+
+
 def invalid_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return invalid_orders(_orders(spark, folder))
 
@@ -256,3 +269,7 @@ ORDER_LINES_SORTED_SQL = f"""
 SELECT row_number() OVER (ORDER BY order_id, amount DESC, file_path, line_no) AS seq_no,
        file_path, line_no, order_id, product_id, amount
 FROM ({VALID_ORDERS_SQL})"""
+
+ORDER_TOTALS_SQL = f"""
+SELECT order_id, count(*) AS lines, sum(amount) AS amount_total, count(DISTINCT product_id) AS products
+FROM ({VALID_ORDERS_SQL}) GROUP BY order_id"""
