@@ -148,27 +148,33 @@ def _log(spark: SparkSession, folder: str, name: str = "cell_log") -> DataFrame:
 
 
 def cells_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The current snapshot: the newest visible value of every cell."""
     return snapshot(_log(spark, folder))
 
 
 def cells_scan_as_of(spark: SparkSession, folder: str, as_of: int = SCAN_AS_OF_MS) -> DataFrame:
+    """The snapshot counting only mutations at or before ``as_of``."""
     return snapshot_as_of(_log(spark, folder), as_of)
 
 
 def cells_row_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot as one row per row key with a map of column to value."""
     return row_view(snapshot(_log(spark, folder)))
 
 
 def cells_get(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot cells of the row keys named by the update batch."""
     return get_rows(_log(spark, folder), _log(spark, folder, "cell_updates"))
 
 
 def cell_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The update batch merged into the cell log, written to a new location and read back."""
     gen = write_log(upsert(_log(spark, folder), _log(spark, folder, "cell_updates")), scratch_path(spark, "cell_log"))
     return spark.read.parquet(gen).select(*LOG_COLUMNS)
 
 
 def cells_delete_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot after adding the row-delete requests to a new copy of the log."""
     log = _log(spark, folder).select(*LOG_COLUMNS)
     markers = delete_markers(log, _log(spark, folder, "row_deletes"))
     gen = write_log(log.unionByName(markers), scratch_path(spark, "cell_log"))
@@ -176,10 +182,12 @@ def cells_delete_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cell_version_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cell: versions, versions hidden by a tombstone and the newest ts."""
     return version_counts(_log(spark, folder))
 
 
 def cells_retain_versions(spark: SparkSession, folder: str, max_versions: int = 10) -> DataFrame:
+    """The log trimmed to each cell's newest versions plus all tombstones, written anew."""
     gen = write_log(retain_versions(_log(spark, folder), max_versions), scratch_path(spark, "cell_log"))
     return spark.read.parquet(gen).select(*LOG_COLUMNS)
 

@@ -128,14 +128,17 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file: path, base name, byte count and MD5."""
     return manifest(_files(spark, folder))
 
 
 def duplicate_small_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files whose exact bytes occur more than once, with the copy count."""
     return duplicate_files(_files(spark, folder))
 
 
 def slice_files(spark: SparkSession, folder: str, offset: int = 1000, length: int = 3000) -> DataFrame:
+    """The same byte window of every file, written one file per source."""
     sliced = stage(slices(_files(spark, folder), offset, length), "slices")
     write_slices(sliced, scratch_path(spark, "slices"))
     return sliced.select(
@@ -144,6 +147,7 @@ def slice_files(spark: SparkSession, folder: str, offset: int = 1000, length: in
 
 
 def small_files_pack_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Small files packed into name-ordered containers, read back with place, size and MD5."""
     container = pack(_files(spark, folder), scratch_path(spark, "packed"))
     return packed_listing(unpack(spark, container))
 

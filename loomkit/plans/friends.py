@@ -89,32 +89,39 @@ def _edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def common_friends_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair of users, the friends both list; writes a-b lines with the shared friends."""
     common = stage(common_friends(_edges(spark, folder)), "common_friends")
     write_common_friends(common, scratch_path(spark, "common_friends"))
     return common
 
 
 def friend_edges_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct directed friend edges of the friend lists."""
     return _edges(spark, folder)
 
 
 def reverse_adjacency_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listed user, the users whose lists name them."""
     return reverse_adjacency(_edges(spark, folder))
 
 
 def common_friend_counts_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair of users, how many friends both list."""
     return common_friend_counts(_edges(spark, folder))
 
 
 def mutual_friend_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of users who list each other."""
     return mutual_pairs(_edges(spark, folder))
 
 
 def friend_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user, up to five users not yet listed, ranked by shared friends."""
     return suggestions(_edges(spark, folder))
 
 
 def most_listed_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty users listed by the most others."""
     return most_listed(_edges(spark, folder))
 
 

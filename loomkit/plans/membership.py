@@ -114,18 +114,22 @@ def _sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def service_membership_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Live sessions of every member from its heartbeats."""
     return _sessions(spark, folder)
 
 
 def members_live_at(spark: SparkSession, folder: str, at: datetime = LIVE_AT) -> DataFrame:
+    """Members live at ``at``, with their address and session start."""
     return live_at(_sessions(spark, folder), at)
 
 
 def live_member_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Live members at every minute boundary of the observed week."""
     return live_counts(_sessions(spark, folder))
 
 
 def member_uptime(spark: SparkSession, folder: str) -> DataFrame:
+    """Per member: sessions, total live seconds and first start."""
     return uptime(_sessions(spark, folder))
 
 

@@ -150,28 +150,34 @@ def _muts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def node_value_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every set or delete of a node with its old and new data."""
     return value_changes(_muts(spark, folder))
 
 
 def first_node_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Per node, its first change or removal."""
     return first_per_key(value_changes(_muts(spark, folder)), "path", ["seq", "ts", "op", "old_data", "new_data"])
 
 
 def node_child_list_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """After every create or delete, the parent's sorted live children."""
     muts = _muts(spark, folder)
     return child_list_changes(muts, lives(muts))
 
 
 def first_children_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Per parent, its first child-list change."""
     muts = _muts(spark, folder)
     return first_per_key(child_list_changes(muts, lives(muts)), "parent", ["seq", "ts", "op", "children"])
 
 
 def node_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Every live node after the whole log, with its data and version."""
     return snapshot(lives(_muts(spark, folder)))
 
 
 def node_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every life of every node, with its end and number of changes."""
     return lives(_muts(spark, folder)).select("created_seq", "path", "created_ts", "deleted_ts", "sets")
 
 

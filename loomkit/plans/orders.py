@@ -151,6 +151,7 @@ def _products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_max_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order, every valid line at the order's largest amount; writes the lines in order and the rejects."""
     lines = _orders(spark, folder)
     classified = classify_order_lines(lines).persist()  # one classification for both outputs
     try:
@@ -162,26 +163,31 @@ def order_max_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_lines_sorted(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid order lines numbered by order id, then amount from largest to smallest."""
     valid = valid_orders(_orders(spark, folder))
     numbered = with_seq_no(valid, [F.asc("order_id"), F.desc("amount"), F.asc("file_path"), F.asc("line_no")])
     return numbered.select("seq_no", "file_path", "line_no", "order_id", "product_id", "amount")
 
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order id: valid lines, summed amount and distinct products."""
     return order_rollup(valid_orders(_orders(spark, folder)))
 
 
 def invalid_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines the order jobs cannot use, with the reason."""
     return invalid_orders(_orders(spark, folder))
 
 
 def map_join_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order line with its product name from a measured, broadcast product dimension; writes text lines."""
     enriched = stage(enrich(order_facts(_orders(spark, folder)), product_dimension(_products(spark, folder))), "map_join")
     write_enriched(enriched, scratch_path(spark, "map_join"))
     return enriched
 
 
 def reduce_join_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The same enriched lines from one folder mixing order and product files, joined by a shuffle."""
     mixed = _orders(spark, folder).unionByName(_products(spark, folder))
     facts, dim = split_mixed_folder(mixed)
     enriched = stage(enrich(facts, dim, broadcast="never"), "reduce_join")
@@ -190,24 +196,29 @@ def reduce_join_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines whose product id no dimension line has."""
     return unmatched(order_facts(_orders(spark, folder)), product_dimension(_products(spark, folder)))
 
 
 def repeated_product_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Product ids the dimension lists more than once, with the name that wins."""
     apply_recommended_conf(spark)
     return repeated_products(_products(spark, folder)).select("product_id", "n_lines", "product_name")
 
 
 def product_amount_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product id of valid lines: name, line count and summed amount."""
     return product_totals(valid_orders(_orders(spark, folder)), product_dimension(_products(spark, folder)))
 
 
 def order_max_lines_with_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-order maximum lines with product names attached."""
     rows = max_lines(valid_orders(_orders(spark, folder)))
     return enrich(rows, product_dimension(_products(spark, folder)))
 
 
 def product_dimension_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean product dimension: one row per id with the name of its last line."""
     apply_recommended_conf(spark)
     return product_dimension(_products(spark, folder))
 

@@ -24,10 +24,12 @@ def tokens(lines: DataFrame, with_doc: bool = True) -> DataFrame:
 
 
 def word_count(lines: DataFrame) -> DataFrame:
+    """``word, n``: occurrences of each token (combined on the map side before the shuffle)."""
     return tokens(lines, with_doc=False).groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def term_doc_counts(lines: DataFrame) -> DataFrame:
+    """``term, doc, tf``: occurrences of each token in each document."""
     return tokens(lines).groupBy(F.col("token").alias("term"), "doc").agg(F.count(F.lit(1)).alias("tf"))
 
 
@@ -38,6 +40,7 @@ def inverted_index(tdc: DataFrame) -> DataFrame:
 
 
 def document_frequency(tdc: DataFrame) -> DataFrame:
+    """``term, df, cf``: documents holding each term and its total occurrences."""
     return tdc.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("cf"))
 
 
@@ -81,29 +84,35 @@ def _corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every token over the corpus; writes word, count lines and reads them back."""
     gen = write_word_count(word_count(_corpus(spark, folder)), scratch_path(spark, "word_count"))
     return read_word_count(spark, gen)
 
 
 def term_doc_counts_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every token in every document."""
     return term_doc_counts(_corpus(spark, folder))
 
 
 def inverted_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per token, the documents holding it with their counts; writes one text line per token."""
     index = stage(inverted_index(term_doc_counts(_corpus(spark, folder))), "inverted_index")
     write_inverted_index(index, scratch_path(spark, "inverted_index"))
     return index
 
 
 def document_frequency_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Per token, in how many documents it occurs and how often overall."""
     return document_frequency(term_doc_counts(_corpus(spark, folder)))
 
 
 def top_terms_per_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the token or tokens it uses most often."""
     return top_terms(term_doc_counts(_corpus(spark, folder)))
 
 
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent tokens and approximate counts from bounded-memory summaries."""
     return approx_top_tokens(_corpus(spark, folder))
 
 

@@ -209,50 +209,61 @@ def _report(spark: SparkSession, folder: str) -> str:
 
 
 def parse_traffic_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid requests of the traffic log as typed rows, measures taken from the end of each line."""
     return parse_traffic(_lines(spark, folder))
 
 
 def invalid_traffic_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic lines the report cannot use, each with the first failed check as its reason."""
     return invalid_traffic(_lines(spark, folder))
 
 
 def traffic_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-phone up, down and total bytes with their prefix bucket, written per bucket and read back."""
     return read_traffic_totals(spark, _report(spark, folder)).select("phone", "bucket", "up", "down", "total")
 
 
 def traffic_ascending_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The written per-phone totals read back and numbered from the smallest total to the largest."""
     totals = read_traffic_totals(spark, _report(spark, folder))
     return read_sorted_totals(spark, write_sorted_totals(totals, scratch_path(spark, "traffic_ascending"), False))
 
 
 def traffic_descending_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The written per-phone totals read back and numbered from the largest total to the smallest."""
     totals = read_traffic_totals(spark, _report(spark, folder))
     return read_sorted_totals(spark, write_sorted_totals(totals, scratch_path(spark, "traffic_descending"), True))
 
 
 def top_traffic_phones(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty phones with the largest total traffic, ties broken by phone."""
     totals = phone_totals(parse_traffic(_lines(spark, folder)))
     top = top_n_ranked(totals, [F.desc("total"), F.asc("phone")], 20)
     return top.select(F.col("rank_no").cast("int"), "phone", "up", "down", "total")
 
 
 def heaviest_phone_per_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """Per prefix bucket, every phone holding the bucket's largest total."""
     return heaviest_per_bucket(phone_totals(parse_traffic(_lines(spark, folder))))
 
 
 def bucket_traffic_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per prefix bucket: distinct phones, valid lines and traffic sums."""
     return bucket_summary(phone_totals(parse_traffic(_lines(spark, folder))))
 
 
 def traffic_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per status code of valid requests: lines and traffic sums."""
     return status_summary(parse_traffic(_lines(spark, folder)))
 
 
 def approx_distinct_phones_per_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """Per prefix bucket, a HyperLogLog++ estimate of its distinct phones."""
     return approx_distinct_phones(parse_traffic(_lines(spark, folder)))
 
 
 def approx_total_quantiles_per_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """Per prefix bucket, approximate median, 90th and 99th percentile of per-phone totals."""
     return approx_total_quantiles(phone_totals(parse_traffic(_lines(spark, folder))))
 
 

@@ -51,16 +51,19 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_routing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request-log line with its route, written in one pass to one CRLF folder per route."""
     routed = route_lines(_lines(spark, folder))
     write_routes(routed, scratch_path(spark, "url_routes"))
     return routed
 
 
 def url_routes_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per input file and route, the line count."""
     return routes_per_file(route_lines(_lines(spark, folder)))
 
 
 def url_route_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route: lines and distinct lines."""
     return route_counts(route_lines(_lines(spark, folder)))
 
 
