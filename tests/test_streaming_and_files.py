@@ -141,3 +141,24 @@ def test_line_numbers_survive_files_split_into_many_blocks(spark, tmp_dir):
     one = sorted((r["line_no"], r["line"]) for r in rows if r["file_path"] == "one.txt")
     assert one == [(i, f"line {i:05d}") for i in range(1, 3001)]
     assert sorted((r["line_no"], r["line"]) for r in rows if r["file_path"] == "two.txt") == [(1, "a"), (2, "b")]
+
+
+def test_reduce_join_from_a_mixed_text_folder_to_text_lines(spark, tmp_dir):
+    from loomkit.plans import orders
+    from loomkit.sources import read_delimited
+
+    root = f"{tmp_dir}/mixed"
+    os.makedirs(f"{root}/a")
+    os.makedirs(f"{root}/b")
+    # Made-up orders and products, with CRLF line ends as Windows tools write them.
+    with open(f"{root}/a/order.txt", "w", newline="") as f:
+        f.write("1001\t01\t2.5\r\n1002\t02\t3\r\n1003\t1\t4\r\n")
+    with open(f"{root}/b/pd.txt", "w", newline="") as f:
+        f.write("01\tapple\r\n\r\n02\tpear \r\n01\tgreen apple\r\n")
+    facts, dim = orders.split_mixed_folder(read_text_files(spark, root))
+    enriched = orders.enrich(facts, dim, broadcast="never")
+    gen = orders.write_enriched(enriched, f"{tmp_dir}/out")
+    lines = sorted(r["value"] for r in spark.read.text(gen).collect())
+    assert lines == ["1001\tgreen apple\t2.5", "1002\tpear \t3", "1003\tnull\t4"]
+    typed = read_delimited(spark, f"{root}/a", {"order_id": (1, "string"), "amount": (-1, "double")})
+    assert sorted((r["order_id"], r["amount"]) for r in typed.collect()) == [("1001", 2.5), ("1002", 3.0), ("1003", 4.0)]
