@@ -49,6 +49,12 @@ def top_terms(tdc: DataFrame) -> DataFrame:
     return rows_at_group_max(tdc, ["doc"], "tf").select("doc", "term", "tf")
 
 
+def top_documents(tdc: DataFrame) -> DataFrame:
+    """Per term, every document at the term's greatest count (an aggregate joined back, so a
+    term found in nearly every document is not sorted inside one task)."""
+    return rows_at_group_max(tdc, ["term"], "tf").select("term", "doc", "tf")
+
+
 def approx_top_tokens(lines: DataFrame, support: float = 0.001, error: float = 0.00025) -> DataFrame:
     """Tokens with count >= ``support * N`` (none under ``(support - error) * N``), in bounded memory."""
     found = frequent_items(tokens(lines, with_doc=False), "token", support, error)
@@ -111,6 +117,11 @@ def top_terms_per_document(spark: SparkSession, folder: str) -> DataFrame:
     return top_terms(term_doc_counts(_corpus(spark, folder)))
 
 
+def inverted_index_top_docs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per token, the document or documents that use it most often."""
+    return top_documents(term_doc_counts(_corpus(spark, folder)))
+
+
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """Frequent tokens and approximate counts from bounded-memory summaries."""
     return approx_top_tokens(_corpus(spark, folder))
@@ -137,3 +148,6 @@ DOCUMENT_FREQUENCY_SQL = f"SELECT term, count(*) AS df, sum(tf)::BIGINT AS cf FR
 
 TOP_TERMS_PER_DOCUMENT_SQL = f"""
 SELECT doc, term, tf FROM ({TERM_DOC_COUNTS_SQL}) QUALIFY tf = max(tf) OVER (PARTITION BY doc)"""
+
+INVERTED_INDEX_TOP_DOCS_SQL = f"""
+SELECT term, doc, tf FROM ({TERM_DOC_COUNTS_SQL}) QUALIFY tf = max(tf) OVER (PARTITION BY term)"""

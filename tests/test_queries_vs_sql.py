@@ -64,6 +64,7 @@ PAIRS = {
     "node_lifetimes": (nodes.node_lifetimes, nodes.NODE_LIFETIMES_SQL),
     "traffic_status_summary": (traffic.traffic_status_summary, traffic.TRAFFIC_STATUS_SUMMARY_SQL),
     "order_totals": (orders.order_totals, orders.ORDER_TOTALS_SQL),
+    "inverted_index_top_docs": (text.inverted_index_top_docs, text.INVERTED_INDEX_TOP_DOCS_SQL),
     "duplicate_small_files": (files.duplicate_small_files, files.DUPLICATE_SMALL_FILES_SQL),
     "cell_version_counts": (cells.cell_version_counts, cells.CELL_VERSION_COUNTS_SQL),
     "url_routes_per_file": (urls.url_routes_per_file, urls.URL_ROUTES_PER_FILE_SQL),
