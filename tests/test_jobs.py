@@ -173,3 +173,23 @@ def test_retention_limits_each_cell_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan or "AdaptiveSparkPlan" in plan
     df = log.select("row_key", F.lit(1).alias("x"))
     assert df.count() == 3
+
+
+def test_traffic_report_writes_one_sorted_folder_per_bucket(spark, tmp_dir):
+    import glob
+    import os
+
+    # Made-up log lines for phones of several prefixes.
+    phones = ["13900000002", "13600000009", "13600000001", "13800000005", "99", "13700000003", "13600000004"]
+    lines = lines_df(spark, [f"{i}\t{p}\tip\th\t{i}\t1\t200" for i, p in enumerate(phones, start=1)])
+    gen = traffic.write_traffic_report(lines, f"{tmp_dir}/report")
+    buckets = sorted(os.path.basename(d) for d in glob.glob(f"{gen}/totals/bucket=*"))
+    assert buckets == ["bucket=0", "bucket=1", "bucket=2", "bucket=3", "bucket=4"]
+    for folder in glob.glob(f"{gen}/totals/bucket=*"):
+        in_order = []
+        for part in sorted(glob.glob(f"{folder}/part-*")):
+            with open(part) as f:
+                in_order += [line.split("\t")[0] for line in f.read().splitlines()]
+        assert in_order == sorted(in_order)
+    back = {r["phone"]: r["bucket"] for r in traffic.read_traffic_totals(spark, gen).collect()}
+    assert back == {p: traffic_bucket for p, traffic_bucket in zip(phones, [4, 1, 1, 3, 0, 2, 1])}
