@@ -31,12 +31,5 @@ def last_per_key(df: DataFrame, key: list[str], order_by: list[str], payload: li
 
 
 def keep_where(df: DataFrame, cond, cols: list) -> DataFrame:
-    """Rows where ``cond`` holds, projected to ``cols``, in one pass.
-
-    Written as a generator (each row yields itself or nothing) rather than a
-    filter, so that the optimizer does not copy costly parsed expressions the
-    condition shares with the columns into the filter and evaluate them twice.
-    """
-    cols = [F.col(c) if isinstance(c, str) else c for c in cols]
-    row = F.array(F.struct(*cols))
-    return df.select(F.inline(F.when(cond, row).otherwise(F.slice(row, 1, 0))))
+    """Rows where ``cond`` holds, projected to ``cols``; columns that nobody reads later are never parsed."""
+    return df.where(cond).select(*cols)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loomkit.operators import lookup_join
 from loomkit.session import apply_recommended_conf, scratch_path
 from loomkit.sinks import new_generation
 from loomkit.sources import read_table
@@ -59,17 +60,21 @@ def snapshot_as_of(log: DataFrame, as_of: int) -> DataFrame:
 def row_view(snap: DataFrame) -> DataFrame:
     """One row per row key: ``cell_map`` of ``'family:qualifier'`` to value.
 
-    A missing family or qualifier prints as empty text (``':name'``).
+    A missing family or qualifier prints as empty text (``':name'``).  Of cells
+    that print alike the newest stands, then the one with the greater family
+    and qualifier.
     """
     key = F.concat(F.coalesce("family", F.lit("")), F.lit(":"), F.coalesce("qualifier", F.lit("")))
-    entry = F.struct(key.alias("k"), F.col("value").alias("v"))
-    return snap.groupBy("row_key").agg(F.map_from_entries(F.collect_list(entry)).alias("cell_map"))
+    newest = F.max_by(F.struct("value"), F.struct("ts", "family", "qualifier")).alias("cell")
+    named = snap.groupBy("row_key", key.alias("name")).agg(newest)
+    entry = F.struct(F.col("name").alias("k"), F.col("cell.value").alias("v"))
+    return named.groupBy("row_key").agg(F.map_from_entries(F.collect_list(entry)).alias("cell_map"))
 
 
 def get_rows(log: DataFrame, keys: DataFrame) -> DataFrame:
     """The snapshot cells of the requested row keys; unknown keys give nothing."""
     wanted = keys.select("row_key").distinct()
-    return snapshot(log.join(wanted, "row_key", "left_semi"))
+    return snapshot(lookup_join(log, wanted, "row_key", how="left_semi"))
 
 
 def upsert(log: DataFrame, updates: DataFrame) -> DataFrame:
@@ -167,17 +172,17 @@ def cells_get(spark: SparkSession, folder: str) -> DataFrame:
     return get_rows(_log(spark, folder), _log(spark, folder, "cell_updates"))
 
 
-def cell_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+def cell_upsert_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The update batch merged into the cell log, written to a new location and read back."""
-    gen = write_log(upsert(_log(spark, folder), _log(spark, folder, "cell_updates")), scratch_path(spark, "cell_log"))
+    gen = write_log(upsert(_log(spark, folder), _log(spark, folder, "cell_updates")), out_dir or scratch_path(spark, "cell_log"))
     return spark.read.parquet(gen).select(*LOG_COLUMNS)
 
 
-def cells_delete_job(spark: SparkSession, folder: str) -> DataFrame:
+def cells_delete_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The snapshot after adding the row-delete requests to a new copy of the log."""
     log = _log(spark, folder).select(*LOG_COLUMNS)
     markers = delete_markers(log, _log(spark, folder, "row_deletes"))
-    gen = write_log(log.unionByName(markers), scratch_path(spark, "cell_log"))
+    gen = write_log(log.unionByName(markers), out_dir or scratch_path(spark, "cell_log"))
     return snapshot(spark.read.parquet(gen))
 
 
@@ -186,9 +191,9 @@ def cell_version_counts(spark: SparkSession, folder: str) -> DataFrame:
     return version_counts(_log(spark, folder))
 
 
-def cells_retain_versions(spark: SparkSession, folder: str, max_versions: int = 10) -> DataFrame:
+def cells_retain_versions(spark: SparkSession, folder: str, max_versions: int = 10, out_dir: str | None = None) -> DataFrame:
     """The log trimmed to each cell's newest versions plus all tombstones, written anew."""
-    gen = write_log(retain_versions(_log(spark, folder), max_versions), scratch_path(spark, "cell_log"))
+    gen = write_log(retain_versions(_log(spark, folder), max_versions), out_dir or scratch_path(spark, "cell_log"))
     return spark.read.parquet(gen).select(*LOG_COLUMNS)
 
 

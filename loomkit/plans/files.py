@@ -5,7 +5,6 @@ Input rows are whole files, ``file_path, content``; bytes are never decoded.
 
 from __future__ import annotations
 
-import math
 import os
 import uuid
 
@@ -19,8 +18,6 @@ from loomkit.session import apply_recommended_conf, scratch_path
 from loomkit.sinks import mark_complete, new_generation
 from loomkit.sources import read_table
 
-DEFAULT_CONTAINER_BYTES = 1 << 30
-
 
 def manifest(files: DataFrame) -> DataFrame:
     """Per file: path, base name, byte count and lowercase hex MD5."""
@@ -91,18 +88,15 @@ def write_slices(sliced: DataFrame, out_dir: str) -> str:
     return gen
 
 
-def pack(files: DataFrame, out_dir: str, container_bytes: int = DEFAULT_CONTAINER_BYTES) -> str:
-    """Pack files into Parquet containers of ``(file_name, content)`` records in name order.
+def pack(files: DataFrame, out_dir: str) -> str:
+    """Pack files into one container: a folder of ``(file_name, content)`` records in name order.
 
-    The number of containers is the total size over ``container_bytes`` (at
-    least one); containers hold consecutive name ranges, each sorted, so
-    reading them in name order gives the global order.
+    Its parts hold consecutive ranges of names, each sorted, so reading them in
+    their order gives the global one; Spark chooses how many there are.
     """
     records = files.select(base_name("file_path").alias("file_name"), "content", F.md5("content").alias("_md5"))
-    total = files.agg(F.coalesce(F.sum(F.length("content")), F.lit(0)).alias("b")).collect()[0]["b"]
-    n = max(1, math.ceil(total / container_bytes))
     gen = new_generation(out_dir)
-    ordered = records.repartitionByRange(n, "file_name", "_md5").sortWithinPartitions("file_name", "_md5")
+    ordered = records.repartitionByRange("file_name", "_md5").sortWithinPartitions("file_name", "_md5")
     ordered.select("file_name", "content").write.parquet(gen)
     return gen
 
@@ -137,18 +131,19 @@ def duplicate_small_files(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_files(_files(spark, folder))
 
 
-def slice_files(spark: SparkSession, folder: str, offset: int = 1000, length: int = 3000) -> DataFrame:
+def slice_files(spark: SparkSession, folder: str, offset: int = 1000, length: int = 3000,
+                out_dir: str | None = None) -> DataFrame:
     """The same byte window of every file, written one file per source."""
     sliced = stage(slices(_files(spark, folder), offset, length), "slices")
-    write_slices(sliced, scratch_path(spark, "slices"))
+    write_slices(sliced, out_dir or scratch_path(spark, "slices"))
     return sliced.select(
         "file_path", F.length("slice").cast("bigint").alias("slice_length"), F.md5("slice").alias("md5")
     )
 
 
-def small_files_pack_job(spark: SparkSession, folder: str) -> DataFrame:
+def small_files_pack_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Small files packed into name-ordered containers, read back with place, size and MD5."""
-    container = pack(_files(spark, folder), scratch_path(spark, "packed"))
+    container = pack(_files(spark, folder), out_dir or scratch_path(spark, "packed"))
     return packed_listing(unpack(spark, container))
 
 

@@ -26,7 +26,7 @@ def friend_edges(lines: DataFrame) -> DataFrame:
 
 def reverse_adjacency(edges: DataFrame) -> DataFrame:
     """Per listed user, the sorted users whose lists name them."""
-    return edges.groupBy("dst").agg(F.array_sort(F.collect_list("src")).alias("sources"))
+    return edges.groupBy("dst").agg(F.sort_array(F.collect_list("src")).alias("sources"))
 
 
 def shared_friend_pairs(edges: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def shared_friend_pairs(edges: DataFrame) -> DataFrame:
 
 def common_friends(edges: DataFrame) -> DataFrame:
     """Per pair ``a < b`` sharing a friend, the sorted shared friends."""
-    return shared_friend_pairs(edges).groupBy("a", "b").agg(F.array_sort(F.collect_list("dst")).alias("common"))
+    return shared_friend_pairs(edges).groupBy("a", "b").agg(F.sort_array(F.collect_list("dst")).alias("common"))
 
 
 def common_friend_counts(edges: DataFrame) -> DataFrame:
@@ -88,10 +88,10 @@ def _edges(spark: SparkSession, folder: str) -> DataFrame:
     return friend_edges(read_line_table(spark, f"{folder.rstrip('/')}/friend_lines.parquet"))
 
 
-def common_friends_job(spark: SparkSession, folder: str) -> DataFrame:
+def common_friends_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Per pair of users, the friends both list; writes a-b lines with the shared friends."""
     common = stage(common_friends(_edges(spark, folder)), "common_friends")
-    write_common_friends(common, scratch_path(spark, "common_friends"))
+    write_common_friends(common, out_dir or scratch_path(spark, "common_friends"))
     return common
 
 

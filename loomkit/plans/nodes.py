@@ -137,7 +137,7 @@ def child_list_changes(muts: DataFrame, life: DataFrame) -> DataFrame:
     cond = (F.col("e.parent") == F.col("s.parent")) & (F.col("e._s") == F.col("s._s")) & began & not_ended
     joined = e.join(s, cond, "left")
     return joined.groupBy("e.seq", "e.parent", "e.ts", "e.op").agg(
-        F.array_sort(F.collect_list("s.name")).alias("children")
+        F.sort_array(F.collect_list("s.name")).alias("children")
     ).select("seq", "parent", "ts", "op", "children")
 
 

@@ -94,7 +94,7 @@ def split_mixed_folder(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def unmatched(facts: DataFrame, dim: DataFrame) -> DataFrame:
-    return facts.join(dim.select("product_id"), "product_id", "left_anti").select(
+    return lookup_join(facts, dim.select("product_id"), "product_id", how="left_anti").select(
         "file_path", "line_no", "order_id", "product_id"
     )
 
@@ -150,15 +150,10 @@ def _products(spark: SparkSession, folder: str) -> DataFrame:
     return read_line_table(spark, f"{folder.rstrip('/')}/product_lines.parquet")
 
 
-def order_max_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+def order_max_lines_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Per order, every valid line at the order's largest amount; writes the lines in order and the rejects."""
     lines = _orders(spark, folder)
-    classified = classify_order_lines(lines).persist()  # one classification for both outputs
-    try:
-        _, rows = write_max_lines(valid_orders(lines, classified), invalid_orders(lines, classified),
-                                  scratch_path(spark, "order_max_lines"))
-    finally:
-        classified.unpersist()
+    _, rows = write_max_lines(valid_orders(lines), invalid_orders(lines), out_dir or scratch_path(spark, "order_max_lines"))
     return rows
 
 
@@ -179,19 +174,19 @@ def invalid_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return invalid_orders(_orders(spark, folder))
 
 
-def map_join_job(spark: SparkSession, folder: str) -> DataFrame:
+def map_join_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Every order line with its product name from a measured, broadcast product dimension; writes text lines."""
     enriched = stage(enrich(order_facts(_orders(spark, folder)), product_dimension(_products(spark, folder))), "map_join")
-    write_enriched(enriched, scratch_path(spark, "map_join"))
+    write_enriched(enriched, out_dir or scratch_path(spark, "map_join"))
     return enriched
 
 
-def reduce_join_job(spark: SparkSession, folder: str) -> DataFrame:
+def reduce_join_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The same enriched lines from one folder mixing order and product files, joined by a shuffle."""
     mixed = _orders(spark, folder).unionByName(_products(spark, folder))
     facts, dim = split_mixed_folder(mixed)
     enriched = stage(enrich(facts, dim, broadcast="never"), "reduce_join")
-    write_enriched(enriched, scratch_path(spark, "reduce_join"))
+    write_enriched(enriched, out_dir or scratch_path(spark, "reduce_join"))
     return enriched
 
 

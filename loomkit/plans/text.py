@@ -7,11 +7,13 @@ normalized.  A document is the base name of a line's file path.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.functions import SPACE_OR_TAB, base_name, split_fields
-from loomkit.operators import frequent_items, rows_at_group_max, stage
+from loomkit.operators import rows_at_group_max, stage
 from loomkit.session import apply_recommended_conf, scratch_path
 from loomkit.sinks import new_generation, write_delimited
 from loomkit.sources import read_line_table
@@ -35,7 +37,7 @@ def term_doc_counts(lines: DataFrame) -> DataFrame:
 
 def inverted_index(tdc: DataFrame) -> DataFrame:
     """Per term, the ``(doc, tf)`` postings sorted by document."""
-    postings = F.array_sort(F.collect_list(F.struct("doc", "tf")))
+    postings = F.sort_array(F.collect_list(F.struct("doc", "tf")))
     return tdc.groupBy("term").agg(postings.alias("postings"))
 
 
@@ -57,8 +59,12 @@ def top_documents(tdc: DataFrame) -> DataFrame:
 
 def approx_top_tokens(lines: DataFrame, support: float = 0.001, error: float = 0.00025) -> DataFrame:
     """Tokens with count >= ``support * N`` (none under ``(support - error) * N``), in bounded memory."""
-    found = frequent_items(tokens(lines, with_doc=False), "token", support, error)
-    return found.select(F.col("item").alias("word"), "approx_n")
+    top, tracked = math.ceil(1 / (support - error)), min(1_000_000, math.ceil(8 / error))
+    found = tokens(lines, with_doc=False).agg(
+        F.expr(f"approx_top_k(token, {top}, {tracked})").alias("found"), F.count("token").alias("total"))
+    items = found.select("total", F.inline("found"))
+    enough = F.col("count") >= F.lit(support - error) * F.col("total")
+    return items.where(enough).select(F.col("item").alias("word"), F.col("count").alias("approx_n"))
 
 
 def write_word_count(counts: DataFrame, out_dir: str) -> str:
@@ -89,9 +95,9 @@ def _corpus(spark: SparkSession, folder: str) -> DataFrame:
     return read_line_table(spark, f"{folder.rstrip('/')}/corpus_lines.parquet")
 
 
-def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+def word_count_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Occurrences of every token over the corpus; writes word, count lines and reads them back."""
-    gen = write_word_count(word_count(_corpus(spark, folder)), scratch_path(spark, "word_count"))
+    gen = write_word_count(word_count(_corpus(spark, folder)), out_dir or scratch_path(spark, "word_count"))
     return read_word_count(spark, gen)
 
 
@@ -100,10 +106,10 @@ def term_doc_counts_table(spark: SparkSession, folder: str) -> DataFrame:
     return term_doc_counts(_corpus(spark, folder))
 
 
-def inverted_index_job(spark: SparkSession, folder: str) -> DataFrame:
+def inverted_index_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Per token, the documents holding it with their counts; writes one text line per token."""
     index = stage(inverted_index(term_doc_counts(_corpus(spark, folder))), "inverted_index")
-    write_inverted_index(index, scratch_path(spark, "inverted_index"))
+    write_inverted_index(index, out_dir or scratch_path(spark, "inverted_index"))
     return index
 
 

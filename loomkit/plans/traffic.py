@@ -94,21 +94,18 @@ def write_traffic_report(lines: DataFrame, out_dir: str) -> str:
     range-partitioned so that each bucket's files are sorted by phone.
     """
     gen = new_generation(out_dir)
-    # Both outputs come from one classification of the lines, kept for the two writes.
-    classified = classify_traffic_lines(lines).persist()
-    try:
-        invalid_traffic(lines, classified).write.parquet(f"{gen}/invalid")
-        totals = phone_totals(parse_traffic(lines, classified))
-        ordered = totals.repartitionByRange("bucket", "phone").sortWithinPartitions("bucket", "phone")
-        write_delimited(ordered, f"{gen}/totals", ["phone", "up", "down", "total"], partition_by=["bucket"])
-    finally:
-        classified.unpersist()
+    invalid_traffic(lines).write.parquet(f"{gen}/invalid")
+    totals = phone_totals(parse_traffic(lines))
+    ordered = totals.repartitionByRange("bucket", "phone").sortWithinPartitions("bucket", "phone")
+    write_delimited(ordered, f"{gen}/totals", ["phone", "up", "down", "total"], partition_by=["bucket"])
     return gen
 
 
 def read_traffic_totals(spark: SparkSession, gen: str) -> DataFrame:
     """Read the written totals back: ``phone, bucket, up, down, total``."""
     raw = spark.read.option("lineSep", "\n").text(f"{gen}/totals")
+    if "bucket" not in raw.columns:  # no valid line, so no bucket has a folder
+        raw = raw.withColumn("bucket", F.lit(None))
     f = F.split("value", "\t", -1)
     return raw.select(
         F.get(f, 0).alias("phone"),
@@ -172,17 +169,14 @@ def status_summary(requests: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_phones(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per bucket, a HyperLogLog++ estimate of the distinct phones.
+def approx_distinct_phones(requests: DataFrame, log_size: int = 16) -> DataFrame:
+    """Per bucket, a HyperLogLog estimate of the distinct phones.
 
-    ``rsd = 0.01`` gives 2^14 registers, about 12 KB of buffer per bucket and
-    task, whatever the data size: a relative standard error near 0.8% for
-    large counts (2% is 2.5 sigma), and far less below about 40,000 distinct
-    phones, where the sketch counts empty registers instead.  Pass a smaller
-    ``rsd`` for a tighter bound at a higher cost per row.
+    A sketch has ``2^log_size`` registers whatever the data size; 2^16 give a
+    relative standard error near 0.4%.
     """
     return requests.groupBy(prefix_bucket("phone").alias("bucket")).agg(
-        F.approx_count_distinct("phone", rsd).cast("bigint").alias("approx_phones")
+        F.hll_sketch_estimate(F.hll_sketch_agg("phone", log_size)).cast("bigint").alias("approx_phones")
     )
 
 
@@ -204,8 +198,8 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_line_table(spark, f"{folder.rstrip('/')}/traffic_lines.parquet")
 
 
-def _report(spark: SparkSession, folder: str) -> str:
-    return write_traffic_report(_lines(spark, folder), scratch_path(spark, "traffic_report"))
+def _report(spark: SparkSession, folder: str, out_dir: str | None = None) -> str:
+    return write_traffic_report(_lines(spark, folder), out_dir or scratch_path(spark, "traffic_report"))
 
 
 def parse_traffic_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,21 +212,21 @@ def invalid_traffic_lines(spark: SparkSession, folder: str) -> DataFrame:
     return invalid_traffic(_lines(spark, folder))
 
 
-def traffic_report_job(spark: SparkSession, folder: str) -> DataFrame:
+def traffic_report_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Per-phone up, down and total bytes with their prefix bucket, written per bucket and read back."""
-    return read_traffic_totals(spark, _report(spark, folder)).select("phone", "bucket", "up", "down", "total")
+    return read_traffic_totals(spark, _report(spark, folder, out_dir)).select("phone", "bucket", "up", "down", "total")
 
 
-def traffic_ascending_job(spark: SparkSession, folder: str) -> DataFrame:
+def traffic_ascending_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The written per-phone totals read back and numbered from the smallest total to the largest."""
     totals = read_traffic_totals(spark, _report(spark, folder))
-    return read_sorted_totals(spark, write_sorted_totals(totals, scratch_path(spark, "traffic_ascending"), False))
+    return read_sorted_totals(spark, write_sorted_totals(totals, out_dir or scratch_path(spark, "traffic_ascending"), False))
 
 
-def traffic_descending_job(spark: SparkSession, folder: str) -> DataFrame:
+def traffic_descending_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The written per-phone totals read back and numbered from the largest total to the smallest."""
     totals = read_traffic_totals(spark, _report(spark, folder))
-    return read_sorted_totals(spark, write_sorted_totals(totals, scratch_path(spark, "traffic_descending"), True))
+    return read_sorted_totals(spark, write_sorted_totals(totals, out_dir or scratch_path(spark, "traffic_descending"), True))
 
 
 def top_traffic_phones(spark: SparkSession, folder: str) -> DataFrame:

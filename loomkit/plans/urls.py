@@ -50,10 +50,10 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_line_table(spark, f"{folder.rstrip('/')}/url_lines.parquet")
 
 
-def url_routing_job(spark: SparkSession, folder: str) -> DataFrame:
+def url_routing_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Every request-log line with its route, written in one pass to one CRLF folder per route."""
     routed = route_lines(_lines(spark, folder))
-    write_routes(routed, scratch_path(spark, "url_routes"))
+    write_routes(routed, out_dir or scratch_path(spark, "url_routes"))
     return routed
 
 

@@ -9,7 +9,6 @@ from loomkit.sources.lines import (
     read_table,
     read_text_files,
     read_whole_files,
-    spread,
 )
 
 __all__ = [
@@ -21,5 +20,4 @@ __all__ = [
     "read_table",
     "read_text_files",
     "read_whole_files",
-    "spread",
 ]

@@ -170,9 +170,7 @@ def test_batch_plans_have_no_python_udf(spark):
 def test_retention_limits_each_cell_before_the_shuffle(spark):
     log = spark.createDataFrame([("k", "f", "q", t, t, "put", "v") for t in range(3)], CELL_SCHEMA)
     plan = cells.retain_versions(log, 10)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan or "AdaptiveSparkPlan" in plan
-    df = log.select("row_key", F.lit(1).alias("x"))
-    assert df.count() == 3
+    assert "WindowGroupLimit" in plan
 
 
 def test_traffic_report_writes_one_sorted_folder_per_bucket(spark, tmp_dir):
@@ -193,3 +191,26 @@ def test_traffic_report_writes_one_sorted_folder_per_bucket(spark, tmp_dir):
         assert in_order == sorted(in_order)
     back = {r["phone"]: r["bucket"] for r in traffic.read_traffic_totals(spark, gen).collect()}
     assert back == {p: traffic_bucket for p, traffic_bucket in zip(phones, [4, 1, 1, 3, 0, 2, 1])}
+
+
+def test_report_without_a_valid_line_is_empty(spark, tmp_dir):
+    lines_df(spark, ["", "1\t13600000001", "x"]).write.parquet(f"{tmp_dir}/traffic_lines.parquet")
+    for job in (traffic.traffic_report_job, traffic.traffic_ascending_job, traffic.traffic_descending_job):
+        assert job(spark, tmp_dir).count() == 0
+
+
+def test_cells_that_print_alike_show_the_newest(spark):
+    snap = spark.createDataFrame(
+        [("k", None, "q", 1, "old"), ("k", "", "q", 2, "new"), ("k", "a:b", "c", 3, "x"), ("k", "a", "b:c", 3, "y")],
+        "row_key string, family string, qualifier string, ts bigint, value string")
+    assert cells.row_view(snap).first()["cell_map"] == {":q": "new", "a:b:c": "x"}
+
+
+def test_a_rerun_replaces_what_readers_see(spark, tmp_dir):
+    from loomkit.sinks import latest_generation
+
+    out = f"{tmp_dir}/counts"
+    for run, words in (("first", ["a b", "a"]), ("second", ["c"])):
+        lines_df(spark, words).write.parquet(f"{tmp_dir}/{run}/corpus_lines.parquet")
+        text.word_count_job(spark, f"{tmp_dir}/{run}", out)
+    assert [tuple(r) for r in text.read_word_count(spark, latest_generation(spark, out)).collect()] == [("c", 1)]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from loomkit.operators import (
-    frequent_items,
     keep_where,
     last_per_key,
     lookup_join,
@@ -111,19 +110,3 @@ def test_keep_where_drops_rows_and_projects(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "n int, s string")
     got = sorted(tuple(r) for r in keep_where(df, F.col("n") >= 2, ["s", (F.col("n") * 10).alias("m")]).collect())
     assert got == [("b", 20), ("c", 30)]
-
-
-def test_frequent_items_bounds_against_exact_counts(spark):
-    # Skewed made-up tokens: a few heavy ones and a long tail.
-    tokens = ["t0"] * 500 + ["t1"] * 200 + ["t2"] * 60 + [f"tail{i}" for i in range(3000)]
-    df = spark.createDataFrame([(t,) for t in tokens], "w string").repartition(6)
-    n = len(tokens)
-    support, error = 0.01, 0.005
-    got = {r["item"]: r["approx_n"] for r in frequent_items(df, "w", support, error).collect()}
-    exact = {t: tokens.count(t) for t in set(tokens)}
-    for t, c in exact.items():
-        if c >= support * n:
-            assert t in got
-        if t in got:
-            assert c >= (support - error) * n
-            assert abs(got[t] - c) <= error * n

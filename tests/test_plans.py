@@ -17,8 +17,6 @@ def test_as_of_filter_reaches_the_parquet_scan(spark, data_dir):
 
 
 def test_scans_read_only_needed_columns(spark, data_dir):
-    plan = _plan(cells.cells_scan(spark, os.path.join(data_dir, "sf0.001")))
-    assert "ReadSchema" in plan
     counts = text.word_count(text._corpus(spark, os.path.join(data_dir, "sf0.001")))
     assert "ReadSchema: struct<line:string>" in _plan(counts)
 
