@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer
 RARE_SPACE = r"[\t\x0b\f\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 SPACE_RUN = r"[ \n][ \n]|^[ \n]|[ \n]$"
 FIRST = "\0"  # stands before a text's first word, which has no blank
-MAX_WORDS = 500_000  # words a worker remembers; later ones are encoded once per chunk of texts
+MAX_WORDS = 600_000  # words a worker remembers; later ones are encoded once per chunk of texts
 CHUNK_CHARS = 6_000_000
 WORDS_PER_CALL = 64
 
@@ -84,17 +85,16 @@ class WordEncoder:
 
     def _look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where each word's ids start in the pool that is returned too, and how many there are."""
-        new = [w for w in words if w not in self.known]
+        at = np.fromiter(map(self.known.get, words, repeat(-1)), dtype=np.int64, count=len(words))
+        unknown = np.flatnonzero(at < 0)
+        new = [words[i] for i in unknown.tolist()]
         encoded = self._encode_words(new)
         pool = np.concatenate([self.pool, *encoded])
         ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(x) for x in encoded], dtype=np.int64))
-        number = dict(zip(new, range(len(self.known), len(self.known) + len(new))))
+        at[unknown] = np.arange(len(new)) + len(self.known)
         if len(self.known) + len(new) <= self.max_words:
-            self.known.update(number)
-            self.pool, self.ends, number = pool, ends, self.known
-        else:
-            number = _Either(number, self.known)
-        at = np.fromiter(map(number.__getitem__, words), dtype=np.int64, count=len(words))
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.pool, self.ends = pool, ends
         return ends[at], ends[at + 1] - ends[at], pool
 
     def _encode_words(self, words: list[str]) -> list[np.ndarray]:
@@ -123,17 +123,6 @@ class WordEncoder:
         return word if word[:1] == "\n" else f" {word}"
 
 
-class _Either:
-    """Looks a key up in one mapping, then in another."""
-
-    def __init__(self, first: dict, second: dict):
-        self.first, self.second = first, second
-
-    def __getitem__(self, key):
-        found = self.second.get(key)
-        return self.first[key] if found is None else found
-
-
 _encoders: dict[str, WordEncoder] = {}
 
 
