@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from loomkit.llm.components import connected_components
-from loomkit.operators import stage
+from loomkit.operators import lookup_join, stage
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -107,7 +107,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` without near duplicates: the smallest ``doc_id`` of each group stays, in one row.
 
-    All columns are kept as they are.  Rows whose ``doc_id`` is NULL stay only
+    All columns are kept as they are, and texts are shuffled only if the ids that
+    stay are too many to broadcast.  Rows whose ``doc_id`` is NULL stay only
     if their whole group has no id.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
@@ -115,7 +116,8 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
     once = kept.where("count = 1").select(F.col("doc_id").alias("_kept"))
     often = kept.where("count > 1").select(F.col("doc_id").alias("_kept"))
     same = docs["doc_id"].eqNullSafe(F.col("_kept"))
-    return docs.join(once, same, "left_semi").union(docs.join(often, same, "left_semi").dropDuplicates(["doc_id"]))
+    single = lookup_join(docs, once, same, how="left_semi")
+    return single.union(lookup_join(docs, often, same, how="left_semi").dropDuplicates(["doc_id"]))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
