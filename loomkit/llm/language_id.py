@@ -23,7 +23,7 @@ from loomkit.llm.hashing import IntegerIndex
 ORDER = 4  # bytes of context
 TRAIN_BYTES = 400_000  # bytes of text that each language learns from
 LEAST_DOCS = 20  # texts a language learns from at least, where it has them
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 UNKNOWN = "und"
 DOUBT_BITS = 16  # a short word in capitals may cost so much more than random bytes, and still be prose
 _UNIFORM_BITS = 8.0

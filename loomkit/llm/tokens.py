@@ -23,8 +23,8 @@ from tokenizers import Tokenizer
 RARE_SPACE = r"[\t\x0b\f\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 SPACE_RUN = r"[ \n][ \n]|^[ \n]|[ \n]$"
 FIRST = "\0"  # stands before a text's first word, which has no blank
-MAX_WORDS = 300_000  # words a worker remembers; later ones are encoded once per chunk of texts
-CHUNK_CHARS = 3_000_000
+MAX_WORDS = 200_000  # words a worker remembers; later ones are encoded once per chunk of texts
+CHUNK_CHARS = 2_000_000
 WORDS_PER_CALL = 64
 
 

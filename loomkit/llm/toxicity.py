@@ -28,7 +28,7 @@ STEP = 0.05
 CALIBRATION_SHARE = 0.25
 CLEAN_SHARE = 0.99  # of a language's clean calibration texts that must stay under its threshold
 LEAST_CLEAN = 200  # calibration texts that a language needs for a threshold of its own
-BLOCK_WORDS = 1 << 18
+BLOCK_WORDS = 1 << 16
 _GAP = max(WIDTHS) - 1
 
 # Words are runs of letters, digits and non-ASCII characters, A-Z in lower case.
