@@ -38,7 +38,7 @@ _PLAIN = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256))
 def word_buckets(text: str | None) -> np.ndarray:
     """The hashed words of a whole text, followed by empty places (bucket 0)."""
     words = (text or "").encode().translate(_PLAIN).split()
-    found = np.zeros(len(words) + _GAP, dtype=np.int32)
+    found = np.zeros(max(1, len(words)) + _GAP, dtype=np.int32)
     found[: len(words)] = [crc32(w) % (BUCKETS - 1) + 1 for w in words]
     return found
 
@@ -78,7 +78,7 @@ class ToxicityModel:
     def _learn(self, texts: list[np.ndarray], toxic: np.ndarray, offset: np.ndarray) -> None:
         words = np.concatenate([*texts, np.zeros(_GAP, dtype=np.int32)])
         starts = np.cumsum([0, *(len(t) for t in texts[:-1])])
-        ends = np.append(starts[1:], len(words) - _GAP)
+        ends = starts + [len(t) - _GAP for t in texts]  # windows that start later would see the next text
         embedded = self.words[words]
         pooled, places = [], []
         for i, width in enumerate(WIDTHS):
@@ -121,7 +121,9 @@ class ToxicityModel:
                 answers = self.tables[i][0][words]
                 for j in range(1, width):
                     answers[:-j] += self.tables[i][j][words[j:]]
-                np.maximum.at(pooled[:, i], owners, np.maximum.reduceat(answers, starts, axis=0))
+                ends = np.append(starts[1:], len(words)) - _GAP  # later windows would see the next text
+                spans = np.column_stack([starts, ends]).reshape(-1)
+                np.maximum.at(pooled[:, i], owners, np.maximum.reduceat(answers, spans, axis=0)[::2])
         active = np.maximum(pooled + self.biases, 0).reshape(len(texts), -1)
         return 1 / (1 + np.exp(-np.clip(active @ self.output + self.offset, -60, 60).astype(np.float64)))
 
