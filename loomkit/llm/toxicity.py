@@ -1,8 +1,9 @@
 """Toxicity scores from a convolutional text classifier, trained in numpy.
 
-Words are hashed into embeddings; filters of several widths slide over them, and
-the strongest answer of each filter anywhere in the text feeds one logistic
-unit.  A filter is linear in its words' embeddings, so after training its answer
+Words are hashed into embeddings, whole and by their openings, so that an
+inflected form not seen in training still shares its stem's.  Filters of several
+widths slide over them, and the strongest answer of each filter anywhere in the
+text feeds one logistic unit.  A filter is linear in its words' embeddings, so after training its answer
 to every hashed word at every place in its window is a table: scoring a text is
 looking words up and adding.
 """
@@ -20,13 +21,14 @@ from pyspark.sql import functions as F
 WIDTHS = (1, 2, 3)
 FILTERS = 6  # per width
 EMBEDDING = 8
-BUCKETS = 1 << 15
+BUCKETS = 1 << 16
+OPENINGS = (4, 6)  # bytes of a word that are hashed beside the whole of it
 TRAIN_TEXTS = 4000  # texts of each label that are drawn at most, on average
 EPOCHS = 4
 BATCH_TEXTS = 32
 STEP = 0.05
 CALIBRATION_SHARE = 0.25
-CLEAN_SHARE = 0.99  # of a language's clean calibration texts that must stay under its threshold
+CLEAN_SHARE = 0.998  # of a language's clean calibration texts that must stay under its threshold
 LEAST_CLEAN = 200  # calibration texts that a language needs for a threshold of its own
 BLOCK_WORDS = 1 << 16
 _GAP = max(WIDTHS) - 1
@@ -36,10 +38,12 @@ _PLAIN = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256))
 
 
 def word_buckets(text: str | None) -> np.ndarray:
-    """The hashed words of a whole text, followed by empty places (bucket 0)."""
+    """The hashed words of a whole text with their openings, a row each, then empty places (bucket 0)."""
     words = (text or "").encode().translate(_PLAIN).split()
-    found = np.zeros(max(1, len(words)) + _GAP, dtype=np.int32)
-    found[: len(words)] = [crc32(w) % (BUCKETS - 1) + 1 for w in words]
+    found = np.zeros((max(1, len(words)) + _GAP, 1 + len(OPENINGS)), dtype=np.int32)
+    for i, size in enumerate((None, *OPENINGS)):
+        hashes = np.fromiter((crc32(w[:size]) for w in words), dtype=np.uint32, count=len(words))
+        found[: len(words), i] = hashes % (BUCKETS - 1) + 1
     return found
 
 
@@ -76,10 +80,10 @@ class ToxicityModel:
         self._squares = {}
 
     def _learn(self, texts: list[np.ndarray], toxic: np.ndarray, offset: np.ndarray) -> None:
-        words = np.concatenate([*texts, np.zeros(_GAP, dtype=np.int32)])
+        words = np.concatenate([*texts, np.zeros_like(texts[0][:_GAP])])
         starts = np.cumsum([0, *(len(t) for t in texts[:-1])])
         ends = starts + [len(t) - _GAP for t in texts]  # windows that start later would see the next text
-        embedded = self.words[words]
+        embedded = self.words[words].sum(axis=1)
         pooled, places = [], []
         for i, width in enumerate(WIDTHS):
             answers = sum(embedded[j : len(words) - _GAP + j] @ self.filters[i][j] for j in range(width))
@@ -102,37 +106,42 @@ class ToxicityModel:
         self._move("biases", self.biases, slopes.sum(axis=0))
         for i, j, slope in moves:
             self._move(f"filter {i} {j}", self.filters[i][j], slope)
-        at = np.flatnonzero(touched.any(axis=1) & (words > 0))
+        at = np.flatnonzero(touched.any(axis=1) & (words[:, 0] > 0))
         rows, which = np.unique(words[at], return_inverse=True)
         slope = np.zeros((len(rows), EMBEDDING), dtype=np.float32)
-        np.add.at(slope, which, touched[at])
+        np.add.at(slope, which.reshape(len(at), -1), touched[at][:, None])
         if len(rows):
             self._move("words", self.words, slope, rows)
 
     def tabulate(self) -> None:
         """Each filter's answer to each hashed word at each place of its window."""
-        self.tables = [[self.words @ f for f in self.filters[i]] for i in range(len(WIDTHS))]
+        self.table = np.concatenate([self.words @ f for filters in self.filters for f in filters], axis=1)
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """The chance that each whole text is toxic."""
         pooled = np.full((len(texts), len(WIDTHS), FILTERS), -np.inf, dtype=np.float32)
         for words, starts, owners in _blocks(texts):
+            places = sum(self.table[column] for column in words.T)
+            places = np.split(places, places.shape[1] // FILTERS, axis=1)  # one for each place of each width
+            ends = np.append(starts[1:], len(words)) - _GAP  # later windows would see the next text
+            spans = np.column_stack([starts, ends]).reshape(-1)
             for i, width in enumerate(WIDTHS):
-                answers = self.tables[i][0][words]
+                answers = places.pop(0).copy()
                 for j in range(1, width):
-                    answers[:-j] += self.tables[i][j][words[j:]]
-                ends = np.append(starts[1:], len(words)) - _GAP  # later windows would see the next text
-                spans = np.column_stack([starts, ends]).reshape(-1)
+                    answers[:-j] += places.pop(0)[j:]
                 np.maximum.at(pooled[:, i], owners, np.maximum.reduceat(answers, spans, axis=0)[::2])
         active = np.maximum(pooled + self.biases, 0).reshape(len(texts), -1)
         return 1 / (1 + np.exp(-np.clip(active @ self.output + self.offset, -60, 60).astype(np.float64)))
 
     def calibrate(self, scores: np.ndarray, toxic: np.ndarray, languages: list[str | None]) -> None:
-        """Set the least score at which a text counts as toxic, by language: nearly all clean texts stay below."""
+        """Set the least score at which a text counts as toxic, by language: nearly all clean texts stay below.
+
+        It is never above one half: a text that is likelier toxic than not counts as such.
+        """
         languages = np.array([x or "" for x in languages], dtype=object)
 
         def least(clean: np.ndarray) -> float:
-            return float(np.clip(np.nextafter(np.quantile(clean, CLEAN_SHARE), 1), 0.05, 1))
+            return float(np.clip(np.nextafter(np.quantile(clean, CLEAN_SHARE), 1), 0.05, 0.5))
 
         if (toxic == 0).any():
             self.threshold = least(scores[toxic == 0])

@@ -65,3 +65,16 @@ def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "a", "en")], "doc_id bigint, text string, lang string")
     model = train(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
     assert drop_toxic(docs, model).count() == 1
+
+
+def test_unseen_forms_share_their_stem():
+    """Made-up texts: only other endings of the bad stem were ever labelled."""
+    rng = np.random.default_rng(3)
+    plain = ["stone", "river", "cloud", "maple", "ember"]
+    endings = ["en", "ung", "isch", "ado", "eur", "ant", "ity", "aux"]
+    texts = [" ".join(rng.choice(plain, 12)) + (f" blargz{endings[i % 8]}" if i % 2 else "") for i in range(800)]
+    model = ToxicityModel()
+    model.fit([word_buckets(t) for t in texts], np.arange(800, dtype=np.float32) % 2)
+    model.tabulate()
+    unseen, clean = model.scores(["stone river blargzoid cloud", "stone river cloud maple"])
+    assert unseen > 0.5 > clean
