@@ -34,8 +34,8 @@ def _deletes(log: DataFrame) -> DataFrame:
     return log.where(F.col("op") == DELETE)
 
 
-def snapshot(log: DataFrame) -> DataFrame:
-    """The newest visible version of every cell: ``row_key, family, qualifier, ts, value``.
+def snapshot(log: DataFrame, with_seq: bool = False) -> DataFrame:
+    """The newest visible version of every cell: ``row_key, family, qualifier, ts, value`` (and its ``seq``).
 
     The newest version of a cell is visible exactly when its ``ts`` is after
     the row's latest tombstone, and then no older version matters; so one
@@ -44,12 +44,12 @@ def snapshot(log: DataFrame) -> DataFrame:
     version against every tombstone.
     """
     newest = _puts(log).groupBy(*CELL).agg(
-        F.max_by(F.struct("ts", "value"), F.struct("ts", "seq")).alias("_v")
+        F.max_by(F.struct("ts", "value", "seq"), F.struct("ts", "seq")).alias("_v")
     )
     tombstones = _deletes(log).groupBy("row_key").agg(F.max("ts").alias("_hidden_to"))
     joined = newest.join(tombstones, "row_key", "left")
     visible = joined.where(F.col("_hidden_to").isNull() | (F.col("_v.ts") > F.col("_hidden_to")))
-    return visible.select(*CELL, F.col("_v.ts").alias("ts"), F.col("_v.value").alias("value"))
+    return visible.select(*CELL, "_v.ts", "_v.value", *(["_v.seq"] if with_seq else []))
 
 
 def snapshot_as_of(log: DataFrame, as_of: int) -> DataFrame:
@@ -57,15 +57,33 @@ def snapshot_as_of(log: DataFrame, as_of: int) -> DataFrame:
     return snapshot(log.where(F.col("ts") <= F.lit(as_of)))
 
 
+def changes(log: DataFrame, since: int, until: int) -> DataFrame:
+    """Cells whose value differs between the snapshots as of two times.
+
+    Returns ``row_key, family, qualifier, change, old_value, new_value`` with
+    ``change`` one of ``added``, ``removed`` and ``changed``.  Both snapshots meet
+    in one grouping, in which missing names are equal to each other.
+    """
+    value = F.struct("value")
+    old = snapshot_as_of(log, since).select(*CELL, value.alias("old"), F.lit(None).cast("struct<value:string>").alias("new"))
+    new = snapshot_as_of(log, until).select(*CELL, F.lit(None).cast("struct<value:string>").alias("old"), value.alias("new"))
+    both = old.union(new).groupBy(*CELL).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(~F.col("old.value").eqNullSafe(F.col("new.value")), "changed"))
+    found = both.select(*CELL, change.alias("change"), F.col("old.value").alias("old_value"),
+                        F.col("new.value").alias("new_value"))
+    return found.where(F.col("change").isNotNull())
+
+
 def row_view(snap: DataFrame) -> DataFrame:
     """One row per row key: ``cell_map`` of ``'family:qualifier'`` to value.
 
-    A missing family or qualifier prints as empty text (``':name'``).  Of cells
-    that print alike the newest stands, then the one with the greater family
-    and qualifier.
+    ``snap`` is a snapshot with ``seq``.  A missing family or qualifier prints as
+    empty text (``':name'``).  Of cells that print alike the newest stands, then
+    the one written last.
     """
     key = F.concat(F.coalesce("family", F.lit("")), F.lit(":"), F.coalesce("qualifier", F.lit("")))
-    newest = F.max_by(F.struct("value"), F.struct("ts", "family", "qualifier")).alias("cell")
+    newest = F.max_by(F.struct("value"), F.struct("ts", "seq")).alias("cell")
     named = snap.groupBy("row_key", key.alias("name")).agg(newest)
     entry = F.struct(F.col("name").alias("k"), F.col("cell.value").alias("v"))
     return named.groupBy("row_key").agg(F.map_from_entries(F.collect_list(entry)).alias("cell_map"))
@@ -145,6 +163,8 @@ def write_log(log: DataFrame, out_dir: str) -> str:
 # Queries over a folder of tables.
 
 SCAN_AS_OF_MS = 1772668800000  # 2026-03-05 00:00 UTC
+CHANGES_SINCE_MS = 1772582400000  # 2026-03-04 00:00 UTC
+CHANGES_UNTIL_MS = 1772841600000  # 2026-03-07 00:00 UTC
 
 
 def _log(spark: SparkSession, folder: str, name: str = "cell_log") -> DataFrame:
@@ -162,9 +182,15 @@ def cells_scan_as_of(spark: SparkSession, folder: str, as_of: int = SCAN_AS_OF_M
     return snapshot_as_of(_log(spark, folder), as_of)
 
 
+def cell_changes_job(spark: SparkSession, folder: str, since: int = CHANGES_SINCE_MS,
+                     until: int = CHANGES_UNTIL_MS) -> DataFrame:
+    """What a copy of the table as of ``since`` must change to match it as of ``until``."""
+    return changes(_log(spark, folder), since, until)
+
+
 def cells_row_view(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot as one row per row key with a map of column to value."""
-    return row_view(snapshot(_log(spark, folder)))
+    return row_view(snapshot(_log(spark, folder), with_seq=True))
 
 
 def cells_get(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,6 +240,17 @@ CELLS_SCAN_SQL = _scan_sql("SELECT * FROM cell_log")
 
 CELLS_SCAN_AS_OF_SQL = _scan_sql(f"SELECT * FROM cell_log WHERE ts <= {SCAN_AS_OF_MS}")
 
+CELL_CHANGES_SQL = f"""
+WITH o AS ({_scan_sql(f"SELECT * FROM cell_log WHERE ts <= {CHANGES_SINCE_MS}")}),
+n AS ({_scan_sql(f"SELECT * FROM cell_log WHERE ts <= {CHANGES_UNTIL_MS}")})
+SELECT coalesce(o.row_key, n.row_key) AS row_key, coalesce(o.family, n.family) AS family,
+       coalesce(o.qualifier, n.qualifier) AS qualifier,
+       CASE WHEN o.row_key IS NULL THEN 'added' WHEN n.row_key IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.value AS old_value, n.value AS new_value
+FROM o FULL JOIN n ON o.row_key = n.row_key AND o.family IS NOT DISTINCT FROM n.family
+  AND o.qualifier IS NOT DISTINCT FROM n.qualifier
+WHERE o.row_key IS NULL OR n.row_key IS NULL OR o.value IS DISTINCT FROM n.value"""
+
 CELLS_ROW_VIEW_SQL = f"""
 SELECT row_key, map_from_entries(list({{'k': coalesce(family, '') || ':' || coalesce(qualifier, ''), 'v': value}})) AS cell_map
 FROM ({CELLS_SCAN_SQL}) GROUP BY row_key"""

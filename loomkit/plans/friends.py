@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomkit.functions import split_first
-from loomkit.operators import pairs_within_group, stage, top_n_ranked
+from loomkit.operators import connected_components, lookup_join, pairs_within_group, stage, top_n_ranked
 from loomkit.session import apply_recommended_conf, scratch_path
 from loomkit.sinks import join_list, new_generation, write_delimited
 from loomkit.sources import read_line_table
@@ -73,6 +73,53 @@ def most_listed(edges: DataFrame, n: int = 20) -> DataFrame:
     return top.select(F.col("rank_no").cast("int"), "uid", "listers")
 
 
+def users(edges: DataFrame) -> DataFrame:
+    """Every ``uid`` that lists somebody or is listed."""
+    return edges.select(F.explode(F.array("src", "dst")).alias("uid")).distinct()
+
+
+def friend_groups(edges: DataFrame) -> DataFrame:
+    """Circles of users joined by friendships that both sides confirm: ``uid, group_id, group_size``.
+
+    ``group_id`` is the smallest user of the group; a user without such a
+    friend is a group of one.
+    """
+    joined = stage(connected_components(mutual_pairs(edges)), "friend_groups")
+    named = users(edges).join(joined.withColumnRenamed("node", "uid"), "uid", "left")
+    named = named.select("uid", F.coalesce("root", "uid").alias("group_id"))
+    sizes = joined.groupBy(F.col("root").alias("group_id")).agg(F.count(F.lit(1)).alias("group_size"))
+    found = lookup_join(named, sizes, "group_id")
+    return found.select("uid", "group_id", F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"))
+
+
+def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
+    """The PageRank of every user over distinct edges ``src -> dst``: ``uid, influence``, adding up to 1.
+
+    A user passes its score on to those it lists in equal parts; users who
+    list nobody pass theirs to all.  Rounds go on until no score moves by more
+    than ``tolerance`` of itself, which leaves an error of a few times that.
+    Every round is staged, so a lost executor costs one round at most.
+    """
+    edges = stage(edges, "edges")
+    listed = edges.groupBy(F.col("src").alias("uid")).agg(F.count(F.lit(1)).alias("listed"))
+    state = stage(users(edges).join(listed, "uid", "left"), "users")
+    n = state.count()
+    if not n:
+        return state.select("uid", F.lit(0.0).alias("influence"))
+    state = state.withColumn("influence", F.lit(1.0 / n))
+    moved = 1.0
+    while moved > tolerance:
+        idle = state.where("listed is null").agg(F.sum("influence")).first()[0] or 0.0
+        passed = edges.join(state, edges["src"] == state["uid"]).groupBy("dst").agg(
+            F.sum(F.col("influence") / F.col("listed")).alias("received"))
+        score = (1 - damping) / n + damping * (F.coalesce("received", F.lit(0.0)) + idle / n)
+        state = stage(state.join(passed, F.col("uid") == F.col("dst"), "left").select(
+            "uid", "listed", score.alias("influence"), F.abs(score / F.col("influence") - 1).alias("moved")), "influence")
+        moved = state.agg(F.max("moved")).first()[0]
+        state = state.drop("moved")
+    return state.select("uid", "influence")
+
+
 def write_common_friends(common: DataFrame, out_dir: str) -> str:
     """Lines ``a-b<TAB>f1,f2,...``."""
     gen = new_generation(out_dir)
@@ -120,6 +167,16 @@ def friend_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return suggestions(_edges(spark, folder))
 
 
+def friend_groups_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's circle of friends, joined by chains of mutual listings."""
+    return friend_groups(_edges(spark, folder))
+
+
+def friend_influence_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How influential every user is: being listed by influential users counts for more."""
+    return influence(_edges(spark, folder))
+
+
 def most_listed_users(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty users listed by the most others."""
     return most_listed(_edges(spark, folder))

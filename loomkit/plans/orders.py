@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.functions import TAB, base_name, is_plain_decimal, split_fields
-from loomkit.operators import keep_where, last_per_key, lookup_join, rows_at_group_max, stage, with_seq_no
+from loomkit.operators import (
+    keep_where,
+    last_per_key,
+    lookup_join,
+    pairs_within_group,
+    rows_at_group_max,
+    stage,
+    with_seq_no,
+)
 from loomkit.session import apply_recommended_conf, scratch_path
 from loomkit.sinks import new_generation, write_delimited
 from loomkit.sources import read_line_table
@@ -121,6 +129,26 @@ def order_rollup(valid: DataFrame) -> DataFrame:
     )
 
 
+def bought_together(valid: DataFrame) -> DataFrame:
+    """Every two products that share an order: ``a, b, orders_both, confidence_ab, confidence_ba, lift``.
+
+    ``confidence_ab`` is the share of the orders with ``a`` that hold ``b`` too;
+    ``lift`` compares ``orders_both`` with what chance would give.  An order with
+    very many products is built by many tasks.
+    """
+    baskets = stage(valid.select("order_id", "product_id").distinct(), "baskets")
+    total = baskets.select("order_id").distinct().count()
+    counts = stage(baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")), "product_orders")
+    pairs = pairs_within_group(baskets, group="order_id", member="product_id", is_set=True)
+    pairs = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders_both"))
+    pairs = lookup_join(pairs, counts.toDF("a", "n_a"), "a", how="inner")
+    pairs = lookup_join(pairs, counts.toDF("b", "n_b"), "b", how="inner")
+    both = F.col("orders_both")
+    return pairs.select("a", "b", "orders_both", (both / F.col("n_a")).alias("confidence_ab"),
+                        (both / F.col("n_b")).alias("confidence_ba"),
+                        (both * F.lit(float(total)) / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"))
+
+
 def write_enriched(enriched: DataFrame, out_dir: str) -> str:
     """Write ``order_id, product_name, amount`` lines, a missing name printed as ``null``."""
     gen = new_generation(out_dir)
@@ -190,6 +218,11 @@ def reduce_join_job(spark: SparkSession, folder: str, out_dir: str | None = None
     return enriched
 
 
+def products_bought_together_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of products that share an order, with how often and how strongly they go together."""
+    return bought_together(valid_orders(_orders(spark, folder)))
+
+
 def unmatched_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines whose product id no dimension line has."""
     return unmatched(order_facts(_orders(spark, folder)), product_dimension(_products(spark, folder)))
@@ -279,3 +312,12 @@ FROM ({VALID_ORDERS_SQL})"""
 ORDER_TOTALS_SQL = f"""
 SELECT order_id, count(*) AS lines, sum(amount) AS amount_total, count(DISTINCT product_id) AS products
 FROM ({VALID_ORDERS_SQL}) GROUP BY order_id"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH b AS (SELECT DISTINCT order_id, product_id FROM ({VALID_ORDERS_SQL})),
+c AS (SELECT product_id, count(*) AS n FROM b GROUP BY product_id),
+p AS (SELECT x.product_id AS a, y.product_id AS b, count(*) AS orders_both
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY ALL)
+SELECT a, b, orders_both, orders_both / ca.n AS confidence_ab, orders_both / cb.n AS confidence_ba,
+       orders_both * (SELECT count(DISTINCT order_id) FROM b) / (ca.n * cb.n) AS lift
+FROM p JOIN c ca ON ca.product_id = a JOIN c cb ON cb.product_id = b"""

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.functions import SPACE_OR_TAB, base_name, split_fields
-from loomkit.operators import rows_at_group_max, stage
+from loomkit.operators import lookup_join, rows_at_group_max, stage
 from loomkit.session import apply_recommended_conf, scratch_path
-from loomkit.sinks import new_generation, write_delimited
+from loomkit.sinks import new_generation, write_delimited, write_report
 from loomkit.sources import read_line_table
 
 
@@ -57,6 +57,23 @@ def top_documents(tdc: DataFrame) -> DataFrame:
     return rows_at_group_max(tdc, ["term"], "tf").select("term", "doc", "tf")
 
 
+def ranked_index(lines: DataFrame) -> DataFrame:
+    """Every term of every document with its weight: ``term, doc, tf, df, weight, unit_weight``.
+
+    ``weight`` is ``tf * ln(documents / df)``; ``unit_weight`` is scaled so that a
+    document's squares add up to 1, which makes the product of two documents
+    their cosine similarity.  It is 0 where all weights are.
+    """
+    tdc = stage(term_doc_counts(lines), "term_doc_counts")
+    total = lines.select(base_name("file_path")).distinct().count()
+    df = tdc.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    weighted = lookup_join(tdc, df, "term").withColumn("weight", F.col("tf") * F.ln(F.lit(total) / F.col("df")))
+    weighted = stage(weighted, "weights")
+    norms = weighted.groupBy("doc").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    unit = F.when(F.col("norm") > 0, F.col("weight") / F.col("norm")).otherwise(F.lit(0.0))
+    return lookup_join(weighted, norms, "doc").select("term", "doc", "tf", "df", "weight", unit.alias("unit_weight"))
+
+
 def approx_top_tokens(lines: DataFrame, support: float = 0.001, error: float = 0.00025) -> DataFrame:
     """Tokens with count >= ``support * N`` (none under ``(support - error) * N``), in bounded memory."""
     top, tracked = math.ceil(1 / (support - error)), min(1_000_000, math.ceil(8 / error))
@@ -101,6 +118,11 @@ def word_count_job(spark: SparkSession, folder: str, out_dir: str | None = None)
     return read_word_count(spark, gen)
 
 
+def ranked_index_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The weighted index of the corpus for ranked search; writes it and reads it back."""
+    return write_report(ranked_index(_corpus(spark, folder)), out_dir or scratch_path(spark, "ranked_index"))
+
+
 def term_doc_counts_table(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of every token in every document."""
     return term_doc_counts(_corpus(spark, folder))
@@ -157,3 +179,11 @@ SELECT doc, term, tf FROM ({TERM_DOC_COUNTS_SQL}) QUALIFY tf = max(tf) OVER (PAR
 
 INVERTED_INDEX_TOP_DOCS_SQL = f"""
 SELECT term, doc, tf FROM ({TERM_DOC_COUNTS_SQL}) QUALIFY tf = max(tf) OVER (PARTITION BY term)"""
+
+RANKED_INDEX_SQL = f"""
+WITH t AS ({TERM_DOC_COUNTS_SQL}),
+n AS (SELECT count(DISTINCT string_split(file_path, '/')[-1]) AS n FROM corpus_lines),
+w AS (SELECT term, doc, tf, count(*) OVER (PARTITION BY term) AS df FROM t),
+x AS (SELECT *, tf * ln(n / df) AS weight FROM w, n)
+SELECT term, doc, tf, df, weight,
+       coalesce(weight / nullif(sqrt(sum(weight * weight) OVER (PARTITION BY doc)), 0), 0) AS unit_weight FROM x"""

@@ -12,6 +12,7 @@ from loomkit.sinks.outputs import (
     new_generation,
     path_exists,
     write_delimited,
+    write_report,
 )
 
 __all__ = [
@@ -26,4 +27,5 @@ __all__ = [
     "new_generation",
     "path_exists",
     "write_delimited",
+    "write_report",
 ]

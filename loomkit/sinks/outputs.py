@@ -58,6 +58,13 @@ def latest_generation(spark: SparkSession, out_dir: str) -> str:
     raise FileNotFoundError(f"no complete generation under {out_dir}")
 
 
+def write_report(report: DataFrame, out_dir: str) -> DataFrame:
+    """Write a report as the newest generation of ``out_dir`` and read it back."""
+    gen = new_generation(out_dir)
+    report.write.parquet(gen)
+    return report.sparkSession.read.parquet(gen)
+
+
 def delimited_line(cols: list, sep: str = "\t", null: str = "null") -> Column:
     """One text line from columns: values joined by ``sep``, NULL printed as ``null``.
 

@@ -1,6 +1,12 @@
 """Structured Streaming jobs and their per-batch publishers."""
 
 from loomkit.streaming.jobs import (
+    DAILY_SALES_FOLD,
+    HOURLY_TRAFFIC_FOLD,
+    ITEM_SCHEMA,
+    REQUEST_SCHEMA,
+    hourly_traffic_stream,
+    late_orders_stream,
     CELL_SCHEMA,
     TERM_DOC_FOLD,
     TRAFFIC_FOLD,
@@ -24,9 +30,16 @@ from loomkit.streaming.jobs import (
     url_routing_stream,
     word_count_stream,
 )
-from loomkit.streaming.publish import FoldedLog, KeyedRecompute, read_folded, read_keyed, read_segments, sum_by
+from loomkit.streaming.publish import FoldedLog, KeyedRecompute, OnceLog, read_folded, read_keyed, read_segments, sum_by
 
 __all__ = [
+    "DAILY_SALES_FOLD",
+    "HOURLY_TRAFFIC_FOLD",
+    "ITEM_SCHEMA",
+    "REQUEST_SCHEMA",
+    "hourly_traffic_stream",
+    "late_orders_stream",
+    "OnceLog",
     "TERM_DOC_FOLD",
     "TRAFFIC_FOLD",
     "WORD_COUNT_FOLD",

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loomkit.operators import lookup_join
-from loomkit.plans import cells, membership, nodes, orders, text, traffic, urls
-from loomkit.streaming.publish import FoldedLog, KeyedRecompute, read_folded, read_keyed, sum_by
+from loomkit.plans import cells, daily, membership, nodes, orders, text, traffic, urls
+from loomkit.streaming.publish import FoldedLog, KeyedRecompute, OnceLog, read_folded, read_keyed, sum_by
 
 LINE_SCHEMA = "file_path string, line_no bigint, line string"
 CELL_SCHEMA = "row_key string, family string, qualifier string, ts bigint, seq bigint, op string, value string"
 NODE_SCHEMA = "path string, ts timestamp, seq bigint, op string, data string"
 HEARTBEAT_SCHEMA = "member string, info string, ts timestamp"
+REQUEST_SCHEMA = "request_id bigint, phone string, ts timestamp, up bigint, down bigint, status string"
+ITEM_SCHEMA = ("item_id bigint, order_id string, product_id string, amount_cents bigint, ordered_at timestamp, "
+               "arrived_at timestamp")
 
 
 def file_stream(spark: SparkSession, path: str, schema: str = LINE_SCHEMA,
@@ -80,6 +83,30 @@ def traffic_totals_stream(lines: DataFrame, out_dir: str, checkpoint: str, avail
     return _start(lines, _foreach(publisher), checkpoint, available_now, "traffic_totals_stream")
 
 
+# --- late and replayed events -----------------------------------------------
+
+HOURLY_TRAFFIC_FOLD = sum_by(["phone", "hour"], ["requests", "up", "down", "total"])
+DAILY_SALES_FOLD = sum_by(["day"], ["items", "amount_cents", "late_items", "late_cents"])
+
+
+def hourly_traffic_stream(requests: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+                          compact_every: int = 10) -> StreamingQuery:
+    """Keep traffic per phone and hour current; late requests correct their own hour, copies count once.
+
+    Requests without measures go to ``unmeasured/`` per batch.
+    """
+    publisher = OnceLog(out_dir, "request_id", "ts", daily.hourly_totals, HOURLY_TRAFFIC_FOLD, compact_every=compact_every,
+                        side_outputs={"unmeasured": lambda rows: rows.where("up is null or down is null")})
+    return _start(requests, _foreach(publisher), checkpoint, available_now, "hourly_traffic_stream")
+
+
+def late_orders_stream(items: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+                       compact_every: int = 10) -> StreamingQuery:
+    """Keep sales per day current, with the part that arrived after the day had ended; copies count once."""
+    publisher = OnceLog(out_dir, "item_id", "ordered_at", daily.daily_sales, DAILY_SALES_FOLD, compact_every=compact_every)
+    return _start(items, _foreach(publisher), checkpoint, available_now, "late_orders_stream")
+
+
 # --- appends ----------------------------------------------------------------
 
 def url_routing_stream(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -9,6 +9,7 @@ batch nor count one twice.  Nothing is deleted or overwritten.
 
 - ``FoldedLog``: per-batch deltas plus periodic compactions, folded on read
   (running sums, a merged cell log).
+- ``OnceLog``: a ``FoldedLog`` over input with replayed rows, each of which counts once.
 - ``KeyedRecompute``: per-key results recomputed from all stored rows of the
   keys a batch touches, for results that a late row can change anywhere in
   a key's history (value watches, child lists, sessions).
@@ -62,6 +63,36 @@ class FoldedLog:
             folded.write.parquet(batch_generation(f"{self.out_dir}/compacted", batch_id))
 
 
+class OnceLog(FoldedLog):
+    """A ``FoldedLog`` that counts every input row once, however often and late it is replayed.
+
+    ``row_id`` names the column that copies share, ``time`` their timestamp.  The
+    ids taken so far are filed by day, so a batch compares its rows with those
+    of its own days only.  Nothing is dropped for being late.
+    """
+
+    def __init__(self, out_dir: str, row_id: str, time: str, prepare: Callable[[DataFrame], DataFrame],
+                 fold: Callable[[DataFrame], DataFrame], **options):
+        super().__init__(out_dir, prepare, fold, **options)
+        self.row_id = row_id
+        self.time = time
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, taken = batch.sparkSession, f"{self.out_dir}/taken"
+        rows = batch.withColumn("_day", F.to_date(self.time)).withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        days = [r[0] for r in rows.select("_day").distinct().collect()]
+        fresh = rows.dropDuplicates([self.row_id])
+        if path_exists(spark, taken):
+            earlier = spark.read.schema(rows.schema).parquet(taken)
+            earlier = earlier.where(F.col("_day").isin(days) & (F.col("_batch") < batch_id))
+            fresh = fresh.join(earlier.select(self.row_id, "_day"), [self.row_id, "_day"], "left_anti")
+        fresh.select(*rows.columns).write.mode("append").partitionBy("_day").parquet(taken)
+        # A failed attempt at this batch may have left rows behind: they are copies too.
+        stored = spark.read.schema(rows.schema).parquet(taken)
+        stored = stored.where(F.col("_day").isin(days) & (F.col("_batch") == batch_id)).dropDuplicates([self.row_id])
+        super().__call__(stored.drop("_day", "_batch"), batch_id)
+
+
 def read_folded(spark, out_dir: str, fold: Callable[[DataFrame], DataFrame], base: str | None = None,
                 upto: int | None = None) -> DataFrame:
     """The table of a ``FoldedLog``: the newest compaction (or ``base``) folded with later deltas."""

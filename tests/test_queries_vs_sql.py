@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from loomkit.plans import cells, files, friends, membership, nodes, orders, text, traffic, urls
+from loomkit.plans import cells, daily, files, friends, membership, nodes, orders, text, traffic, urls
 from tests.oracle import assert_same, duck
 
 PAIRS = {
@@ -68,6 +68,11 @@ PAIRS = {
     "duplicate_small_files": (files.duplicate_small_files, files.DUPLICATE_SMALL_FILES_SQL),
     "cell_version_counts": (cells.cell_version_counts, cells.CELL_VERSION_COUNTS_SQL),
     "url_routes_per_file": (urls.url_routes_per_file, urls.URL_ROUTES_PER_FILE_SQL),
+    "cell_changes_job": (cells.cell_changes_job, cells.CELL_CHANGES_SQL),
+    "ranked_index_job": (text.ranked_index_job, text.RANKED_INDEX_SQL),
+    "products_bought_together_job": (orders.products_bought_together_job, orders.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "busy_hour_report_job": (daily.busy_hour_report_job, daily.BUSY_HOURS_SQL),
+    "daily_order_report_job": (daily.daily_order_report_job, daily.DAILY_ORDERS_SQL),
 }
 
 FOLDERS = ["sf0.001", "odd"]
