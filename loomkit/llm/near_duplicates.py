@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from loomkit.llm.components import connected_components
-from loomkit.operators import lookup_join, stage
+from loomkit.operators import connected_components, lookup_join, stage
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from loomkit.llm.components import connected_components
+from loomkit.operators import connected_components
 from loomkit.llm.near_duplicates import close_pairs, fingerprint, keep_one_per_group, near_duplicate_groups
 
 SCHEMA = "doc_id bigint, text string, fingerprint string"
