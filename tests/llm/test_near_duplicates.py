@@ -75,6 +75,17 @@ def test_groups_and_survivors_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({c for *_, c in want})
 
 
+def test_different_texts_without_an_id_or_under_one_id_all_stay(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(300)], k=200)) for _ in range(9)]
+    ids = [None, None, None, None, 7, 7, 7, 8, 9]
+    rows = [(i, t, "x") for i, t in zip(ids, texts)]
+    copies = [(None, texts[0], "x"), (None, texts[1] + " tail", "x"), (7, texts[4], "x"), (None, texts[5], "x"),
+              (9, texts[7], "x")]
+    kept = keep_one_per_group(spark.createDataFrame(rows + copies, SCHEMA)).collect()
+    assert sorted((str(r.doc_id), r.text.removesuffix(" tail")) for r in kept) == sorted((str(i), t) for i, t, _ in rows)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_groups(docs).count() == keep_one_per_group(docs).count() == 0
