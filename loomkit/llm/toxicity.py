@@ -10,6 +10,7 @@ looking words up and adding.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -18,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomkit.operators import lookup_join, stage
+
 WIDTHS = (1, 2, 3)
 FILTERS = 6  # per width
 EMBEDDING = 8
@@ -27,7 +30,7 @@ TRAIN_TEXTS = 4000  # texts of each label that are drawn at most, on average
 EPOCHS = 4
 BATCH_TEXTS = 32
 STEP = 0.05
-CALIBRATION_SHARE = 0.25
+CALIBRATION_SHARE = 0.25  # of the drawn texts that the weights don't learn from
 CLEAN_SHARE = 0.998  # of a language's clean calibration texts that must stay under its threshold
 LEAST_CLEAN = 200  # calibration texts that a language needs for a threshold of its own
 BLOCK_WORDS = 1 << 16
@@ -133,22 +136,21 @@ class ToxicityModel:
         active = np.maximum(pooled + self.biases, 0).reshape(len(texts), -1)
         return 1 / (1 + np.exp(-np.clip(active @ self.output + self.offset, -60, 60).astype(np.float64)))
 
-    def calibrate(self, scores: np.ndarray, toxic: np.ndarray, languages: list[str | None]) -> None:
+    def calibrate(self, clean: DataFrame) -> None:
         """Set the least score at which a text counts as toxic, by language: nearly all clean texts stay below.
 
-        It is never above one half: a text that is likelier toxic than not counts as such.
+        ``clean`` has ``lang, score`` of clean texts that the weights didn't learn
+        from.  A threshold is never above one half: a text that is likelier toxic
+        than not counts as such.
         """
-        languages = np.array([x or "" for x in languages], dtype=object)
-
-        def least(clean: np.ndarray) -> float:
-            return float(np.clip(np.nextafter(np.quantile(clean, CLEAN_SHARE), 1), 0.05, 0.5))
-
-        if (toxic == 0).any():
-            self.threshold = least(scores[toxic == 0])
-        for language in set(languages) - {""}:
-            clean = scores[(languages == language) & (toxic == 0)]
-            if len(clean) >= LEAST_CLEAN:
-                self.thresholds[language] = least(clean)
+        most = F.percentile_approx("score", F.lit(CLEAN_SHARE), F.lit(100_000))
+        found = clean.rollup("lang").agg(F.grouping("lang").alias("pooled"), F.count("score").alias("n"), most.alias("most"))
+        for r in found.where("n > 0").collect():
+            least = float(np.clip(np.nextafter(r.most, 1), 0.05, 0.5))
+            if r.pooled:
+                self.threshold = least
+            elif r.lang and r.n >= LEAST_CLEAN:
+                self.thresholds[r.lang] = least
 
 
 def _blocks(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -168,11 +170,13 @@ def _blocks(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, n
 
 
 def train(docs: DataFrame, labels: DataFrame, train_texts: int = TRAIN_TEXTS) -> ToxicityModel:
-    """Learn from the labelled rows of ``docs``; a quarter of them set the thresholds by language.
+    """Learn from labelled rows of ``docs``; all clean ones that were not learnt from set the thresholds by language.
 
-    About ``train_texts`` texts of each label are used, drawn by a hash of
-    ``doc_id``.  Labels that are NULL, or that contradict each other for one
-    ``doc_id``, take no part.
+    The weights come from three quarters of about ``train_texts`` texts of each
+    label, drawn by a hash of ``doc_id``.  Where that leaves a language too few
+    clean texts for a threshold, those learnt from count too, each scored by
+    weights that never saw it.  Labels that are NULL, or that contradict each
+    other for one ``doc_id``, take no part.
     """
     marks = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.min("toxic").alias("toxic"),
                                                                   F.max("toxic").alias("_most"))
@@ -180,21 +184,53 @@ def train(docs: DataFrame, labels: DataFrame, train_texts: int = TRAIN_TEXTS) ->
     totals = {r.toxic: r["count"] for r in marks.groupBy("toxic").count().collect()}
     share = [min(1.0, train_texts / max(1, totals.get(label, 0))) for label in (0, 1)]
     limit = F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]) * 1_000_000
-    drawn = marks.where(F.pmod(F.xxhash64("doc_id", F.lit("toxic")), F.lit(1_000_000)) < limit)
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("toxic")), F.lit(1_000_000)) < limit
     # About twice ``train_texts`` ids at most, so they are broadcast.
-    rows = docs.select("doc_id", "text", "lang").join(F.broadcast(drawn), "doc_id").collect()
+    texts = docs.select("doc_id", "text", "lang")
+    rows = texts.join(F.broadcast(marks.where(drawn)), "doc_id").collect()
+    model = ToxicityModel()
+    if not rows:
+        model.tabulate()
+        return model
     rows.sort(key=lambda r: crc32(str(r.doc_id).encode()))
-    toxic = np.array([r.toxic for r in rows], dtype=np.float32)
-    cut = int(len(rows) * CALIBRATION_SHARE)
+    keys = np.array([crc32(str(r.doc_id).encode()) for r in rows])
+    first = int(keys[int(len(rows) * CALIBRATION_SHARE)])
+    learnt = rows[int(np.searchsorted(keys, first)) :]
+    model = _fitted(learnt, share[0] / share[1])
+
+    unseen = marks.where((F.col("toxic") == 0) & ~(drawn & (F.crc32(F.col("doc_id").cast("string")) >= first)))
+    clean = with_toxicity(lookup_join(texts, unseen.select("doc_id"), "doc_id", how="left_semi"), model, "score")
+    clean = stage(clean.select("lang", "score"), "clean_scores")
+    counts = {r.lang: r["count"] for r in clean.groupBy("lang").count().collect()}
+    more = Counter(r.lang for r in learnt if r.lang and r.toxic == 0)
+    if any(counts.get(x, 0) < LEAST_CLEAN <= counts.get(x, 0) + n for x, n in more.items()):
+        scores = _left_out_scores(rows, learnt, share[0] / share[1])
+        clean = clean.union(docs.sparkSession.createDataFrame(scores, "lang string, score double"))
+    model.calibrate(clean)
+    return model
+
+
+def _fitted(rows: list, rarer: float) -> ToxicityModel:
     model = ToxicityModel()
-    if rows:
-        model.fit([word_buckets(r.text) for r in rows[cut:]], toxic[cut:], share[0] / share[1])
+    model.fit([word_buckets(r.text) for r in rows], np.array([r.toxic for r in rows], dtype=np.float32), rarer)
     model.tabulate()
-    if cut:
-        model.calibrate(model.scores([r.text for r in rows[:cut]]), toxic[:cut], [r.lang for r in rows[:cut]])
     return model
 
 
+def _left_out_scores(rows: list, learnt: list, rarer: float) -> list[tuple[str | None, float]]:
+    """``lang, score`` of the clean texts in ``learnt``, a third at a time by weights from all other ``rows``."""
+    found = []
+    for third in range(3):
+        part = [r for r in learnt if crc32(str(r.doc_id).encode()) % 3 == third]
+        ids = {r.doc_id for r in part}
+        others = [r for r in rows if r.doc_id not in ids]
+        clean = [r for r in part if r.toxic == 0]
+        if others and clean:
+            scores = _fitted(others, rarer).scores([r.text for r in clean])
+            found += [(r.lang, float(score)) for r, score in zip(clean, scores)]
+    return found
+
+
 def with_toxicity(docs: DataFrame, model: ToxicityModel, to: str = "toxicity") -> DataFrame:
     """``docs`` with a column ``to``: the chance from 0 to 1 that the text is toxic, from the text alone.
 

@@ -61,6 +61,19 @@ def test_odd_rows_and_filter(spark, model):
     assert sorted(r.text or "" for r in kept.collect()) == sorted(r[1] or "" for r in rows if r[0])
 
 
+@pytest.mark.parametrize("train_texts", [4000, 300])
+def test_every_language_with_enough_clean_texts_gets_a_threshold(spark, train_texts):
+    rows = [(i, text, ("en", "fr", "de")[i % 3], toxic) for i, text, _, toxic in made_up(900, 4)]
+    rows += [(i, "word1 word2", "es", 0) for i in range(900, 950)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, toxic int")
+    model = train(docs.drop("toxic"), docs.select("doc_id", "toxic"), train_texts)
+    assert set(model.thresholds) == {"en", "fr", "de"}
+    scores = model.scores([r[1] for r in rows])
+    limits = np.array([model.thresholds.get(r[2], model.threshold) for r in rows])
+    toxic = np.array([r[3] for r in rows])
+    assert np.mean((scores >= limits) == toxic) > 0.95
+
+
 def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "a", "en")], "doc_id bigint, text string, lang string")
     model = train(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
