@@ -2,12 +2,15 @@
 
 Frequent words are predicted by the recurrent model from what came before; all
 others share one of its entries and are told apart by their counts in the whole
-training text.  Counting words takes two shuffles of distinct words per block of
+training text.  The recurrent model learns from all of that text too, in rounds:
+shards of it are learnt from side by side, each from the same weights, and the
+average of what they end in starts the next round.  Counting words takes two shuffles of distinct words per block of
 text: to add a word's counts over all blocks, and to bring the sums back.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -17,10 +20,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomkit.llm.recurrent import END, OTHER, VOCABULARY, RecurrentModel
+from loomkit.llm.recurrent import END, OTHER, STEP, VOCABULARY, RecurrentModel
 from loomkit.operators import stage
 
-TRAIN_BYTES = 2_000_000  # of text that the recurrent model learns from; counts cover all training text
+SHARD_WORDS = 300_000  # learnt from in a row before weights are averaged
+PIECE_WORDS = 30_000
+ROUNDS = 8  # in which all training text is learnt from once
+LEAST_SHARDS = 24  # fewer are learnt from again, up to ``MOST_PASSES`` times in all
+MOST_PASSES = 3
+DISTINCT_WORDS = 500_000  # counted in memory at a time
 BLOCK_BYTES = 8_000_000
 END_WORD = b""  # counts as a word of its own
 _LOG10 = np.log(10)
@@ -32,24 +40,100 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class WordModel:
-    """A recurrent model over the frequent words of the texts it is given."""
+    """A recurrent model over frequent words, given the most frequent first with their counts."""
 
-    def __init__(self, texts: list[str]):
-        found = [words_of(t) for t in texts]
-        common = Counter(w for words in found for w in words[:-1]).most_common(VOCABULARY - 2)
+    def __init__(self, common: list[tuple[bytes, int]], ends: int, others: int):
         self.entries = {END_WORD: END} | {w: OTHER + 1 + i for i, (w, _) in enumerate(common)}
-        entries = np.array([self.entries.get(w, OTHER) for words in found for w in words], dtype=np.int64)
-        self.network = RecurrentModel(np.bincount(entries, minlength=VOCABULARY))
-        self.network.fit(entries)
-
-
-def train(docs: DataFrame, train_bytes: int = TRAIN_BYTES) -> WordModel:
-    """Learn from about ``train_bytes`` of the texts of ``docs``, drawn by a hash of ``doc_id``."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < 1_000_000 * train_bytes / max(size, 1)
-    rows = docs.where(drawn).select("doc_id", F.substring("text", 1, train_bytes).alias("text")).collect()
-    rows.sort(key=lambda r: (r.doc_id is None, r.doc_id, r.text or ""))
-    return WordModel([r.text for r in rows])
+        self.network = RecurrentModel(np.array([ends, others, *(n for _, n in common)]))
+
+
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    counts = Counter()
+    for batch in batches:
+        for text in batch["text"]:
+            counts.update(words_of(text))
+            if len(counts) >= DISTINCT_WORDS:
+                yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+                counts = Counter()
+    yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+
+
+def _pieces(shared):
+    """Whole texts in a row as entries of the model."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        entries, number = shared.value.entries, TaskContext.get().partitionId() << 32
+        found = []
+        for batch in batches:
+            for text in batch["text"]:
+                found.extend(entries.get(w, OTHER) for w in words_of(text))
+                if len(found) >= PIECE_WORDS:
+                    yield pd.DataFrame({"piece": [number], "entries": [np.array(found, dtype="<i2").tobytes()]})
+                    found, number = [], number + 1
+        if found:
+            yield pd.DataFrame({"piece": [number], "entries": [np.array(found, dtype="<i2").tobytes()]})
+
+    return run
+
+
+def _learn(shared, step: float):
+    """The weights after each shard, times its words."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        start = shared.value.network.flat()
+        for batch in batches:
+            for pieces in batch["pieces"]:
+                entries = np.concatenate([np.frombuffer(p["entries"], dtype="<i2") for p in pieces]).astype(np.int64)
+                network = shared.value.network
+                network.put(start)
+                network.fit(entries, step)
+                yield pd.DataFrame({"words": [len(entries)],
+                                    "weights": [(network.flat().astype(np.float64) * len(entries)).tobytes()]})
+        shared.value.network.put(start)  # the worker may use the model again
+
+    return run
+
+
+def _add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    words, weights = 0, 0
+    for batch in batches:
+        for n, part in zip(batch["words"], batch["weights"]):
+            words, weights = words + n, weights + np.frombuffer(part)
+    if words:
+        yield pd.DataFrame({"words": [words], "weights": [weights.tobytes()]})
+
+
+def train(docs: DataFrame) -> WordModel:
+    """Learn from all texts of ``docs``; its most frequent words get entries of their own."""
+    spark, texts = docs.sparkSession, docs.select("text")
+    counts = stage(texts.mapInPandas(_count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")),
+                   "word_counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    is_end = F.length("word") == 0
+    ends = counts.where(is_end).agg(F.sum("n")).first()[0] or 0
+    common = [(bytes(r.word), r.n) for r in
+              counts.where(~is_end).orderBy(F.desc("n"), "word").limit(VOCABULARY - 2).collect()]
+    model = WordModel(common, ends, total - ends - sum(n for _, n in common))
+    if not total:
+        return model
+
+    n_shards = math.ceil(total / SHARD_WORDS)
+    pieces = texts.mapInPandas(_pieces(spark.sparkContext.broadcast(model)), "piece bigint, entries binary")
+    shard = F.pmod(F.xxhash64("piece"), F.lit(n_shards)).alias("shard")
+    shards = stage(pieces.groupBy(shard).agg(F.array_sort(F.collect_list(F.struct("piece", "entries"))).alias("pieces")),
+                   "shards")
+    rounds = min(ROUNDS, n_shards)
+    passes = min(MOST_PASSES, math.ceil(LEAST_SHARDS / n_shards))
+    side_by_side = math.ceil(n_shards / rounds)
+    for i in range(rounds * passes):
+        step = STEP / (1 + MOST_PASSES * i / (rounds * passes))
+        part = shards.where(F.col("shard") % rounds == i % rounds).select("pieces").repartition(side_by_side)
+        learnt = part.mapInPandas(_learn(spark.sparkContext.broadcast(model), step), "words bigint, weights binary")
+        sums = learnt.repartition(math.isqrt(side_by_side)).mapInPandas(_add_up, learnt.schema).collect()
+        if sums:
+            weights = sum(np.frombuffer(r.weights) for r in sums) / sum(r.words for r in sums)
+            model.network.put(weights)
+    return model
 
 
 _BLOCKS = ("block bigint, doc_ids array<bigint>, held_out array<boolean>, sizes array<bigint>, chances array<double>, "

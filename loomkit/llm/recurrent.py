@@ -15,7 +15,6 @@ CLASSES = 32
 VOCABULARY = 1024  # words with predictions of their own; all others share one entry
 WINDOW = 32
 LANES = 64
-EPOCHS = 3
 STEP = 0.01
 END, OTHER = 0, 1  # entries of the end of a text and of all words outside the vocabulary
 
@@ -70,27 +69,34 @@ class RecurrentModel:
         new = np.tanh(pushed[:, 2 * HIDDEN :] + (reset * state) @ w["candidate"])
         return keep * state + (1 - keep) * new, gates, new
 
-    def fit(self, entries: np.ndarray) -> None:
-        """Learn from texts in a row, each closed by ``END``."""
+    def fit(self, entries: np.ndarray, step: float = STEP) -> None:
+        """Learn once from texts in a row, each closed by ``END``."""
         width = (len(entries) - 1) // LANES
         if width < 1:
             return
         before = np.append(END, entries[:-1])[: width * LANES].reshape(LANES, width).T
         after = entries[: width * LANES].reshape(LANES, width).T
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
-        updates = 0
-        for epoch in range(EPOCHS):
-            state = np.zeros((LANES, HIDDEN), dtype=np.float32)
-            for at in range(0, width, WINDOW):
-                slopes, state = self._slopes(before[at : at + WINDOW], after[at : at + WINDOW], state)
-                updates += 1
-                for k, slope in slopes.items():  # Adam
-                    mean, square = moments[k]
-                    slope = np.clip(slope, -1, 1)
-                    mean += 0.1 * (slope - mean)
-                    square += 0.01 * (slope**2 - square)
-                    rate = STEP / (1 + epoch) / (1 - 0.9**updates) * np.sqrt(1 - 0.99**updates)
-                    self.weights[k] -= (rate * mean / (np.sqrt(square) + 1e-6)).astype(np.float32)
+        state = np.zeros((LANES, HIDDEN), dtype=np.float32)
+        for updates, at in enumerate(range(0, width, WINDOW), 1):
+            slopes, state = self._slopes(before[at : at + WINDOW], after[at : at + WINDOW], state)
+            rate = np.float32(step / (1 - 0.9**updates) * np.sqrt(1 - 0.99**updates))
+            for k, slope in slopes.items():  # Adam
+                mean, square = moments[k]
+                slope = np.clip(slope, -1, 1)
+                mean += 0.1 * (slope - mean)
+                square += 0.01 * (slope**2 - square)
+                self.weights[k] -= rate * mean / (np.sqrt(square) + 1e-6)
+
+    def flat(self) -> np.ndarray:
+        """All weights in a row."""
+        return np.concatenate([v.reshape(-1) for v in self.weights.values()])
+
+    def put(self, flat: np.ndarray) -> None:
+        """Take over all weights from a row as ``flat`` gives it."""
+        ends = np.cumsum([v.size for v in self.weights.values()])
+        for (k, v), part in zip(self.weights.items(), np.split(flat, ends[:-1])):
+            self.weights[k] = part.reshape(v.shape).astype(np.float32)
 
     def _slopes(self, before: np.ndarray, after: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
         """The loss gradient of one window (truncated backpropagation through time), and the state it ends in."""
@@ -102,18 +108,23 @@ class RecurrentModel:
             steps.append((old, gates, new, state))
         states = np.concatenate([s[3] for s in steps])
         target = after.reshape(-1)
-        group, member, n = self.group[target], self.member[target], np.arange(len(target))
+        group, member = self.group[target], self.member[target]
         by_class = np.exp(_log_softmax(states @ w["class"] + w["class_bias"]))
-        by_word = np.exp(_log_softmax(np.einsum("nh,nhs->ns", states, w["word"][group]) + w["word_bias"][group]))
-        by_class[n, group] -= 1
-        by_word[n, member] -= 1
-        by_class, by_word = by_class / LANES, by_word / LANES
+        by_class[np.arange(len(target)), group] -= 1
+        by_class /= LANES
         found = {k: np.zeros_like(v) for k, v in w.items()}
         found["class"], found["class_bias"] = states.T @ by_class, by_class.sum(axis=0)
-        for c in np.unique(group):
-            at = group == c
-            found["word"][c], found["word_bias"][c] = states[at].T @ by_word[at], by_word[at].sum(axis=0)
-        outer = by_class @ w["class"].T + np.einsum("ns,nhs->nh", by_word, w["word"][group])
+        outer = by_class @ w["class"].T
+        order = np.argsort(group, kind="stable")
+        cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
+        for c, (a, b) in enumerate(zip(cuts, cuts[1:])):  # the words of one class together
+            if a < b:
+                at = order[a:b]
+                by_word = np.exp(_log_softmax(states[at] @ w["word"][c] + w["word_bias"][c]))
+                by_word[np.arange(b - a), member[at]] -= 1
+                by_word /= LANES
+                found["word"][c], found["word_bias"][c] = states[at].T @ by_word, by_word.sum(axis=0)
+                outer[at] += by_word @ w["word"][c].T
         outer = outer.reshape(len(steps), -1, HIDDEN)
         back, pushed = np.zeros_like(state), [None] * len(steps)
         for t in range(len(steps) - 1, -1, -1):

@@ -49,6 +49,18 @@ def test_counts_and_scores(spark, monkeypatch):
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
 
 
+def test_all_text_is_learnt_from_in_shards(spark, monkeypatch):
+    """Made-up texts: a pair of words stands only far behind in long texts."""
+    monkeypatch.setattr(language_model, "SHARD_WORDS", 8000)
+    text = ("x" * 200 + " ") * 10_001 + "tail next " * 3000
+    docs = spark.createDataFrame([(i, text) for i in range(4)], "doc_id bigint, text string").repartition(4)
+    model = train(docs)
+    assert {b"tail", b"next", b"x" * 200} < set(model.entries)
+    entries = np.array([model.entries[w] for w in words_of("tail next " * 50)])
+    by_count = 100 * math.log(3000 / 16_002)
+    assert model.network.log_likelihoods([entries])[0] > by_count / 2
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert score_documents(docs, F.lit(False), train(docs)).count() == 0
