@@ -3,10 +3,12 @@
 An item that occurs with at most ``k`` edits has, among any ``k + 1`` pieces it
 is cut into, one that occurs unchanged.  One pass over a text finds all pieces of
 all items; around each hit the bit-parallel edit distance of Myers decides.
+Short items must occur unchanged and not as a part of longer words.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -15,10 +17,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ERROR_SHARE = 0.05  # edits allowed per character of an item
-LEAST_CHARS = 30  # shorter items can't be told from ordinary prose
+LEAST_CHARS = 30  # shorter items are looked for without edits
+LEAST_LETTERS = 15  # about three words; still shorter items can't be told from ordinary prose
+DENSE_LETTERS = 3  # that a character counts for in scripts that write words in one or two of them
 BLOCK_CHARS = 20_000_000  # of items that are looked for in one pass
 
 
+# Thai, Lao, Burmese, Khmer, Chinese, Japanese and Korean: no blanks between words, or endings joined to them.
+_DENSE = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uac00-\ud7a3\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+def is_searchable(item: str) -> bool:
+    """Whether a normalized item is long enough to be looked for."""
+    return len(item) + (DENSE_LETTERS - 1) * len(_DENSE.findall(item)) >= LEAST_LETTERS
+
+
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on across either end of a part of ``text``."""
+    edges = [text[at - 1 : at + 1] for at in (start, end) if 0 < at < len(text)]
+    return not any(edge[0].isalnum() and edge[1].isalnum() and not _DENSE.search(edge) for edge in edges)
+
+
 def normalized(text: str | None) -> str:
     """Lower case, every run of white space one blank."""
     return " ".join((text or "").lower().split())
@@ -48,7 +67,7 @@ class ItemFinder:
 
     def __init__(self, items: list[tuple[int, str]], error_share: float = ERROR_SHARE):
         self.error_share = error_share
-        self.items = [(i, t, int(len(t) * error_share)) for i, t in items]
+        self.items = [(i, t, int(len(t) * error_share) if len(t) >= LEAST_CHARS else 0) for i, t in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -69,6 +88,10 @@ class ItemFinder:
                 if found.get(n, (1, 0))[0] == 0:
                     continue
                 start = last + 1 - size - offset
+                if len(item) < LEAST_CHARS:  # the piece is the whole item
+                    if stands_alone(text, start, last + 1):
+                        found[n] = 0, last + 1
+                    continue
                 if start >= 0 and text.startswith(item, start):
                     found[n] = 0, start + len(item)
                     continue
@@ -86,14 +109,14 @@ def item_finders(benchmark: DataFrame, error_share: float = ERROR_SHARE) -> Iter
     """Finders for all items of ``benchmark``, in blocks of bounded size.
 
     Equal texts are looked for once, under their smallest ``item_id``.  Items
-    that are NULL or shorter than ``LEAST_CHARS`` take no part.
+    that are NULL or too short to be told from ordinary prose take no part.
     """
     spaced = F.trim(F.regexp_replace(F.lower("text"), r"\s+", " "))
-    items = benchmark.where(F.length(spaced) >= LEAST_CHARS).groupBy("text").agg(F.min("item_id").alias("item_id"))
+    items = benchmark.where(F.length(spaced) >= LEAST_LETTERS // DENSE_LETTERS).groupBy("text").agg(F.min("item_id").alias("item_id"))
     block, size = {}, 0
     for r in items.orderBy("item_id", "text").toLocalIterator():
         text = normalized(r.text)
-        if text in block or len(text) < LEAST_CHARS:
+        if text in block or not is_searchable(text):
             continue
         block[text] = r.item_id
         size += len(text)

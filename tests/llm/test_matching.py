@@ -45,6 +45,17 @@ def test_items_are_found_with_few_edits(spark):
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_short_items_are_found_unchanged_and_as_whole_words(spark):
+    rows = [(1, "So: Who wrote\nHamlet? Nobody."), (2, "who wrote hamlets"), (3, "who wrote hamlet"), (4, "who wrot hamlet"),
+            (5, "问：中国的首都是哪里？北京"), (6, "中国的首都")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    items = [(1, "Who wrote Hamlet"), (2, "中国的首都是哪里"), (3, "nobody")]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id, r.distance) for r in benchmark_matches(docs, benchmark).collect()}
+    assert found == {(1, 1, 0), (3, 1, 0), (5, 2, 0)}
+    assert {r.doc_id for r in drop_contaminated(docs, benchmark).collect()} == {2, 4, 6}
+
+
 def test_licence_phrases_match_a_plain_search(spark):
     rng = random.Random(8)
     parts = [*PHRASES.values(), "Under the MIT-License!", "cc", "by", "nc", "under the", "license version 2", "é", "word"]
