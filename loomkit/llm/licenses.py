@@ -2,8 +2,9 @@
 
 Every notice is a short sequence of words.  An index holds, for the words that
 the fewest files contain, where they stand in which notice.  A file's words are
-looked up there; each hit says where the notice would have to start, and the
-notice counts if its mandatory phrase stands at that place.
+looked up there; each hit says where the notice would have to start.  Where
+several rare words of a notice agree on a start, the notice counts if its
+mandatory phrase stands at that place.  The name of a licence counts by itself.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ NOTICES = {
     "cc-by": "this work is licensed under a *creative commons attribution* 4 0 international license",
     "unlicense": "this is free and unencumbered software *released into the public domain*",
 }
+NAMED = {"gpl", "lgpl", "mpl-2", "apache-2", "cc-by-nc", "cc-by"}  # notices whose mandatory phrase is the licence's name
+OTHER_WORDS = 2  # rare words outside the mandatory phrase that must agree with one inside it
 # Words are runs of 0-9, a-z (A-Z in lower case) and non-ASCII characters.
 _PLAIN = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256)).lower()
 
@@ -45,17 +48,25 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class NoticeIndex:
-    """Notices by their rarest word, given in how many of ``files`` each word occurs."""
+    """Notices by their rarest words, given in how many of ``files`` each word occurs."""
 
     def __init__(self, files: int, containing: dict[bytes, int]):
         self.weight = {w: math.log((files + 1) / (containing.get(w, 0) + 1)) + 1e-6 for w in notice_words()}
         self.postings: dict[bytes, list[tuple]] = {}
+        self.notices: list[tuple] = []
         for label, phrase in PHRASES.items():
             words = words_of(phrase)
             self._add(label, words, 0, len(words), True)
         for label, notice in NOTICES.items():
             before, phrase, _ = (words_of(part) for part in notice.split("*"))
-            self._add(label, words_of(notice), len(before), len(before) + len(phrase), False)
+            words, start, end = words_of(notice), len(before), len(before) + len(phrase)
+            if label in NAMED:
+                self._add(label, words, start, end, False)
+                continue
+            rarest = sorted(range(len(words)), key=lambda i: -self.weight[words[i]])
+            inside = [i for i in rarest if start <= i < end][:1]
+            outside = [i for i in rarest if not start <= i < end][:OTHER_WORDS]
+            self.notices.append((label, words, start, end, [(i, words[i]) for i in inside + outside]))
 
     def _add(self, label: str, words: list[bytes], start: int, end: int, is_phrase: bool) -> None:
         rarest = max(range(start, end), key=lambda i: self.weight[words[i]])
@@ -79,6 +90,14 @@ class NoticeIndex:
                         base.add(label)
                     else:
                         score = max(score, self._likeness(words, notice, first))
+        present = set(words)
+        for label, notice, start, end, rare in self.notices:
+            if not all(w in present for _, w in rare):
+                continue
+            for first in set.intersection(*({i - offset for i, w in enumerate(words) if w == r} for offset, r in rare)):
+                if first + start >= 0 and words[first + start : first + end] == notice[start:end]:
+                    labels.add(label)
+                    score = max(score, self._likeness(words, notice, first))
         if base:
             score = max(score, 0.5)
         joined = [",".join(sorted(x)) for x in (base, labels)]

@@ -79,3 +79,12 @@ def test_longer_notices_and_empty_tables(spark):
     row = scan_licenses(docs, build_index(docs)).first()
     assert (row.base_labels, row.labels, round(row.score, 6)) == ("", "mit", 1.0)
     assert scan_licenses(docs.limit(0), build_index(docs.limit(0))).count() == 0
+
+
+def test_prose_with_words_of_a_notice_is_no_notice(spark):
+    texts = ["The photographs were released into the public domain in 1950",
+             "This is free and unencumbered software released into the public domain.",
+             "See the GNU General Public License"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.labels for r in scan_licenses(docs, build_index(docs)).collect()}
+    assert found == {0: "", 1: "unlicense", 2: "gpl"}
