@@ -13,7 +13,7 @@ root by its number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomkit.operators import lookup_join, stage, with_running_sums, with_seq_no
@@ -129,19 +129,3 @@ def folded(leaf: Column | str, path: Column | str = "path") -> Column:
 def siblings_digest(path: Column | str = "path") -> Column:
     """One digest for all siblings of a proof."""
     return _parent(F.transform(path, lambda run: F.concat(run["before"], run["after"])))
-
-
-def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
-    """Prove every row of ``documents``, and check the proofs against a copy that lost some line feeds.
-
-    The copy differs for ids with an even CRC-32 whose text has line feeds:
-    exactly those rows must fail.
-    """
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    damaged = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.lit(False))
-    received = F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
-    fields = [received if f == "text" else f for f in FIELDS]
-    leaves = docs.select("source", "doc_id", record_digest(*FIELDS).alias("leaf"), record_digest(*fields).alias("received"))
-    proved = manifest(leaves).withColumn("folded_root", folded("received"))
-    return proved.select("doc_id", "leaf", "subroot", "root", siblings_digest().alias("proof_sha256"), "folded_root",
-                         (F.col("folded_root") == F.col("root")).alias("verified"))

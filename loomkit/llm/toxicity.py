@@ -176,11 +176,12 @@ def train(docs: DataFrame, labels: DataFrame, train_texts: int = TRAIN_TEXTS) ->
     label, drawn by a hash of ``doc_id``.  Where that leaves a language too few
     clean texts for a threshold, those learnt from count too, each scored by
     weights that never saw it.  Labels that are NULL, or that contradict each
-    other for one ``doc_id``, take no part.
+    other for one ``doc_id``, take no part, nor do labels of texts that are not in ``docs``.
     """
     marks = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.min("toxic").alias("toxic"),
                                                                   F.max("toxic").alias("_most"))
     marks = marks.where("toxic = _most").drop("_most")
+    marks = stage(marks.join(docs.select("doc_id"), "doc_id", "left_semi"), "marks")  # no label of any other text counts
     totals = {r.toxic: r["count"] for r in marks.groupBy("toxic").count().collect()}
     share = [min(1.0, train_texts / max(1, totals.get(label, 0))) for label in (0, 1)]
     limit = F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]) * 1_000_000

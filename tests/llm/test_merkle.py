@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import random
 from hashlib import sha256
-from zlib import crc32
 
 import pytest
+from pyspark.sql import functions as F
 
-from loomkit.llm.merkle import document_proofs, folded, manifest, record_digest, siblings_digest
+from loomkit.llm.merkle import folded, manifest, record_digest, siblings_digest
 
 SCHEMA = "doc_id bigint, source string, lang string, n_chars bigint, text string"
 
@@ -72,9 +72,8 @@ def test_an_empty_table_has_no_proofs(spark):
     assert manifest(spark.createDataFrame([], "source string, doc_id bigint, leaf string")).count() == 0
 
 
-def test_lost_line_feeds_are_noticed(spark, tmp_dir):
-    rows = [(i, f"s{i % 3}", "en", 3, text) for i, text in enumerate(["a\nb", "ab", None, "\n", "a b"] * 8)]
-    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_dir}/documents.parquet")
-    changed = {i for i, *_, text in rows if "\n" in (text or "") and crc32(str(i).encode()) % 2 == 0}
-    found = document_proofs(spark, tmp_dir).collect()
-    assert len(found) == len(rows) and {r.doc_id for r in found if not r.verified} == changed
+def test_a_changed_leaf_fails(spark):
+    rows = [(f"s{i % 3}", i, digest(str(i)), digest(str(i if i % 5 else -i - 1))) for i in range(40)]
+    proved = manifest(spark.createDataFrame(rows, "source string, doc_id bigint, leaf string, received string"))
+    found = proved.select("doc_id", (folded("received") == F.col("root")).alias("same")).collect()
+    assert {r.doc_id for r in found if not r.same} == set(range(0, 40, 5))
