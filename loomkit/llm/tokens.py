@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -39,10 +40,11 @@ class WordEncoder:
     def __init__(self, definition: str, max_words: int = MAX_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # a control token's name in a text is ordinary text
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_marked = any(token.endswith("</w>") for token in vocabulary)
         self.unusual = RARE_SPACE if self.ends_marked else f"{RARE_SPACE}|{SPACE_RUN}|{FIRST}"
+        for token in self.tokenizer.get_added_tokens_decoder().values():  # its name in a text is the token, in this spelling only
+            self.unusual += f"|(?i:{re.escape(token.content)})"
         self.marks = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         for token, i in vocabulary.items():
             self.marks[i] = token.endswith("</w>") if self.ends_marked else token[:1] in ("Ġ", "Ċ")

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from loomkit.llm.packing import layouts, pack
 from loomkit.llm.range_coding import decode, encode
@@ -15,7 +16,7 @@ from loomkit.llm.token_files import read_token_files, write_token_files
 from loomkit.llm.tokens import WordEncoder, tokenizer_definition
 
 ODD = ["", None, " a", "a  b", "a\n\nb.", "x y\tz", "Ünï cöde, a. b.", "don't. İstanbul ǅ", "a ., b", "é́a ́b",
-       "한국 어. 漢字, 9a. 12.", "a\x1cb c", "<|endoftext|> a. <|endoftext|>", "a\n. b", "\0 a \0", "it's, we'll. 'S", "a b c"]
+       "한국 어. 漢字, 9a. 12.", "a\x1cb c", "<|endoftext|> a. <|endoftext|>", "x<|endoftext|>y <|EndOfText|>", "a\n. b", "\0 a \0", "it's, we'll. 'S", "a b c"]
 SCHEMA = "doc_id bigint, text string, ids string"
 
 
@@ -30,8 +31,9 @@ def test_words_encode_as_in_their_text(name, remembered):
     rng = random.Random(4)
     pieces = ["the", "The", "and,", "nothing.", "über", "x1", "a-b", "...", "don't"]
     texts = ODD + ["".join(p + rng.choice([" ", " ", "\n"]) for p in rng.choices(pieces, k=30)).strip() for _ in range(40)]
+    library = Tokenizer.from_str(definition(name))
     for text, ids in zip(texts, encoder.encode(texts)):
-        assert ids.tolist() == encoder.plain(text or "").tolist(), text
+        assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids, text
 
 
 @pytest.mark.parametrize("n", [0, 1, 63, 65, 32_769, 100_000])

@@ -74,6 +74,14 @@ def test_every_language_with_enough_clean_texts_gets_a_threshold(spark, train_te
     assert np.mean((scores >= limits) == toxic) > 0.95
 
 
+def test_labels_of_other_texts_change_nothing(spark):
+    docs = spark.createDataFrame(made_up(300, 5), "doc_id bigint, text string, lang string, toxic int")
+    labels, texts = docs.select("doc_id", "toxic"), ["zorp word1 word2", "word3 word4"]
+    found = [train(docs.drop("toxic"), labels.union(spark.range(1000, 1000 + n).selectExpr("id", "1")), 40).scores(texts).tolist()
+             for n in (0, 900)]
+    assert found[0] == found[1]
+
+
 def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "a", "en")], "doc_id bigint, text string, lang string")
     model = train(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
