@@ -20,12 +20,12 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models
+from tokenizers import models
 
 from loomkit.llm.tokens import tokenizer_definition, word_encoder
 from loomkit.operators import stage
 
-PIECE_CHARS = 1 << 14
+PIECE_CHARS = 1 << 15
 _MARKED = 0xE000  # private characters stand for a word's last character
 # Where a text may be cut: at white space and before a digit, where words end anyway, and (``inside``) between
 # letters or between signs of one word.  Contractions, capital I with a dot and Korean vowels that join the letter
@@ -113,22 +113,31 @@ def piece_joiner(definition: str) -> PieceJoiner:
     return _joiners[key]
 
 
-def _ids(definition: str) -> Column:
-    @F.pandas_udf("binary")
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series([found.astype("<u4").tobytes() for found in word_encoder(definition).encode(list(texts))], dtype=object)
+def _decoded(definition: str, ids: np.ndarray) -> str:
+    return word_encoder(definition).tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
-    return ids.asNondeterministic()("text")
 
+def _coded(definition: str, decode: bool) -> Column:
+    """``text`` as ids and, if wanted, as the text that these ids stand for."""
 
-def encode(docs: DataFrame, definition: str, piece_chars: int = PIECE_CHARS) -> DataFrame:
+    @F.pandas_udf("ids binary, decoded string")
+    def coded(texts: pd.Series) -> pd.DataFrame:
+        rows = [(ids.astype("<u4").tobytes(), _decoded(definition, ids) if decode else None)
+                for ids in word_encoder(definition).encode(list(texts))]
+        return pd.DataFrame(rows, columns=["ids", "decoded"], dtype=object)
+
+    return coded.asNondeterministic()("text").alias("coded")
+
+
+def encode(docs: DataFrame, definition: str, decode: bool = False, piece_chars: int = PIECE_CHARS) -> DataFrame:
     """``doc_id, ids``: every whole text as little-endian unsigned 32-bit token ids.
 
     ``definition`` is the text of a tokenizer's JSON file.  The ids are those of its
     library without special tokens around the text; names of special tokens inside a
     text become their ids.  A NULL or empty text has no ids; repeated rows and rows
     without ``doc_id`` stay.  Other columns are not read.  Texts above ``piece_chars``
-    are shuffled in pieces, shorter ones not at all.
+    are shuffled in pieces, shorter ones not at all.  With ``decode`` there is a third
+    column ``decoded``: the library's text for the ids, special tokens included.
     """
     texts = docs.select("doc_id", "text")
     is_long = F.coalesce(F.length("text") > piece_chars, F.lit(False))
@@ -144,7 +153,9 @@ def encode(docs: DataFrame, definition: str, piece_chars: int = PIECE_CHARS) ->
         row, pieces, inside = None, [], []
 
         def joined() -> pd.DataFrame:
-            return pd.DataFrame({"row": [row], "ids": [piece_joiner(definition).join_all(pieces, inside).astype("<u4").tobytes()]})
+            ids = piece_joiner(definition).join_all(pieces, inside)
+            decoded = _decoded(definition, ids) if decode else None
+            return pd.DataFrame({"row": [row], "ids": [ids.astype("<u4").tobytes()], "decoded": [decoded]})
 
         for batch in batches:
             for at, goes_on, ids in zip(batch["row"], batch["inside"], batch["ids"]):
@@ -157,24 +168,16 @@ def encode(docs: DataFrame, definition: str, piece_chars: int = PIECE_CHARS) ->
         if pieces:
             yield joined()
 
+    columns = ["doc_id", "ids", "decoded"][: 2 + decode]
     rows = stage(texts.where(is_long).withColumn("row", F.monotonically_increasing_id()), "long_texts")
     pieces = rows.select("row", "text").mapInPandas(cut, "row bigint, piece int, inside boolean, text string")
-    coded = pieces.repartition("row", "piece").select("row", "piece", "inside", _ids(definition).alias("ids"))
+    coded = pieces.repartition("row", "piece").select("row", "piece", "inside", _coded(definition, False))
+    coded = coded.select("row", "piece", "inside", "coded.ids")
     whole = coded.repartition("row").sortWithinPartitions("row", "piece").select("row", "inside", "ids")
-    whole = whole.mapInPandas(join, "row bigint, ids binary")
-    long = rows.select("doc_id", "row").join(whole, "row").select("doc_id", "ids")
-    return texts.where(~is_long).select("doc_id", _ids(definition).alias("ids")).union(long)
-
-
-_tokenizers: dict[int, Tokenizer] = {}
-
-
-def _tokenizer(definition: str) -> Tokenizer:
-    key = hash(definition)
-    if key not in _tokenizers:
-        _tokenizers.clear()
-        _tokenizers[key] = Tokenizer.from_str(definition)
-    return _tokenizers[key]
+    whole = whole.mapInPandas(join, "row bigint, ids binary, decoded string")
+    long = rows.select("doc_id", "row").join(whole, "row").select(columns)
+    short = texts.where(~is_long).select("doc_id", _coded(definition, decode)).select("doc_id", "coded.*").select(columns)
+    return short.union(long)
 
 
 def decoded(definition: str, ids: str = "ids") -> Column:
@@ -182,8 +185,7 @@ def decoded(definition: str, ids: str = "ids") -> Column:
 
     @F.pandas_udf("string")
     def decode(coded: pd.Series) -> pd.Series:
-        tokenizer = _tokenizer(definition)
-        return pd.Series([tokenizer.decode(np.frombuffer(x, "<u4").tolist(), skip_special_tokens=False) for x in coded], dtype=object)
+        return pd.Series([_decoded(definition, np.frombuffer(ids, "<u4")) for ids in coded], dtype=object)
 
     return decode(ids)
 
@@ -191,6 +193,6 @@ def decoded(definition: str, ids: str = "ids") -> Column:
 def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every text of ``documents``, with digests in place of ids and text."""
     definition = tokenizer_definition(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    coded = encode(spark.read.parquet(f"{folder}/documents.parquet"), definition)
+    coded = encode(spark.read.parquet(f"{folder}/documents.parquet"), definition, decode=True)
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                        F.sha2(decoded(definition), 256).alias("decoded_sha256"))
+                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -37,11 +37,14 @@ def test_texts_round_trip_on_the_cluster(spark, definition, tmp_dir):
     texts = [None, "", " ", "Short one.", "short one.", "x" * 70_000, "Long text's words, " * 4000, "".join(rng.choices(PARTS, k=30_000))]
     rows = [(2**53 + i if i != 3 else None, text, "other") for i, text in enumerate(texts)] + [(5, "twice " * 9000, None)] * 2
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, ids string")
-    found = encode(docs, definition).withColumn("decoded", decoded(definition)).collect()
+    found = encode(docs, definition, decode=True).collect()
     ids = [library.encode(text or "", add_special_tokens=False).ids for _, text, _ in rows]
     want = [(row[0], i, library.decode(i, skip_special_tokens=False)) for row, i in zip(rows, ids)]
     assert sorted(((r.doc_id, np.frombuffer(r.ids, "<u4").tolist(), r.decoded) for r in found), key=str) == sorted(want, key=str)
 
+    again = encode(docs, definition).select(decoded(definition).alias("text")).collect()
+    assert sorted(r.text for r in again) == sorted(text for *_, text in want)
+
     docs.write.parquet(f"{tmp_dir}/documents.parquet")
     digests = {(r.doc_id, r.n_tokens, r.ids_sha256, r.decoded_sha256) for r in encoded_documents(spark, tmp_dir).collect()}
     assert digests == {(doc_id, len(i), sha256(np.array(i, "<u4").tobytes()).hexdigest(), sha256(text.encode()).hexdigest())
