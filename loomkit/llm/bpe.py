@@ -113,17 +113,13 @@ def piece_joiner(definition: str) -> PieceJoiner:
     return _joiners[key]
 
 
-def _decoded(definition: str, ids: np.ndarray) -> str:
-    return word_encoder(definition).tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-
-
 def _coded(definition: str, decode: bool) -> Column:
     """``text`` as ids and, if wanted, as the text that these ids stand for."""
 
     @F.pandas_udf("ids binary, decoded string")
     def coded(texts: pd.Series) -> pd.DataFrame:
-        rows = [(ids.astype("<u4").tobytes(), _decoded(definition, ids) if decode else None)
-                for ids in word_encoder(definition).encode(list(texts))]
+        encoder = word_encoder(definition)
+        rows = [(ids.astype("<u4").tobytes(), encoder.decode(ids) if decode else None) for ids in encoder.encode(list(texts))]
         return pd.DataFrame(rows, columns=["ids", "decoded"], dtype=object)
 
     return coded.asNondeterministic()("text").alias("coded")
@@ -143,18 +139,20 @@ def encode(docs: DataFrame, definition: str, decode: bool = False, piece_chars:
     is_long = F.coalesce(F.length("text") > piece_chars, F.lit(False))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        joiner = piece_joiner(definition)
         for batch in batches:
             for row, text in zip(batch["row"], batch["text"]):
-                pieces = piece_joiner(definition).cuts(text, piece_chars)
+                pieces = joiner.cuts(text, piece_chars)
                 yield pd.DataFrame([(row, i, inside, piece) for i, (piece, inside) in enumerate(pieces)],
                                    columns=["row", "piece", "inside", "text"])
 
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         row, pieces, inside = None, [], []
+        joiner, encoder = piece_joiner(definition), word_encoder(definition)
 
         def joined() -> pd.DataFrame:
-            ids = piece_joiner(definition).join_all(pieces, inside)
-            decoded = _decoded(definition, ids) if decode else None
+            ids = joiner.join_all(pieces, inside)
+            decoded = encoder.decode(ids) if decode else None
             return pd.DataFrame({"row": [row], "ids": [ids.astype("<u4").tobytes()], "decoded": [decoded]})
 
         for batch in batches:
@@ -185,7 +183,8 @@ def decoded(definition: str, ids: str = "ids") -> Column:
 
     @F.pandas_udf("string")
     def decode(coded: pd.Series) -> pd.Series:
-        return pd.Series([_decoded(definition, np.frombuffer(ids, "<u4")) for ids in coded], dtype=object)
+        encoder = word_encoder(definition)
+        return pd.Series([encoder.decode(np.frombuffer(ids, "<u4")) for ids in coded], dtype=object)
 
     return decode(ids)
 

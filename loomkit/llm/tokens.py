@@ -56,6 +56,9 @@ class WordEncoder:
     def plain(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
+    def decode(self, ids: np.ndarray) -> str:
+        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each whole text in turn (none for a missing or empty one)."""
         start, chars = 0, 0
