@@ -19,6 +19,7 @@ from loomkit.session import apply_recommended_conf
 from loomkit.sources import read_table
 
 TIMEOUT = "6 seconds"
+TIMEOUT_US = 6_000_000
 WEEK_START = datetime(2026, 3, 2, tzinfo=timezone.utc)
 WEEK_MINUTES = 7 * 24 * 60
 LIVE_AT = datetime(2026, 3, 5, 12, 0, tzinfo=timezone.utc)
@@ -64,6 +65,21 @@ def sessions(beats: DataFrame, timeout: str = TIMEOUT, per_key: bool = False) ->
     )
 
 
+def joined_sessions(parts: DataFrame, timeout_us: int = TIMEOUT_US) -> DataFrame:
+    """Sessions from parts that don't overlap, such as those of single days: ``member, start_ts, end_ts, info, beats``.
+
+    ``parts`` has ``member, start_us, last_us, info_us, info, beats``; parts no further apart than the timeout are one.
+    """
+    by_time = Window.partitionBy("member").orderBy("start_us")
+    opens = F.coalesce((F.col("start_us") - F.lag("last_us").over(by_time) > timeout_us).cast("int"), F.lit(1))
+    numbered = parts.withColumn("_opens", opens).withColumn("_session", F.sum("_opens").over(by_time))
+    grouped = numbered.groupBy("member", "_session").agg(
+        F.min("start_us").alias("start_us"), F.max("last_us").alias("last_us"),
+        F.min_by("info", "info_us").alias("info"), F.sum("beats").alias("beats"))
+    return grouped.select("member", F.timestamp_micros("start_us").alias("start_ts"),
+                          F.timestamp_micros(F.col("last_us") + timeout_us).alias("end_ts"), "info", "beats")
+
+
 def live_at(sess: DataFrame, at: datetime) -> DataFrame:
     """Members with a session holding ``at``: ``member, info, start_ts``."""
     t = F.lit(at).cast("timestamp")

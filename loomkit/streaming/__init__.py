@@ -20,7 +20,9 @@ from loomkit.streaming.jobs import (
     current_table,
     file_stream,
     inverted_index_stream,
-    keyed_table,
+    current_child_lists,
+    current_sessions,
+    current_value_changes,
     membership_sessions_watermarked,
     membership_stream,
     node_children_watch_stream,
@@ -30,7 +32,7 @@ from loomkit.streaming.jobs import (
     url_routing_stream,
     word_count_stream,
 )
-from loomkit.streaming.publish import FoldedLog, KeyedRecompute, OnceLog, read_folded, read_keyed, read_segments, sum_by
+from loomkit.streaming.publish import FoldedLog, read_folded, read_segments, sum_by
 
 __all__ = [
     "DAILY_SALES_FOLD",
@@ -39,14 +41,12 @@ __all__ = [
     "REQUEST_SCHEMA",
     "hourly_traffic_stream",
     "late_orders_stream",
-    "OnceLog",
     "TERM_DOC_FOLD",
     "TRAFFIC_FOLD",
     "WORD_COUNT_FOLD",
     "CELL_SCHEMA",
     "HEARTBEAT_SCHEMA",
     "FoldedLog",
-    "KeyedRecompute",
     "LINE_SCHEMA",
     "NODE_SCHEMA",
     "appended_table",
@@ -55,14 +55,15 @@ __all__ = [
     "current_table",
     "file_stream",
     "inverted_index_stream",
-    "keyed_table",
+    "current_child_lists",
+    "current_sessions",
+    "current_value_changes",
     "membership_sessions_watermarked",
     "membership_stream",
     "node_children_watch_stream",
     "node_value_watch_stream",
     "order_enrichment_stream",
     "read_folded",
-    "read_keyed",
     "read_segments",
     "sum_by",
     "traffic_totals_stream",

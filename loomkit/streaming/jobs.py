@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loomkit.operators import lookup_join
 from loomkit.plans import cells, daily, membership, nodes, orders, text, traffic, urls
-from loomkit.streaming.publish import FoldedLog, KeyedRecompute, OnceLog, read_folded, read_keyed, sum_by
+from loomkit.streaming import changes
+from loomkit.streaming.publish import FoldedLog, read_folded, sum_by
 
 LINE_SCHEMA = "file_path string, line_no bigint, line string"
 CELL_SCHEMA = "row_key string, family string, qualifier string, ts bigint, seq bigint, op string, value string"
@@ -84,6 +85,7 @@ def traffic_totals_stream(lines: DataFrame, out_dir: str, checkpoint: str, avail
 
 
 # --- late and replayed events -----------------------------------------------
+# Spark's state store remembers the ids seen, without a time limit: no row is too late, and no copy counts.
 
 HOURLY_TRAFFIC_FOLD = sum_by(["phone", "hour"], ["requests", "up", "down", "total"])
 DAILY_SALES_FOLD = sum_by(["day"], ["items", "amount_cents", "late_items", "late_cents"])
@@ -95,16 +97,16 @@ def hourly_traffic_stream(requests: DataFrame, out_dir: str, checkpoint: str, av
 
     Requests without measures go to ``unmeasured/`` per batch.
     """
-    publisher = OnceLog(out_dir, "request_id", "ts", daily.hourly_totals, HOURLY_TRAFFIC_FOLD, compact_every=compact_every,
-                        side_outputs={"unmeasured": lambda rows: rows.where("up is null or down is null")})
-    return _start(requests, _foreach(publisher), checkpoint, available_now, "hourly_traffic_stream")
+    publisher = FoldedLog(out_dir, daily.hourly_totals, HOURLY_TRAFFIC_FOLD, compact_every=compact_every,
+                          side_outputs={"unmeasured": lambda rows: rows.where("up is null or down is null")})
+    return _start(requests.dropDuplicates(["request_id"]), _foreach(publisher), checkpoint, available_now, "hourly_traffic_stream")
 
 
 def late_orders_stream(items: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
                        compact_every: int = 10) -> StreamingQuery:
     """Keep sales per day current, with the part that arrived after the day had ended; copies count once."""
-    publisher = OnceLog(out_dir, "item_id", "ordered_at", daily.daily_sales, DAILY_SALES_FOLD, compact_every=compact_every)
-    return _start(items, _foreach(publisher), checkpoint, available_now, "late_orders_stream")
+    publisher = FoldedLog(out_dir, daily.daily_sales, DAILY_SALES_FOLD, compact_every=compact_every)
+    return _start(items.dropDuplicates(["item_id"]), _foreach(publisher), checkpoint, available_now, "late_orders_stream")
 
 
 # --- appends ----------------------------------------------------------------
@@ -160,58 +162,45 @@ def current_cell_log(spark: SparkSession, out_dir: str, base_log: str) -> DataFr
     return read_folded(spark, out_dir, cells.resolve, base=base_log).select(*cells.LOG_COLUMNS)
 
 
-# --- late-tolerant per-key jobs ---------------------------------------------
+# --- results that late rows change ------------------------------------------
 
-def node_value_watch_stream(log: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Every set or delete with old and new data; a late mutation corrects its path's rows."""
-    publisher = KeyedRecompute(
-        out_dir, key="_k", ids=["seq"],
-        key_of=lambda b: b.withColumn("_k", F.col("path")),
-        compute=_value_changes,
-        result_key="path",
-    )
-    return _start(log, _foreach(publisher), checkpoint, available_now, "node_value_watch_stream")
+def _appended(out_dir: str):
+    return lambda writer: writer.format("parquet").option("path", out_dir).outputMode("append")
 
 
-def _value_changes(rows: DataFrame) -> DataFrame:
-    muts = nodes.mutations(rows)
-    return nodes.value_changes(muts, nodes.ordered(muts, per_key=True))
+def node_value_watch_stream(log: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Every set or delete with old and new data; a late mutation corrects itself and the next one of its path."""
+    return _start(changes.value_changes(log), _appended(out_dir), checkpoint, available_now, "node_value_watch_stream")
 
 
-def _child_lists(rows: DataFrame) -> DataFrame:
-    muts = nodes.mutations(rows)
-    return nodes.child_list_changes(muts, nodes.lives(muts, nodes.ordered(muts, per_key=True)))
+def current_value_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows of ``node_value_watch_stream`` as they stand: ``seq, path, ts, op, old_data, new_data``."""
+    rows = changes.newest_rows(spark.read.parquet(out_dir), ["seq"])
+    return rows.select("seq", "path", F.timestamp_micros("ts_us").alias("ts"), "op", "old_data", "new_data")
 
 
 def node_children_watch_stream(log: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """After every create or delete, the parent's children; a late mutation corrects its parent's rows."""
-    publisher = KeyedRecompute(
-        out_dir, key="_k", ids=["seq"],
-        key_of=lambda b: b.withColumn("_k", nodes.parent_of("path")),
-        compute=_child_lists,
-        result_key="parent",
-    )
-    return _start(log, _foreach(publisher), checkpoint, available_now, "node_children_watch_stream")
+    """After every create or delete, the parent's children; a late event corrects the lists that it belongs in."""
+    found = changes.children_changes(log, nodes.parent_of("path"))
+    return _start(found, _appended(out_dir), checkpoint, available_now, "node_children_watch_stream")
 
 
-def _member_sessions(rows: DataFrame) -> DataFrame:
-    return membership.sessions(rows, per_key=True)
+def current_child_lists(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows of ``node_children_watch_stream`` as they stand: ``seq, parent, ts, op, children``."""
+    rows = changes.newest_rows(spark.read.parquet(out_dir), ["seq"])
+    return rows.select("seq", "parent", F.timestamp_micros("ts_us").alias("ts"), "op", "children")
 
 
 def membership_stream(beats: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Live sessions per member; a late beat re-sessions its member only."""
-    publisher = KeyedRecompute(
-        out_dir, key="_k", ids=["member", "ts"],
-        key_of=lambda b: b.withColumn("_k", F.col("member")),
-        compute=_member_sessions,
-        result_key="member",
-    )
-    return _start(beats, _foreach(publisher), checkpoint, available_now, "membership_stream")
+    """Live sessions per member; a late beat extends, opens or joins sessions of its own day."""
+    found = changes.session_changes(beats, membership.TIMEOUT_US)
+    return _start(found, _appended(out_dir), checkpoint, available_now, "membership_stream")
 
 
-def keyed_table(spark: SparkSession, out_dir: str, result_key: str) -> DataFrame:
-    """The current rows of a late-tolerant per-key job."""
-    return read_keyed(spark, out_dir, result_key)
+def current_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The sessions of ``membership_stream`` as they stand: ``member, start_ts, end_ts, info, beats``."""
+    rows = changes.newest_rows(spark.read.parquet(out_dir), ["member", "day", "start_us"])
+    return membership.joined_sessions(rows.where("not gone"))
 
 
 def membership_sessions_watermarked(beats: DataFrame, out_dir: str, checkpoint: str, lateness: str = "1 hour",

@@ -7,12 +7,8 @@ A batch replayed after a failure therefore writes the same rows again, and
 readers take one committed folder per batch id, so they never see half a
 batch nor count one twice.  Nothing is deleted or overwritten.
 
-- ``FoldedLog``: per-batch deltas plus periodic compactions, folded on read
-  (running sums, a merged cell log).
-- ``OnceLog``: a ``FoldedLog`` over input with replayed rows, each of which counts once.
-- ``KeyedRecompute``: per-key results recomputed from all stored rows of the
-  keys a batch touches, for results that a late row can change anywhere in
-  a key's history (value watches, child lists, sessions).
+``FoldedLog`` keeps per-batch deltas plus periodic compactions, folded on read
+(running sums, a merged cell log).
 """
 
 from __future__ import annotations
@@ -22,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomkit.sinks import batch_generation, committed_batches, latest_batch, path_exists
+from loomkit.sinks import batch_generation, committed_batches
 
 
 class FoldedLog:
@@ -63,36 +59,6 @@ class FoldedLog:
             folded.write.parquet(batch_generation(f"{self.out_dir}/compacted", batch_id))
 
 
-class OnceLog(FoldedLog):
-    """A ``FoldedLog`` that counts every input row once, however often and late it is replayed.
-
-    ``row_id`` names the column that copies share, ``time`` their timestamp.  The
-    ids taken so far are filed by day, so a batch compares its rows with those
-    of its own days only.  Nothing is dropped for being late.
-    """
-
-    def __init__(self, out_dir: str, row_id: str, time: str, prepare: Callable[[DataFrame], DataFrame],
-                 fold: Callable[[DataFrame], DataFrame], **options):
-        super().__init__(out_dir, prepare, fold, **options)
-        self.row_id = row_id
-        self.time = time
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark, taken = batch.sparkSession, f"{self.out_dir}/taken"
-        rows = batch.withColumn("_day", F.to_date(self.time)).withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        days = [r[0] for r in rows.select("_day").distinct().collect()]
-        fresh = rows.dropDuplicates([self.row_id])
-        if path_exists(spark, taken):
-            earlier = spark.read.schema(rows.schema).parquet(taken)
-            earlier = earlier.where(F.col("_day").isin(days) & (F.col("_batch") < batch_id))
-            fresh = fresh.join(earlier.select(self.row_id, "_day"), [self.row_id, "_day"], "left_anti")
-        fresh.select(*rows.columns).write.mode("append").partitionBy("_day").parquet(taken)
-        # A failed attempt at this batch may have left rows behind: they are copies too.
-        stored = spark.read.schema(rows.schema).parquet(taken)
-        stored = stored.where(F.col("_day").isin(days) & (F.col("_batch") == batch_id)).dropDuplicates([self.row_id])
-        super().__call__(stored.drop("_day", "_batch"), batch_id)
-
-
 def read_folded(spark, out_dir: str, fold: Callable[[DataFrame], DataFrame], base: str | None = None,
                 upto: int | None = None) -> DataFrame:
     """The table of a ``FoldedLog``: the newest compaction (or ``base``) folded with later deltas."""
@@ -118,62 +84,6 @@ def sum_by(key: list[str], measures: list[str]) -> Callable[[DataFrame], DataFra
     return fold
 
 
-class KeyedRecompute:
-    """Keep a per-key result exact however late input rows arrive.
-
-    Each batch appends its new rows (replayed copies and rows seen before are
-    dropped by ``ids``) to ``inputs/``, a table partitioned by key bucket with
-    the batch id as a column, then recomputes ``compute`` for the keys those
-    rows touch only, from the stored rows of those keys (reading only the
-    touched buckets), and writes the result to ``results/``.  The current result of a key is the one
-    from the newest batch that touched it (``read_keyed``).  Nothing is dropped
-    for being late.  ``compute`` must treat rows with equal ``ids`` as one, so
-    that rows left behind by a failed attempt of a batch do no harm.
-    """
-
-    def __init__(self, out_dir: str, key: str, ids: list[str], key_of: Callable[[DataFrame], DataFrame],
-                 compute: Callable[[DataFrame], DataFrame], result_key: str, key_buckets: int = 16):
-        self.out_dir = out_dir.rstrip("/")
-        self.key = key
-        self.ids = ids
-        self.key_of = key_of
-        self.compute = compute
-        self.result_key = result_key
-        self.key_buckets = key_buckets
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        inputs, results = f"{self.out_dir}/inputs", f"{self.out_dir}/results"
-        bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.key_buckets)).cast("int")
-        keyed = self.key_of(batch.dropDuplicates(self.ids)).withColumn("_kb", bucket)
-        keyed = keyed.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        schema = keyed.schema
-        keyed.persist()
-        try:
-            buckets = sorted(r[0] for r in keyed.select("_kb").distinct().collect())
-            stored = spark.read.schema(schema).parquet(inputs) if path_exists(spark, inputs) else None
-            # Partition pruning: only the touched buckets of earlier batches are read.
-            seen = None if stored is None else stored.where(F.col("_kb").isin(buckets) & (F.col("_batch") < batch_id))
-            fresh = keyed if seen is None else keyed.join(seen.select(*self.ids, "_kb"), [*self.ids, "_kb"], "left_anti")
-            fresh.write.mode("append").partitionBy("_kb").parquet(inputs)
-        finally:
-            keyed.unpersist()
-        now = spark.read.schema(schema).parquet(inputs).where(F.col("_kb").isin(buckets) & (F.col("_batch") <= batch_id))
-        touched = now.where(F.col("_batch") == batch_id).select(self.key).distinct()
-        rows = now.join(touched, self.key, "left_semi").drop(self.key, "_kb", "_batch")
-        out = self.compute(rows).withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        out.write.parquet(batch_generation(results, batch_id))
-
-
-def read_keyed(spark, out_dir: str, result_key: str) -> DataFrame | None:
-    """The current rows of a ``KeyedRecompute`` job: per key, those of its newest batch."""
-    rows = read_segments(spark, f"{out_dir.rstrip('/')}/results")
-    if rows is None:
-        return None
-    newest = rows.groupBy(result_key).agg(F.max("_batch").alias("_batch"))
-    return rows.join(newest, [result_key, "_batch"], "left_semi").drop("_batch")
-
-
 def read_segments(spark, out_dir: str, before: int | None = None, schema=None) -> DataFrame | None:
     """All committed per-batch segments under ``out_dir`` (ids below ``before``), one folder per batch id.
 

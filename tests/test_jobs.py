@@ -201,8 +201,8 @@ def test_report_without_a_valid_line_is_empty(spark, tmp_dir):
 
 def test_cells_that_print_alike_show_the_newest(spark):
     snap = spark.createDataFrame(
-        [("k", None, "q", 1, "old"), ("k", "", "q", 2, "new"), ("k", "a:b", "c", 3, "x"), ("k", "a", "b:c", 3, "y")],
-        "row_key string, family string, qualifier string, ts bigint, value string")
+        [("k", None, "q", 1, 9, "old"), ("k", "", "q", 2, 1, "new"), ("k", "a:b", "c", 3, 5, "x"), ("k", "a", "b:c", 3, 4, "y")],
+        "row_key string, family string, qualifier string, ts bigint, seq bigint, value string")
     assert cells.row_view(snap).first()["cell_map"] == {":q": "new", "a:b:c": "x"}
 
 

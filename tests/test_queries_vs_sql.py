@@ -52,13 +52,13 @@ PAIRS = {
     "cell_upsert_job": (cells.cell_upsert_job, cells.CELL_UPSERT_SQL),
     "cells_delete_job": (cells.cells_delete_job, cells.CELLS_DELETE_SQL),
     "cells_retain_versions": (cells.cells_retain_versions, cells.CELLS_RETAIN_VERSIONS_SQL),
-    "service_membership_job": (membership.service_membership_sessions, membership.SESSIONS_SQL),
+    "member_sessions": (membership.service_membership_sessions, membership.SESSIONS_SQL),
     "members_live_at": (membership.members_live_at, membership.MEMBERS_LIVE_AT_SQL),
     "live_member_counts": (membership.live_member_counts, membership.LIVE_MEMBER_COUNTS_SQL),
     "member_uptime": (membership.member_uptime, membership.MEMBER_UPTIME_SQL),
-    "node_value_watch_job": (nodes.node_value_changes, nodes.NODE_VALUE_WATCH_SQL),
+    "node_value_changes": (nodes.node_value_changes, nodes.NODE_VALUE_WATCH_SQL),
     "first_node_change": (nodes.first_node_change, nodes.FIRST_NODE_CHANGE_SQL),
-    "node_children_watch_job": (nodes.node_child_list_changes, nodes.NODE_CHILDREN_WATCH_SQL),
+    "node_child_list_changes": (nodes.node_child_list_changes, nodes.NODE_CHILDREN_WATCH_SQL),
     "first_children_change": (nodes.first_children_change, nodes.FIRST_CHILDREN_CHANGE_SQL),
     "node_snapshot": (nodes.node_snapshot, nodes.NODE_SNAPSHOT_SQL),
     "node_lifetimes": (nodes.node_lifetimes, nodes.NODE_LIFETIMES_SQL),

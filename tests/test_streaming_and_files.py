@@ -16,7 +16,7 @@ from loomkit.streaming import (
     current_cell_log,
     current_table,
     file_stream,
-    keyed_table,
+    current_sessions,
     membership_stream,
     HEARTBEAT_SCHEMA,
     word_count_stream,
@@ -73,7 +73,7 @@ def test_membership_stream_counts_late_beats(spark, tmp_dir):
     late = spark.createDataFrame([("m", "h", t0 + timedelta(seconds=5)), ("m", "h", t0)], HEARTBEAT_SCHEMA)
     _run_waves(spark, [early, late], HEARTBEAT_SCHEMA, membership_stream, f"{tmp_dir}/in", f"{tmp_dir}/out",
                f"{tmp_dir}/ck")
-    got = [(r["start_ts"], r["end_ts"], r["beats"]) for r in keyed_table(spark, f"{tmp_dir}/out", "member").collect()]
+    got = [(r["start_ts"], r["end_ts"], r["beats"]) for r in current_sessions(spark, f"{tmp_dir}/out").collect()]
     assert got == [(t0, t0 + timedelta(seconds=16), 3)]
 
 

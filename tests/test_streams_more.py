@@ -12,7 +12,8 @@ from loomkit.streaming import (
     appended_table,
     current_table,
     file_stream,
-    keyed_table,
+    current_child_lists,
+    current_value_changes,
     node_children_watch_stream,
     node_value_watch_stream,
     order_enrichment_stream,
@@ -76,9 +77,9 @@ def test_node_watches_take_late_mutations_into_account(spark, tmp_dir):
     first, second = spark.createDataFrame(rows, schema), spark.createDataFrame(late, schema)
     everything = nodes.mutations(first.unionByName(second))
     out = _waves(spark, [first, second], schema, node_value_watch_stream, f"{tmp_dir}/v")
-    got = keyed_table(spark, out, "path").select("seq", "path", "ts", "op", "old_data", "new_data")
+    got = current_value_changes(spark, out)
     assert _rows(got) == _rows(nodes.value_changes(everything))
     assert {(r["seq"], r["old_data"]) for r in got.collect()} == {(3, "1"), (4, "2")}
     out = _waves(spark, [first, second], schema, node_children_watch_stream, f"{tmp_dir}/c")
-    got = keyed_table(spark, out, "parent").select("seq", "parent", "ts", "op", "children")
+    got = current_child_lists(spark, out)
     assert _rows(got) == _rows(nodes.child_list_changes(everything, nodes.lives(everything)))
