@@ -7,12 +7,12 @@ Parquet copy of the lines or straight from text files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomkit.functions import base_name, split_fields, split_first
 from loomkit.operators.joins import lookup_join
-from loomkit.operators.ordering import with_running_sums
+from loomkit.operators.ordering import stage
 
 LINE_COLUMNS = ("file_path", "line_no", "line")
 
@@ -39,11 +39,11 @@ def _decoded_file_path(root: str):
 def read_text_files(spark: SparkSession, path: str, line_numbers: bool = True) -> DataFrame:
     """Read every text file under ``path`` into a line table.
 
-    Lines end at LF, CRLF or CR.  ``file_path`` is relative to ``path``.  Line
-    numbers come from one global ordered scan over (file, block, place in
-    block), minus the place of each file's first line, so a single huge file
-    is numbered by many tasks; pass ``line_numbers=False`` to skip that pass
-    and get ``line_no`` as NULL.
+    Lines end at LF, CRLF or CR.  ``file_path`` is relative to ``path``.  A line's
+    number is its place in its block of the file plus the lines of the blocks
+    before, so nothing is sorted and a single huge file is numbered by many tasks.
+    The lines are staged for that; pass ``line_numbers=False`` to skip it and get
+    ``line_no`` as NULL.
     """
     raw = (
         spark.read.option("recursiveFileLookup", "true")
@@ -57,10 +57,12 @@ def read_text_files(spark: SparkSession, path: str, line_numbers: bool = True) -
     )
     if not line_numbers:
         return raw.select("file_path", F.lit(None).cast("bigint").alias("line_no"), "line")
-    placed = with_running_sums(raw, [F.asc("file_path"), F.asc("_block"), F.asc("_pos")], {"_n": F.lit(1)})
-    starts = placed.groupBy("file_path").agg(F.min("_n").alias("_first"))
-    numbered = lookup_join(placed, starts, "file_path", how="inner")
-    return numbered.select("file_path", (F.col("_n") - F.col("_first") + 1).alias("line_no"), "line")
+    held = stage(raw, "text_lines")
+    blocks = held.groupBy("file_path", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1
+    numbered = lookup_join(held, blocks.select("file_path", "_block", before.alias("_shift")), ["file_path", "_block"], how="inner")
+    return numbered.select("file_path", (F.col("_pos") + F.col("_shift")).alias("line_no"), "line")
 
 
 def pick_fields(lines: DataFrame, fields: dict[str, tuple[int, str]], sep: str = "\t",
