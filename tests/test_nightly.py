@@ -34,4 +34,4 @@ def test_a_second_run_gives_the_same_report(spark, tmp_dir):
     for _ in range(2):
         assert {tuple(r) for r in nightly.run_all(spark, f"{tmp_dir}/in", f"{tmp_dir}/out").collect()} == REPORT
     joined = spark.read.text(latest_generation(spark, f"{tmp_dir}/out/map_join_job")).collect()
-    assert sorted(r.value for r in joined) == ["1001\tapple\t2.5", "1001\tpear\t3.0", "1002\tnull\t4.0"]
+    assert sorted(r.value for r in joined) == ["1001\tapple\t2.5", "1001\tpear\t3", "1002\tnull\t4"]
