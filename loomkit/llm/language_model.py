@@ -190,7 +190,7 @@ def _score(total: int, distinct: int, others: int, distinct_others: int):
                 codes = np.frombuffer(r.codes, dtype="<i4")
                 starts = np.cumsum(r.sizes) - r.sizes
                 yield pd.DataFrame({
-                    "doc_id": pd.array(r.doc_ids, dtype="Int64"), "held_out": r.held_out, "n_tokens": r.sizes,
+                    "doc_id": list(r.doc_ids), "held_out": r.held_out, "n_tokens": r.sizes,
                     "n_known": np.add.reduceat((counts > 0)[codes].astype(np.int64), starts), "train_tokens": total,
                     "base_score": np.add.reduceat(base[codes], starts),
                     "score": r.chances / _LOG10 + np.add.reduceat(among[codes], starts)})
@@ -207,7 +207,8 @@ def score_documents(docs: DataFrame, held_out, model: WordModel) -> DataFrame:
     its end alone.  Other columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    needed = docs.select(F.col("doc_id").cast("bigint"), "text", held_out.alias("held_out"))
+    # Ids are text on the way through pandas, which would turn whole numbers beside a NULL into inexact ones.
+    needed = docs.select(F.col("doc_id").cast("bigint").cast("string").alias("doc_id"), "text", held_out.alias("held_out"))
     blocks = needed.mapInPandas(_blocks(shared), _BLOCKS)
     blocks = stage(blocks, "word_blocks")
 
@@ -224,10 +225,12 @@ def score_documents(docs: DataFrame, held_out, model: WordModel) -> DataFrame:
     total, frequent = n[0] or 0, n[1] or 0
     distinct = back.agg(F.sum("distinct")).first()[0] or 0
     score = _score(total, distinct, total - frequent, max(0, distinct - len(model.entries)))
-    joined = blocks.select("block", "doc_ids", "held_out", "sizes", "chances", "codes", "frequent").join(back, "block")
-    return joined.drop("distinct").mapInPandas(
-        score, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
+    ids = F.col("doc_ids").cast("array<string>").alias("doc_ids")
+    joined = blocks.select("block", ids, "held_out", "sizes", "chances", "codes", "frequent").join(back, "block")
+    found = joined.drop("distinct").mapInPandas(
+        score, "doc_id string, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
                "base_score double, score double")
+    return found.withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:

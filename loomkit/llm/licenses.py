@@ -148,9 +148,11 @@ def scan_licenses(docs: DataFrame, index: NoticeIndex) -> DataFrame:
             found = pd.DataFrame([shared.value.scan(t) for t in batch["text"]], columns=names, dtype=object)
             yield found.assign(doc_id=batch["doc_id"].array)[["doc_id", *names]]
 
-    schema = ("doc_id bigint, n_words bigint, n_base bigint, first_word bigint, last_word bigint, "
+    schema = ("doc_id string, n_words bigint, n_base bigint, first_word bigint, last_word bigint, "
               "base_labels string, labels string, score double")
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInPandas(scan, schema)
+    # Ids are text on the way through pandas, which would turn whole numbers beside a NULL into inexact ones.
+    found = docs.select(F.col("doc_id").cast("bigint").cast("string").alias("doc_id"), "text").mapInPandas(scan, schema)
+    return found.withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -108,8 +108,7 @@ def _pieces(definition: str, end_id: int, capacity: int):
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "task", "place", "ids"])
-    return frame.astype({"doc_id": "Int64"})
+    return pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "task", "place", "ids"])
 
 
 def pack(docs: DataFrame, definition: str, end_id: int = END_ID, capacity: int = CAPACITY) -> DataFrame:
@@ -123,10 +122,11 @@ def pack(docs: DataFrame, definition: str, end_id: int = END_ID, capacity: int =
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "pieces")
-    cut = docs.select(F.col("doc_id").cast("bigint"), "text").mapInPandas(
+    # Ids are text on the way through pandas, which would turn whole numbers beside a NULL into inexact ones.
+    cut = docs.select(F.col("doc_id").cast("bigint").cast("string").alias("doc_id"), "text").mapInPandas(
         _pieces(definition, end_id, capacity),
-        "doc_id bigint, piece int, start bigint, length bigint, task int, place bigint, ids binary")
-    cut.write.option("compression", "zstd").parquet(path)
+        "doc_id string, piece int, start bigint, length bigint, task int, place bigint, ids binary")
+    cut.withColumn("doc_id", F.col("doc_id").cast("bigint")).write.option("compression", "zstd").parquet(path)
     pieces = spark.read.parquet(path)
 
     # A piece's number among all of its length: those of earlier tasks, then its place in its own.

@@ -56,7 +56,8 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
     their texts.  Other columns are not read.
     """
     ordered = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange("doc_id")
-    ordered = ordered.sortWithinPartitions("doc_id", "text")
+    # Ids are text on the way through pandas, which would turn whole numbers beside a NULL into inexact ones.
+    ordered = ordered.sortWithinPartitions("doc_id", "text").select(F.col("doc_id").cast("string").alias("doc_id"), "text")
     schema = "segment int, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, data binary"
     coded = ordered.mapInPandas(_encode_segments(definition, end_id), schema)
     coded.withColumn("part", F.spark_partition_id()).write.parquet(path)
@@ -69,7 +70,7 @@ def _decode_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ends = 4 * np.cumsum(row.lengths)
             texts = [data[b - 4 * n : b] for b, n in zip(ends.tolist(), row.lengths)]
             starts = row.before + ends // 4 - row.lengths
-            yield pd.DataFrame({"doc_id": pd.array(row.doc_ids, dtype="Int64"), "start": starts, "ids": texts})
+            yield pd.DataFrame({"doc_id": list(row.doc_ids), "start": starts, "ids": texts})
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -83,8 +84,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("part", "segment").rowsBetween(Window.unboundedPreceding, -1)
     before = segments.select("part", "segment", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("before"))
     placed = lookup_join(segments, before, ["part", "segment"], how="inner")
-    columns = placed.select("before", "doc_ids", "lengths", "data")
-    return columns.mapInPandas(_decode_segments, "doc_id bigint, start bigint, ids binary")
+    columns = placed.select("before", F.col("doc_ids").cast("array<string>").alias("doc_ids"), "lengths", "data")
+    found = columns.mapInPandas(_decode_segments, "doc_id string, start bigint, ids binary")
+    return found.withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def tokenized_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

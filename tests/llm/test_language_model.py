@@ -33,7 +33,7 @@ def test_counts_and_scores(spark, monkeypatch):
     rng = random.Random(5)
     words = [f"w{int(rng.paretovariate(0.7))}" for _ in range(4000)]
     rows = [(i, " ".join(words[i * 20 : i * 20 + 20]).title() + "\x0bnew word", "x") for i in range(200)]
-    rows += [(None, "w1 w2", None), (500, None, "x"), (501, "", "x"), (502, "w1 " * 3000, "x"), (3, "w1", "x")]
+    rows += [(None, "w1 w2", None), (500, None, "x"), (501, "", "x"), (2**53 + 1, "w1 " * 3000, "x"), (3, "w1", "x")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, score string")
     held_out = F.coalesce(F.col("doc_id") % 7 == 2, F.lit(False))
     found = score_documents(docs, held_out, train(docs.where(~held_out))).collect()

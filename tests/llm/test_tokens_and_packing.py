@@ -54,7 +54,7 @@ def test_damage_is_noticed():
 
 
 def odd_docs(spark):
-    rows = [(i % 14, t, "x") for i, t in enumerate(ODD)] + [(None, "no id", None), (50, "word " * 3000, None)]
+    rows = [(i % 14, t, "x") for i, t in enumerate(ODD)] + [(None, "no id", None), (2**53 + 1, "large id", None), (50, "word " * 3000, None)]
     return rows, spark.createDataFrame(rows, SCHEMA)
 
 
