@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from loomkit.operators import connected_components, lookup_join, stage
+from loomkit.llm.row_marks import FILE, ROW, rows_at, with_places
+from loomkit.operators import connected_components, stage
+from loomkit.operators.joins import DEFAULT_MAX_BROADCAST_BYTES
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -86,26 +88,9 @@ def close_pairs(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return a.join(b, same_cell & near).select(F.col("a.bits").alias("a"), F.col("b.bits").alias("b")).distinct()
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
-    """One row per document: ``doc_id, bits, component_id, stays``.
-
-    ``stays`` marks the rows that can stand for their group: those with its
-    smallest ``doc_id`` and, of the fingerprints that have this id, the smallest.
-    Groups are told apart by their links, not by ``component_id``.
-    """
-    marked = stage(fingerprints(docs, shingle_words), "fingerprints")
-    codes = stage(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "codes")
-    roots = stage(connected_components(close_pairs(codes, max_bits)).withColumnRenamed("node", "bits"), "roots")
-    linked = roots.join(codes, "bits")
-    first = F.min(F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "bits"))
-    least = stage(linked.groupBy("root").agg(first.alias("least")), "least_ids")
-    named = stage(roots.join(least, "root").select("bits", F.col("least.first_id").alias("least_id"),
-                                                   (F.col("bits") == F.col("least.bits")).alias("leads")), "named")
-    groups = stage(codes.join(named, "bits", "left")
-                   .select("bits", F.coalesce("least_id", "first_id").alias("component_id"),
-                           F.coalesce("leads", F.lit(True)).alias("leads")), "groups")
-    stays = F.col("leads") & F.col("doc_id").eqNullSafe(F.col("component_id"))
-    return marked.join(groups, "bits").select("doc_id", "bits", "component_id", stays.alias("stays"))
+def _roots(codes: DataFrame, max_bits: int) -> DataFrame:
+    """``bits, root``: the smallest fingerprint that each linked one can reach."""
+    return stage(connected_components(close_pairs(codes, max_bits)).withColumnRenamed("node", "bits"), "roots")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -118,31 +103,33 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     are not read.  No pair is ever built for copies: equal fingerprints are one
     node of the link graph.
     """
+    marked = stage(fingerprints(docs, shingle_words), "fingerprints")
+    codes = stage(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "codes")
+    roots = _roots(codes, max_bits)
+    least = stage(roots.join(codes, "bits").groupBy("root").agg(F.min("first_id").alias("least_id")), "least_ids")
+    named = stage(roots.join(least, "root").select("bits", "least_id"), "named")
+    groups = stage(codes.join(named, "bits", "left")
+                   .select("bits", F.coalesce("least_id", "first_id").alias("component_id")), "groups")
     digits = F.lower(F.lpad(F.hex("bits"), 16, "0"))
-    return _grouped(docs, shingle_words, max_bits).select("doc_id", digits.alias("fingerprint"), "component_id")
+    return marked.join(groups, "bits").select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
-def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+                       max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """The rows of ``docs`` without near duplicates: the smallest ``doc_id`` of each group stays, in one row.
 
-    All columns are kept as they are.  Rows whose ``doc_id`` is NULL stay only if
-    their whole group has no id, one row for each such group.  Different texts
-    that share an id are told apart by their fingerprints, which are worked out
-    again for these rows only.  Texts are shuffled only for them, or if the ids
-    that stay are too many to broadcast.
+    All columns are kept as they are.  A row whose ``doc_id`` is NULL stays only
+    if its whole group has no id.  Different texts that share an id, or have none,
+    are rows of their own.  ``docs`` is best a table of Parquet files (see
+    ``row_marks.with_places``): it is read twice, and no text is shuffled.
     """
-    groups = stage(_grouped(docs, shingle_words, max_bits), "grouped")
-    ids = stage(groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.bool_or("stays").alias("stays"))
-                .where("stays"), "kept_ids")
-    same = docs["doc_id"].eqNullSafe(F.col("_kept"))
-    single = lookup_join(docs, ids.where("rows = 1").select(F.col("doc_id").alias("_kept")), same, how="left_semi")
-    repeated = ids.where("rows > 1").select(F.col("doc_id").alias("_kept"))
-    leading = groups.where("stays").select(F.col("doc_id").alias("_kept"), F.col("bits").alias("_leads"))
-    leading = stage(lookup_join(leading, repeated.withColumnRenamed("_kept", "_id"),
-                                F.col("_kept").eqNullSafe(F.col("_id")), how="left_semi").distinct(), "leading")
-    shared = lookup_join(docs, repeated, same, how="left_semi").withColumn("_bits", _bits(shingle_words))
-    one = lookup_join(shared, leading, same & (F.col("_bits") == F.col("_leads")), how="left_semi")
-    return single.union(one.dropDuplicates(["doc_id", "_bits"]).drop("_bits"))
+    placed = with_places(docs)
+    marked = placed.select("doc_id", _bits(shingle_words).alias("bits"), FILE, ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", FILE, ROW)).alias("first")
+    codes = stage(marked.groupBy("bits").agg(first), "codes")
+    grouped = codes.join(_roots(codes.select("bits"), max_bits), "bits", "left")
+    kept = grouped.groupBy(F.coalesce("root", "bits").alias("group")).agg(F.min("first").alias("first"))
+    return rows_at(placed, kept.select("first.*"), max_broadcast_bytes)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,12 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loomkit.llm.row_marks import FILE, ROW, join_by_file, with_places
 from loomkit.llm.tokens import tokenizer_definition, word_encoder
-from loomkit.operators import lookup_join
+from loomkit.operators import stage
+from loomkit.operators.joins import DEFAULT_MAX_BROADCAST_BYTES
 from loomkit.session import scratch_path
 
 CAPACITY = 1024
@@ -89,7 +90,7 @@ def _pieces(definition: str, end_id: int, capacity: int):
     """Tokenize whole texts and cut them; a piece is numbered among those of its length in its task."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, task, seen = word_encoder(definition), TaskContext.get().partitionId(), defaultdict(int)
+        encoder, seen = word_encoder(definition), defaultdict(int)
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch["doc_id"].array, encoder.encode(batch["text"].tolist())):
@@ -97,7 +98,7 @@ def _pieces(definition: str, end_id: int, capacity: int):
                 first = len(ids) % capacity or capacity
                 cuts = [0, *range(first, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    rows.append((doc_id, piece, a, b - a, task, seen[b - a], ids[a:b].tobytes()))
+                    rows.append((doc_id, piece, a, b - a, seen[b - a], ids[a:b].tobytes()))
                     seen[b - a] += 1
                 if len(rows) >= 4_000:
                     yield _frame(rows)
@@ -108,10 +109,11 @@ def _pieces(definition: str, end_id: int, capacity: int):
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "task", "place", "ids"])
+    return pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "place", "ids"])
 
 
-def pack(docs: DataFrame, definition: str, end_id: int = END_ID, capacity: int = CAPACITY) -> DataFrame:
+def pack(docs: DataFrame, definition: str, end_id: int = END_ID, capacity: int = CAPACITY,
+         max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """Pack all texts: one row per piece, with its ids and its place.
 
     Returns ``doc_id, piece, start, length, ids, sequence_id, offset``; ``ids``
@@ -125,18 +127,19 @@ def pack(docs: DataFrame, definition: str, end_id: int = END_ID, capacity: int =
     # Ids are text on the way through pandas, which would turn whole numbers beside a NULL into inexact ones.
     cut = docs.select(F.col("doc_id").cast("bigint").cast("string").alias("doc_id"), "text").mapInPandas(
         _pieces(definition, end_id, capacity),
-        "doc_id string, piece int, start bigint, length bigint, task int, place bigint, ids binary")
-    cut.withColumn("doc_id", F.col("doc_id").cast("bigint")).write.option("compression", "zstd").parquet(path)
-    pieces = spark.read.parquet(path)
+        "doc_id string, piece int, start bigint, length bigint, place bigint, ids binary")
+    cut.withColumn("doc_id", F.col("doc_id").cast("bigint")).write.option("compression", "zstd").option(
+        "maxRecordsPerFile", 0).parquet(path)
+    pieces = with_places(spark.read.parquet(path)).drop(ROW)  # every task wrote one file
 
-    # A piece's number among all of its length: those of earlier tasks, then its place in its own.
-    per_task = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))
-    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_task.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    numbered = lookup_join(pieces, before, ["length", "task"], how="inner")
+    # A piece's number among all of its length: those of earlier files, then its place in its own.
+    per_file = stage(pieces.groupBy("length", FILE).agg(F.count(F.lit(1)).alias("n")), "piece_counts")
+    earlier = Window.partitionBy("length").orderBy(FILE).rowsBetween(Window.unboundedPreceding, -1)
+    before = per_file.select("length", FILE, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    numbered = join_by_file(pieces, before, ["length"], max_broadcast_bytes)
 
     # One row per length at most comes to the driver, and a few per length go back.
-    counts = {r.length: r.n for r in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    counts = {r.length: r.n for r in per_file.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     slots = spark.createDataFrame(_slots(layouts(counts, capacity)),
                                   "length bigint, low bigint, high bigint, sequence bigint, offset bigint")
     number = F.col("before") + F.col("place")

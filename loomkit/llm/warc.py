@@ -18,7 +18,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.operators import lookup_join, stage
+from loomkit.llm.row_marks import FILE, ROW, rows_at, with_places
+from loomkit.operators import stage
+from loomkit.operators.joins import DEFAULT_MAX_BROADCAST_BYTES
 from loomkit.session import scratch_path
 
 LEAST_REVISIT_BYTES = 100  # shorter payloads are stored again rather than referred to
@@ -32,23 +34,31 @@ RECORDS = ("page_id bigint, record_type string, refers_to bigint, url string, pa
            "payload_bytes bigint, payload binary")
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
+def write_archives(pages: DataFrame, path: str, max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> None:
     """Write one record per row of ``pages`` (``page_id, url, html``) to new archives in ``path``.
 
     Of pages with the same payload of at least ``LEAST_REVISIT_BYTES`` bytes, the
     one with the smallest ``page_id`` is stored and the others refer to it; rows
     that repeat that ``page_id`` are stored too.  A NULL ``html`` is an empty
     payload; a NULL ``page_id`` can refer to others but is never referred to.
+    Payloads aren't shuffled: stored pages are written as they are scanned, and
+    revisits, which need no payload, go to archives of their own.
     """
     html = F.coalesce("html", F.lit(""))
-    pages = pages.select(F.col("page_id").cast("bigint"), "url", html.alias("html"), F.sha2(html, 256).alias("digest"))
-    digests = pages.where(F.octet_length("html") >= LEAST_REVISIT_BYTES).select("page_id", "digest")
-    copied = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
-    first = stage(copied.where("n > 1 and refers_to is not null").drop("n"), "first_pages")
-    revisits = digests.join(first, "digest").where("not page_id <=> refers_to").distinct()
-    revisits = stage(revisits.toDF("_digest", "_page_id", "refers_to"), "revisits")
-    same = (pages["digest"] == F.col("_digest")) & pages["page_id"].eqNullSafe(F.col("_page_id"))
-    records = lookup_join(pages, revisits, same)
+    pages = with_places(pages.select(F.col("page_id").cast("bigint"), "url", "html"))
+    pages = pages.withColumn("html", html).withColumn("digest", F.sha2(html, 256)).withColumn("bytes", F.octet_length(html))
+    known = stage(pages.drop("html"), "page_digests")
+    copied = known.where(F.col("bytes") >= LEAST_REVISIT_BYTES).groupBy("digest").agg(
+        F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
+    first = copied.where("n > 1 and refers_to is not null").drop("n")
+    revisits = stage(known.join(first, "digest").where("not page_id <=> refers_to"), "revisits")
+    stored = rows_at(pages, known.join(revisits, [FILE, ROW], "left_anti"), max_broadcast_bytes)
+    _write_records(stored.withColumn("refers_to", F.lit(None).cast("bigint")), f"{path}/responses")
+    _write_records(revisits.withColumn("html", F.lit("")), f"{path}/revisits")
+
+
+def _write_records(pages: DataFrame, path: str) -> None:
+    """Write one record per row of ``page_id, url, html, digest, bytes, refers_to``."""
 
     def line(name: str, value):
         return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
@@ -58,8 +68,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
     revisited = F.col("refers_to").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"),
-                    line("Content-Length", F.octet_length("html").cast("string")), F.lit("\r\n"))
-    block = F.concat(http, F.when(revisited, "").otherwise(F.col("html")))
+                    line("Content-Length", F.col("bytes").cast("string")), F.lit("\r\n"))
+    block = F.concat(http, F.col("html"))
     url = F.replace(F.replace(F.col("url"), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     record = F.concat(
         F.lit("WARC/1.0\r\n"), line("WARC-Type", F.when(revisited, "revisit").otherwise("response")),
@@ -69,7 +79,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         line("WARC-Refers-To", F.when(revisited, identity(F.col("refers_to")))),
         F.lit("Content-Type: application/http; msgtype=response\r\n"),
         line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block)
-    records.select(record.alias("value")).write.option("lineSep", END).text(path)
+    pages.select(record.alias("value")).write.option("lineSep", END).text(path)
 
 
 def _open(path: str):

@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from loomkit.operators import connected_components
 from loomkit.llm.near_duplicates import close_pairs, fingerprint, keep_one_per_group, near_duplicate_groups
+from loomkit.llm.row_marks import rows_at, with_places
 
 SCHEMA = "doc_id bigint, text string, fingerprint string"
 
@@ -89,3 +91,24 @@ def test_different_texts_without_an_id_or_under_one_id_all_stay(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_groups(docs).count() == keep_one_per_group(docs).count() == 0
+
+
+def test_texts_stay_where_they_are_whatever_the_broadcast_limit(spark, tmp_dir):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(300)], k=60)) for _ in range(200)]
+    docs = spark.createDataFrame([(i, texts[i % 200], "x") for i in range(500)], SCHEMA).repartition(7)
+    docs.write.parquet(f"{tmp_dir}/docs")
+    stored = spark.read.parquet(f"{tmp_dir}/docs")
+    for limit in (1 << 27, 10_000):
+        kept = keep_one_per_group(stored.where("doc_id <> 3"), max_broadcast_bytes=limit)
+        assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.doc_id, r.text) for r in kept.collect()) == [
+            (i, texts[i % 200]) for i in sorted({*range(200), 203} - {3})]
+
+
+def test_marked_rows_of_long_files(spark, tmp_dir):
+    spark.range(70_000).coalesce(1).write.parquet(f"{tmp_dir}/ids")
+    placed = with_places(spark.read.parquet(f"{tmp_dir}/ids"))
+    chosen = F.col("id").isin(0, 7, 8, 32_767, 32_768, 65_535, 65_536, 69_999)
+    found = rows_at(placed, placed.where(chosen).select("_file", "_row"))
+    assert sorted(r.id for r in found.collect()) == [0, 7, 8, 32_767, 32_768, 65_535, 65_536, 69_999]

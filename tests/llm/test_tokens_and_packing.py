@@ -85,10 +85,11 @@ def test_layouts_hold_all_pieces_and_waste_little():
         assert sum(n for _, n in found) <= 1.05 * sum(s * n for s, n in counts.items()) / 1024 + 1
 
 
-def test_packed_sequences_are_gapless_and_complete(spark):
+@pytest.mark.parametrize("limit", [1 << 27, 3_000])  # bytes that a broadcast may take
+def test_packed_sequences_are_gapless_and_complete(spark, limit):
     rows, docs = odd_docs(spark)
     name = definition("byte_bpe_50k.json")
-    found = pack(docs, name, capacity=64).collect()
+    found = pack(docs, name, capacity=64, max_broadcast_bytes=limit).collect()
     sequences = defaultdict(list)
     for r in found:
         assert len(r.ids) == 4 * r.length

@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from loomkit.llm import nearest_vectors
@@ -39,12 +40,13 @@ def test_fewer_vectors_than_asked_for(spark):
     assert top_inner_products(whole_vectors(vectors.limit(0)), F.lit(True)).count() == 0
 
 
-def test_archives_give_back_every_page(spark, tmp_dir):
+@pytest.mark.parametrize("limit", [1 << 27, 9_000])  # bytes that a broadcast may take
+def test_archives_give_back_every_page(spark, tmp_dir, limit):
     page = "<p>é\r\n\r\nWARC/1.0\r\n" * 20
     rows = [(5, "http://a/", page), (3, "http://b/\r\nX: y", page), (9, None, page), (None, "http://c/", page), (3, "http://b/", page),
             (4, "http://d/", "short"), (2, "http://e/", "short"), (7, "http://f/", None), (8, "http://g/", "x" * 5_000_000)]
     pages = spark.createDataFrame([(*r, "z") for r in rows], "page_id bigint, url string, html string, payload string")
-    write_archives(pages, f"{tmp_dir}/archives")
+    write_archives(pages, f"{tmp_dir}/archives", max_broadcast_bytes=limit)
     index = index_archives(spark, f"{tmp_dir}/archives").cache()
     found = read_records(index).collect()
     key = lambda r: (str(r[0]), str(r[3]), str(r[1]))
