@@ -14,8 +14,8 @@ HIDDEN = 20
 CLASSES = 32
 VOCABULARY = 1024  # words with predictions of their own; all others share one entry
 WINDOW = 32
-LANES = 64
-STEP = 0.01
+LANES = 256
+STEP = 0.03
 END, OTHER = 0, 1  # entries of the end of a text and of all words outside the vocabulary
 
 
