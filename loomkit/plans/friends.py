@@ -92,6 +92,15 @@ def friend_groups(edges: DataFrame) -> DataFrame:
     return found.select("uid", "group_id", F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"))
 
 
+def _passed_on(edges: DataFrame, state: DataFrame) -> DataFrame:
+    """What every listed user receives from those who list it: ``dst, received``.
+
+    Both sides are shuffled: a broadcast in every round would add up on the driver.
+    """
+    shares = state.where("listed is not null").select(F.col("uid").alias("src"), (F.col("influence") / F.col("listed")).alias("share"))
+    return edges.join(shares.hint("merge"), "src").groupBy("dst").agg(F.sum("share").alias("received"))
+
+
 def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
     """The PageRank of every user over distinct edges ``src -> dst``: ``uid, influence``, adding up to 1.
 
@@ -110,8 +119,7 @@ def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5)
     moved = 1.0
     while moved > tolerance:
         idle = state.where("listed is null").agg(F.sum("influence")).first()[0] or 0.0
-        passed = edges.join(state, edges["src"] == state["uid"]).groupBy("dst").agg(
-            F.sum(F.col("influence") / F.col("listed")).alias("received"))
+        passed = _passed_on(edges, state).hint("merge")
         score = (1 - damping) / n + damping * (F.coalesce("received", F.lit(0.0)) + idle / n)
         state = stage(state.join(passed, F.col("uid") == F.col("dst"), "left").select(
             "uid", "listed", score.alias("influence"), F.abs(score / F.col("influence") - 1).alias("moved")), "influence")

@@ -53,3 +53,18 @@ def test_influence_solves_its_equation(spark, case):
 def test_no_edges(spark):
     none = spark.createDataFrame([], "src string, dst string")
     assert friends.friend_groups(none).count() == friends.influence(none).count() == 0
+
+
+def test_influence_is_never_broadcast(spark, monkeypatch):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("a", "c")], "src string, dst string")
+    rounds, stage = [], friends.stage
+
+    def staged(df, name):
+        if name == "influence":
+            df.collect()  # adaptive execution has now chosen the joins
+            rounds.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage(df, name)
+
+    monkeypatch.setattr(friends, "stage", staged)
+    assert friends.influence(edges).count() == 3
+    assert rounds and all("SortMergeJoin" in plan and "BroadcastHashJoin" not in plan for plan in rounds)
