@@ -27,10 +27,14 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LINE_COLUMNS)
 
 
-def _decoded_file_path(root: str):
+def _decoded(uri):
+    """A file's path from its URI form, in which Spark reports it."""
+    return F.url_decode(F.regexp_replace(uri, "\\+", "%2B"))
+
+
+def _decoded_file_path(root: str, uri="_metadata.file_path"):
     """The file's path relative to ``root``, decoded from the URI form."""
-    uri = F.col("_metadata.file_path")
-    decoded = F.url_decode(F.regexp_replace(uri, "\\+", "%2B"))
+    decoded = _decoded(uri)
     prefix = root.rstrip("/") + "/"
     rel = F.when(F.instr(decoded, prefix) > 0, F.substring_index(decoded, prefix, -1)).otherwise(decoded)
     return rel
@@ -42,7 +46,7 @@ def read_text_files(spark: SparkSession, path: str, line_numbers: bool = True) -
     Lines end at LF, CRLF or CR.  ``file_path`` is relative to ``path``.  A line's
     number is its place in its block of the file plus the lines of the blocks
     before, so nothing is sorted and a single huge file is numbered by many tasks.
-    The lines are staged for that; pass ``line_numbers=False`` to skip it and get
+    The lines are staged for that, and paths are decoded once per block; pass ``line_numbers=False`` to skip it and get
     ``line_no`` as NULL.
     """
     raw = (
@@ -50,18 +54,19 @@ def read_text_files(spark: SparkSession, path: str, line_numbers: bool = True) -
         .text(path)
         .select(
             F.col("value").alias("line"),
-            _decoded_file_path(path).alias("file_path"),
+            F.col("_metadata.file_path").alias("_uri"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_pos"),
         )
     )
     if not line_numbers:
-        return raw.select("file_path", F.lit(None).cast("bigint").alias("line_no"), "line")
+        return raw.select(_decoded_file_path(path, "_uri").alias("file_path"), F.lit(None).cast("bigint").alias("line_no"), "line")
     held = stage(raw, "text_lines")
-    blocks = held.groupBy("file_path", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = held.groupBy("_uri", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_uri").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1
-    numbered = lookup_join(held, blocks.select("file_path", "_block", before.alias("_shift")), ["file_path", "_block"], how="inner")
+    shifts = stage(blocks.select("_uri", "_block", _decoded_file_path(path, "_uri").alias("file_path"), before.alias("_shift")), "text_blocks")
+    numbered = lookup_join(held, shifts, ["_uri", "_block"], how="inner")
     return numbered.select("file_path", (F.col("_pos") + F.col("_shift")).alias("line_no"), "line")
 
 
@@ -97,18 +102,15 @@ def key_value(lines: DataFrame, sep: str = "\t", keep: tuple[str, ...] = ()) ->
     return lines.select(*keep, key.alias("key"), value.alias("value"))
 
 
-def _empty_file_paths(spark: SparkSession, path: str) -> list[str]:
-    """Paths of the zero-length files under ``path`` (a listing, as Spark's own file index makes)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found, it = [], fs.listFiles(hpath, True)
-    while it.hasNext():
-        status = it.next()
-        name = status.getPath().getName()
-        if status.getLen() == 0 and not name.startswith((".", "_")):
-            found.append(status.getPath().toString())
-    return found
+def _empty_files(found: DataFrame) -> DataFrame:
+    """The files that Spark listed for ``found`` but gives no row for: ``path, length, content``.
+
+    The names come from Spark's own listing in one call, and the others are taken off by a join.
+    """
+    plain = F.regexp_replace(_decoded("uri"), "^file:///", "file:/")
+    listed = found.sparkSession.createDataFrame([(uri,) for uri in found.inputFiles()], "uri string").select(plain.alias("path"))
+    empty = listed.join(found.select("path"), "path", "left_anti")
+    return empty.select("path", F.lit(0).cast("bigint").alias("length"), F.lit(b"").alias("content"))
 
 
 def read_whole_files(spark: SparkSession, path: str, keep_empty: bool = True) -> DataFrame:
@@ -116,16 +118,13 @@ def read_whole_files(spark: SparkSession, path: str, keep_empty: bool = True) ->
 
     Columns: ``file_path`` (relative to ``path``), ``file_name`` (base name),
     ``length`` and ``content``.  Spark's ``binaryFile`` source skips
-    zero-length files; with ``keep_empty`` they are added back from a listing
-    of the folder, so only their names pass through the driver.
+    zero-length files; with ``keep_empty`` they are added back from its listing
+    of the folder, so only file names pass through the driver.
     """
-    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    df = df.select("path", F.col("length").cast("bigint").alias("length"), "content")
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    df = found.select("path", F.col("length").cast("bigint").alias("length"), "content")
     if keep_empty:
-        empties = _empty_file_paths(spark, path)
-        if empties:
-            extra = spark.createDataFrame([(p, 0, bytearray()) for p in empties], "path string, length bigint, content binary")
-            df = df.unionByName(extra)
+        df = df.unionByName(_empty_files(found))
     root = path.rstrip("/") + "/"
     # binaryFile's path column is the plain path (unlike _metadata.file_path, it is not URL-encoded).
     raw = F.col("path")

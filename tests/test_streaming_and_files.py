@@ -116,6 +116,24 @@ def test_text_files_and_whole_files_round_trip(spark, tmp_dir):
     assert all(r["md5"] == hashlib.md5(back[r["file_name"]]).hexdigest() for r in listing)
 
 
+def test_empty_files_are_found_without_asking_for_each_file(spark, tmp_dir, monkeypatch):
+    from py4j.java_gateway import GatewayClient
+
+    calls, send = [], GatewayClient.send_command
+    monkeypatch.setattr(GatewayClient, "send_command", lambda self, *a, **k: calls.append(1) or send(self, *a, **k))
+    used = []
+    for n in (10, 210):
+        os.makedirs(f"{tmp_dir}/{n}")
+        for i in range(n):
+            with open(f"{tmp_dir}/{n}/{i}", "w") as f:
+                f.write("" if i % 5 == 0 else "x")
+        calls.clear()
+        whole = read_whole_files(spark, f"{tmp_dir}/{n}")
+        used.append(len(calls))
+        assert whole.where("length = 0").count() == n // 5
+    assert used[1] - used[0] < 3 * 200  # a name each, and no more
+
+
 def test_slices_are_written_and_stop_at_end_of_file(spark, tmp_dir):
     df = spark.createDataFrame([("x/nine.bin", bytes(range(9))), ("y/empty.bin", b"")], "file_path string, content binary")
     sliced = files.slices(df, 2, 100)
