@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomkit.functions import split_first
-from loomkit.operators import connected_components, lookup_join, pairs_within_group, stage, top_n_ranked
+from loomkit.operators import (
+    connected_components,
+    lookup_join,
+    pairs_within_group,
+    stage,
+    top_n_ranked,
+    with_seq_no,
+)
 from loomkit.session import apply_recommended_conf, scratch_path
 from loomkit.sinks import join_list, new_generation, write_delimited
 from loomkit.sources import read_line_table
@@ -29,9 +36,9 @@ def reverse_adjacency(edges: DataFrame) -> DataFrame:
     return edges.groupBy("dst").agg(F.sort_array(F.collect_list("src")).alias("sources"))
 
 
-def shared_friend_pairs(edges: DataFrame) -> DataFrame:
-    """One row ``a, b, dst`` per pair ``a < b`` of users that both list ``dst``."""
-    return pairs_within_group(edges, group="dst", member="src", is_set=True)
+def shared_friend_pairs(edges: DataFrame, without: DataFrame | None = None) -> DataFrame:
+    """One row ``a, b, dst`` per pair ``a < b`` of users that both list ``dst``; see ``pairs_within_group`` for ``without``."""
+    return pairs_within_group(edges, group="dst", member="src", is_set=True, without=without)
 
 
 def common_friends(edges: DataFrame) -> DataFrame:
@@ -39,9 +46,16 @@ def common_friends(edges: DataFrame) -> DataFrame:
     return shared_friend_pairs(edges).groupBy("a", "b").agg(F.sort_array(F.collect_list("dst")).alias("common"))
 
 
-def common_friend_counts(edges: DataFrame) -> DataFrame:
-    """Per pair ``a < b``, how many friends both list (partial counts, no lists built)."""
-    return shared_friend_pairs(edges).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_common"))
+def common_friend_counts(edges: DataFrame, without: DataFrame | None = None) -> DataFrame:
+    """Per pair ``a < b``, how many friends both list (partial counts, no lists built).
+
+    With ``without``, a table of ordered pairs ``a, b``, every pair that is not in it is counted both ways.
+    """
+    pairs = shared_friend_pairs(edges, without)
+    if without is None:
+        return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_common"))
+    counts = pairs.groupBy("a", "part", "b").agg(F.count("dst").alias("n_common"), F.count(F.lit(1)).alias("rows"))
+    return counts.where("n_common = rows").select("a", "b", "n_common")
 
 
 def mutual_pairs(edges: DataFrame) -> DataFrame:
@@ -53,18 +67,16 @@ def mutual_pairs(edges: DataFrame) -> DataFrame:
 
 def suggestions(edges: DataFrame, per_user: int = 5) -> DataFrame:
     """Per user, up to ``per_user`` users not yet listed, by shared friends then id."""
-    counts = common_friend_counts(edges)
-    # Each pair suggests in both directions; one generator, so the pairs are built once.
-    directions = F.array(
-        F.struct(F.col("a").alias("uid"), F.col("b").alias("suggestion"), "n_common"),
-        F.struct(F.col("b").alias("uid"), F.col("a").alias("suggestion"), "n_common"),
-    )
-    both = counts.select(F.inline(directions))
-    listed = edges.select(F.col("src").alias("uid"), F.col("dst").alias("suggestion"))
-    fresh = both.join(listed, ["uid", "suggestion"], "left_anti")
+    # Numbers in the order of the ids stand for them while pairs are counted and ranked.
+    named = stage(with_seq_no(users(edges), [F.asc("uid")], "no"), "numbered_users")
+    numbered = edges.join(named.toDF("src_no", "src"), "src").join(named.toDF("dst_no", "dst"), "dst")
+    numbered = stage(numbered.select(F.col("src_no").alias("src"), F.col("dst_no").alias("dst")), "numbered_edges")
+    fresh = common_friend_counts(numbered, without=numbered.toDF("a", "b")).toDF("uid", "suggestion", "n_common")
     w = Window.partitionBy("uid").orderBy(F.desc("n_common"), F.asc("suggestion"))
     ranked = fresh.withColumn("rank_no", F.row_number().over(w)).where(F.col("rank_no") <= per_user)
-    return ranked.select("uid", F.col("rank_no").cast("int"), "suggestion", "n_common")
+    found = ranked.toDF("uid_no", "suggestion_no", "n_common", "rank_no").join(named.toDF("uid_no", "uid"), "uid_no")
+    found = found.join(named.toDF("suggestion_no", "suggestion"), "suggestion_no")
+    return found.select("uid", F.col("rank_no").cast("int"), "suggestion", "n_common")
 
 
 def most_listed(edges: DataFrame, n: int = 20) -> DataFrame:

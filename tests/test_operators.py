@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from loomkit.operators import (
@@ -106,6 +108,22 @@ def test_pairs_within_group_matches_brute_force_with_hot_groups(spark):
     assert got == want
 
 
+def test_pairs_both_ways_mark_known_ones_and_are_counted_without_another_shuffle(spark):
+    # Small limits, so that groups have several lists and members several parts.
+    rows = [(0, m) for m in range(40)] + [(g, m) for g in range(1, 9) for m in range(g, 40, g)] + [(99, 5)]
+    known = [(a, (a * 7) % 40) for a in range(40)]
+    df, left_out = spark.createDataFrame(rows, "g int, m int"), spark.createDataFrame(known, "a int, b int")
+    pairs = pairs_within_group(df, "g", "m", chunk=7, is_set=True, without=left_out, pairs_per_task=50)
+    counts = pairs.groupBy("a", "part", "b").agg(F.count("g").alias("n"), F.count(F.lit(1)).alias("rows"))
+    want = Counter((a, b) for g, a in rows for h, b in rows if g == h and a != b and (a, b) not in known)
+    assert {(r.a, r.b): r.n for r in counts.where("n = rows").collect()} == want
+    assert pairs.select("part").distinct().count() > 1
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    last_shuffle = plan.index("Exchange")
+    assert "REPARTITION_BY_NUM" in plan[last_shuffle:].splitlines()[0]
+    assert "explode(_members" in plan[:last_shuffle]
+
+
 def test_keep_where_drops_rows_and_projects(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "n int, s string")
     got = sorted(tuple(r) for r in keep_where(df, F.col("n") >= 2, ["s", (F.col("n") * 10).alias("m")]).collect())
