@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomkit.session import bound_batches
+
 ERROR_SHARE = 0.05  # edits allowed per character of an item
 LEAST_CHARS = 30  # shorter items are looked for without edits
 LEAST_LETTERS = 15  # about three words; still shorter items can't be told from ordinary prose
@@ -130,6 +132,7 @@ def item_finders(benchmark: DataFrame, error_share: float = ERROR_SHARE) -> Iter
 def _matches(docs: DataFrame, finder: ItemFinder, text: str = "text"):
     """A column with the items found in each text."""
     items = docs.sparkSession.sparkContext.broadcast([(i, t) for i, t, _ in finder.items])
+    bound_batches(docs.sparkSession)
     share = finder.error_share
     made: list[ItemFinder] = []
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.llm.hashing import IntegerIndex
+from loomkit.session import bound_batches
 
 ORDER = 4  # bytes of context
 TRAIN_BYTES = 400_000  # bytes of text that each language learns from
@@ -143,6 +144,7 @@ def with_language(docs: DataFrame, model: LanguageModel, to: str = "language") -
     against the others; ``bits_per_byte`` is the length of the shortest code.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    bound_batches(docs.sparkSession)
 
     @F.pandas_udf("lang_pred string, score double, bits_per_byte double")
     def identify(texts: pd.Series) -> pd.DataFrame:

@@ -23,6 +23,7 @@ from xxhash import xxh64_intdigest
 from loomkit.llm.row_marks import FILE, ROW, rows_at, with_places
 from loomkit.operators import connected_components, stage
 from loomkit.operators.joins import DEFAULT_MAX_BROADCAST_BYTES
+from loomkit.session import bound_batches
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -59,6 +60,7 @@ def _bits(shingle_words: int):
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id, bits``: the fingerprint of every row's text as a signed 64-bit integer."""
+    bound_batches(docs.sparkSession)
     return docs.select("doc_id", _bits(shingle_words).alias("bits"))
 
 
@@ -123,6 +125,7 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
     are rows of their own.  ``docs`` is best a table of Parquet files (see
     ``row_marks.with_places``): it is read twice, and no text is shuffled.
     """
+    bound_batches(docs.sparkSession)
     placed = with_places(docs)
     marked = placed.select("doc_id", _bits(shingle_words).alias("bits"), FILE, ROW)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", FILE, ROW)).alias("first")

@@ -17,7 +17,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,10 +25,11 @@ from loomkit.llm.row_marks import FILE, ROW, join_by_file, with_places
 from loomkit.llm.tokens import tokenizer_definition, word_encoder
 from loomkit.operators import stage
 from loomkit.operators.joins import DEFAULT_MAX_BROADCAST_BYTES
-from loomkit.session import scratch_path
+from loomkit.session import bound_batches, scratch_path
 
 CAPACITY = 1024
 END_ID = 2
+BATCH_IDS = 1 << 20  # that a task hands over at a time
 
 
 def layouts(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[list[int], int]]:
@@ -89,27 +90,38 @@ def layouts(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[list
 def _pieces(definition: str, end_id: int, capacity: int):
     """Tokenize whole texts and cut them; a piece is numbered among those of its length in its task."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen = word_encoder(definition), defaultdict(int)
+        end = np.array([end_id], dtype="<u4")
         for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch["doc_id"].array, encoder.encode(batch["text"].tolist())):
-                ids = np.append(ids, end_id).astype("<u4")
-                first = len(ids) % capacity or capacity
-                cuts = [0, *range(first, len(ids) + 1, capacity)]
-                for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    rows.append((doc_id, piece, a, b - a, seen[b - a], ids[a:b].tobytes()))
-                    seen[b - a] += 1
-                if len(rows) >= 4_000:
-                    yield _frame(rows)
-                    rows = []
-            yield _frame(rows)
+            docs, ids, size = [], [], 0
+            for row, found in enumerate(encoder.encode(batch.column("text"))):
+                docs.append((row, len(found) + 1))
+                ids += [found, end]
+                size += len(found) + 1
+                if size >= BATCH_IDS:
+                    yield _batch(batch.column("doc_id"), docs, np.concatenate(ids), seen, capacity)
+                    docs, ids, size = [], [], 0
+            if docs:
+                yield _batch(batch.column("doc_id"), docs, np.concatenate(ids), seen, capacity)
 
     return run
 
 
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "place", "ids"])
+def _batch(doc_ids: pa.Array, docs: list[tuple[int, int]], ids: np.ndarray, seen: dict[int, int], capacity: int) -> pa.RecordBatch:
+    """The pieces of documents, given as their rows in ``doc_ids`` and their lengths, whose ``ids`` stand in a row."""
+    found = []
+    for row, size in docs:
+        first = size % capacity or capacity
+        for piece, start in enumerate([0, *range(first, size, capacity)]):
+            length = capacity if piece else first
+            found.append((row, piece, start, length, seen[length]))
+            seen[length] += 1
+    row, piece, start, length, place = np.array(found, dtype=np.int64).T
+    ends = np.append(0, 4 * np.cumsum(length)).astype(np.int32)
+    data = pa.Array.from_buffers(pa.binary(), len(found), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4", copy=False))])
+    return pa.record_batch({"doc_id": doc_ids.take(pa.array(row)), "piece": piece.astype(np.int32), "start": start,
+                            "length": length, "place": place, "ids": data})
 
 
 def pack(docs: DataFrame, definition: str, end_id: int = END_ID, capacity: int = CAPACITY,
@@ -124,12 +136,11 @@ def pack(docs: DataFrame, definition: str, end_id: int = END_ID, capacity: int =
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "pieces")
-    # Ids are text on the way through pandas, which would turn whole numbers beside a NULL into inexact ones.
-    cut = docs.select(F.col("doc_id").cast("bigint").cast("string").alias("doc_id"), "text").mapInPandas(
+    bound_batches(spark)
+    cut = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
         _pieces(definition, end_id, capacity),
-        "doc_id string, piece int, start bigint, length bigint, place bigint, ids binary")
-    cut.withColumn("doc_id", F.col("doc_id").cast("bigint")).write.option("compression", "zstd").option(
-        "maxRecordsPerFile", 0).parquet(path)
+        "doc_id bigint, piece int, start bigint, length bigint, place bigint, ids binary")
+    cut.write.option("compression", "zstd").option("maxRecordsPerFile", 0).parquet(path)
     pieces = with_places(spark.read.parquet(path)).drop(ROW)  # every task wrote one file
 
     # A piece's number among all of its length: those of earlier files, then its place in its own.

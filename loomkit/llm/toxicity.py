@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.operators import lookup_join, stage
+from loomkit.session import bound_batches
 
 WIDTHS = (1, 2, 3)
 FILTERS = 6  # per width
@@ -238,6 +239,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, to: str = "toxicity") -
     A NULL or empty text gets the score of a text without words.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    bound_batches(docs.sparkSession)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

@@ -28,6 +28,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
 }
 
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "loomkit") -> SparkSession:
     """A local session for tests and small runs, with the UI off."""
@@ -52,6 +55,17 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def bound_batches(spark: SparkSession, most: int = BATCH_BYTES) -> None:
+    """Hand rows to Python in batches of at most about ``most`` bytes.
+
+    Ten thousand long texts, Spark's usual batch, would take tens or hundreds of
+    megabytes in each running task, several times over.  A limit that the
+    session already has is kept.
+    """
+    if _BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(_BATCH_SETTING, str(most))
+
+
 def size_for_input(spark: SparkSession, input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> int:
     """Size shuffles and scan splits for a job reading ``input_bytes``.
 

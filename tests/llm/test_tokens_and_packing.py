@@ -7,13 +7,16 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loomkit.llm.packing import layouts, pack
 from loomkit.llm.range_coding import decode, encode
 from loomkit.llm.token_files import read_token_files, write_token_files
 from loomkit.llm.tokens import WordEncoder, tokenizer_definition
+from loomkit.session import BATCH_BYTES
 
 ODD = ["", None, " a", "a  b", "a\n\nb.", "x y\tz", "Ünï cöde, a. b.", "don't. İstanbul ǅ", "a ., b", "é́a ́b",
        "한국 어. 漢字, 9a. 12.", "a\x1cb c", "<|endoftext|> a. <|endoftext|>", "x<|endoftext|>y <|EndOfText|>", "a\n. b", "\0 a \0", "it's, we'll. 'S", "a b c"]
@@ -36,6 +39,36 @@ def test_words_encode_as_in_their_text(name, remembered):
         assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_signs_behind_letters_encode_as_in_their_text(name):
+    """Made-up texts of letters, marks and signs in any order; a column of Arrow strings gives the same ids as a list."""
+    rng = random.Random(6)
+    signs = list("abzZ9é'’.,;!?-(×÷İıß") + ["'s", "'ll", "e\u0301", "\ufb1d", "\u0338", "ж", "й", "...", " ", " ", "\n"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(1, 12))) for _ in range(5000)]
+    library = Tokenizer.from_str(definition(name))
+    want = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    encoder = WordEncoder(definition(name))
+    assert [ids.tolist() for ids in encoder.encode(texts)] == want
+    assert [ids.tolist() for ids in encoder.encode(pa.array([*texts, None]))] == [*want, []]
+
+
+def test_a_word_is_remembered_once_with_and_without_signs():
+    encoder = WordEncoder(definition("word_bpe_49k.json"))
+    list(encoder.encode(["word word, word. word; (word) word!"]))
+    assert sum("word" in known for known in encoder.known) <= 2
+
+
+def test_long_texts_reach_python_in_small_batches(spark, tmp_dir):
+    docs = spark.range(0, 200, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("text "), 40_000).alias("text"))
+    pack(docs.limit(0), definition("byte_bpe_50k.json"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [batch.nbytes]})
+
+    assert docs.mapInArrow(sizes, "size bigint").agg(F.max("size")).first()[0] < 2 * BATCH_BYTES
+
+
 @pytest.mark.parametrize("n", [0, 1, 63, 65, 32_769, 100_000])
 def test_coded_segments_round_trip(n):
     rng = np.random.default_rng(n)
