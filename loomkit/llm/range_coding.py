@@ -40,11 +40,22 @@ def frequencies(counts: np.ndarray, precision: int = PRECISION) -> np.ndarray:
     return scaled
 
 
+def _distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids ascending, each id's place among them, and their counts; sorts only where ids are large."""
+    if int(ids.max()) >= max(1 << 16, len(ids)):
+        return np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    places = np.zeros(len(counts), dtype=np.int64)
+    places[symbols] = np.arange(len(symbols))
+    return symbols, places[ids], counts[symbols]
+
+
 def encode(ids: np.ndarray, precision: int = PRECISION) -> bytes:
     """One segment of unsigned 32-bit ids."""
     if not len(ids):
         return np.array([MAGIC, precision, 0, 0, 0, 0, 0], dtype="<u4").tobytes()
-    symbols, which, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    symbols, which, counts = _distinct(ids)
     freq = frequencies(counts, precision)
     start = np.cumsum(freq) - freq
     blocks = -(-len(ids) // BLOCK_IDS)

@@ -12,26 +12,28 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomkit.llm.range_coding import decode, encode
 from loomkit.llm.tokens import tokenizer_definition, word_encoder
 from loomkit.operators import lookup_join
-from loomkit.session import scratch_path
+from loomkit.session import bound_batches, scratch_path
 
 END_ID = 1
 SEGMENT_IDS = 1 << 21  # a segment ends with the document that reaches so many ids
+_SEGMENTS = pa.schema({"segment": pa.int32(), "n_ids": pa.int64(), "doc_ids": pa.list_(pa.int64()),
+                       "lengths": pa.list_(pa.int64()), "data": pa.binary()})
 
 
 def _encode_segments(definition: str, end_id: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, docs, ids, size, segment = word_encoder(definition), [], [], 0, 0
         end = np.array([end_id], dtype=np.uint32)
         for batch in batches:
-            for doc_id, found in zip(batch["doc_id"].array, encoder.encode(batch["text"].tolist())):
-                docs.append((None if pd.isna(doc_id) else int(doc_id), len(found) + 1))
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
+                docs.append((doc_id, len(found) + 1))
                 ids += [found, end]
                 size += len(found) + 1
                 if size >= SEGMENT_IDS:
@@ -43,9 +45,9 @@ def _encode_segments(definition: str, end_id: int):
     return run
 
 
-def _row(segment: int, docs: list[tuple[int | None, int]], ids: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame({"segment": [segment], "n_ids": [len(ids)], "doc_ids": [[d for d, _ in docs]],
-                         "lengths": [[n for _, n in docs]], "data": [encode(ids)]})
+def _row(segment: int, docs: list[tuple[int | None, int]], ids: np.ndarray) -> pa.RecordBatch:
+    row = {"segment": segment, "n_ids": len(ids), "doc_ids": [d for d, _ in docs], "lengths": [n for _, n in docs], "data": encode(ids)}
+    return pa.RecordBatch.from_pylist([row], _SEGMENTS)
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int = END_ID) -> None:
@@ -56,21 +58,20 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
     their texts.  Other columns are not read.
     """
     ordered = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange("doc_id")
-    # Ids are text on the way through pandas, which would turn whole numbers beside a NULL into inexact ones.
-    ordered = ordered.sortWithinPartitions("doc_id", "text").select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+    ordered = ordered.sortWithinPartitions("doc_id", "text")
+    bound_batches(docs.sparkSession)
     schema = "segment int, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, data binary"
-    coded = ordered.mapInPandas(_encode_segments(definition, end_id), schema)
+    coded = ordered.mapInArrow(_encode_segments(definition, end_id), schema)
     coded.withColumn("part", F.spark_partition_id()).write.parquet(path)
 
 
-def _decode_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _decode_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.itertuples(index=False):
-            data = decode(row.data).astype("<u4").tobytes()
-            ends = 4 * np.cumsum(row.lengths)
-            texts = [data[b - 4 * n : b] for b, n in zip(ends.tolist(), row.lengths)]
-            starts = row.before + ends // 4 - row.lengths
-            yield pd.DataFrame({"doc_id": list(row.doc_ids), "start": starts, "ids": texts})
+        for before, doc_ids, lengths, data in zip(*batch.select(["before", "doc_ids", "lengths", "data"]).columns):
+            ids = decode(data.as_buffer()).astype("<u4", copy=False)
+            ends = np.append(0, np.cumsum(lengths.values.to_numpy()))
+            found = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(4 * ends), pa.py_buffer(ids)])
+            yield pa.record_batch({"doc_id": doc_ids.values, "start": before.as_py() + ends[:-1], "ids": found.cast(pa.binary())})
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -84,9 +85,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("part", "segment").rowsBetween(Window.unboundedPreceding, -1)
     before = segments.select("part", "segment", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("before"))
     placed = lookup_join(segments, before, ["part", "segment"], how="inner")
-    columns = placed.select("before", F.col("doc_ids").cast("array<string>").alias("doc_ids"), "lengths", "data")
-    found = columns.mapInPandas(_decode_segments, "doc_id string, start bigint, ids binary")
-    return found.withColumn("doc_id", F.col("doc_id").cast("bigint"))
+    bound_batches(spark)
+    return placed.select("before", "doc_ids", "lengths", "data").mapInArrow(_decode_segments, "doc_id bigint, start bigint, ids binary")
 
 
 def tokenized_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
