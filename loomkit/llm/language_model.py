@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from zlib import compress, decompress
 
 import numpy as np
 import pandas as pd
@@ -68,10 +69,10 @@ def _pieces(shared):
             for text in batch["text"]:
                 found.extend(entries.get(w, OTHER) for w in words_of(text))
                 if len(found) >= PIECE_WORDS:
-                    yield pd.DataFrame({"piece": [number], "entries": [np.array(found, dtype="<i2").tobytes()]})
+                    yield pd.DataFrame({"piece": [number], "entries": [compress(np.array(found, dtype="<i2"), 1)]})
                     found, number = [], number + 1
         if found:
-            yield pd.DataFrame({"piece": [number], "entries": [np.array(found, dtype="<i2").tobytes()]})
+            yield pd.DataFrame({"piece": [number], "entries": [compress(np.array(found, dtype="<i2"), 1)]})
 
     return run
 
@@ -83,7 +84,7 @@ def _learn(shared, step: float):
         start = shared.value.network.flat()
         for batch in batches:
             for pieces in batch["pieces"]:
-                entries = np.concatenate([np.frombuffer(p["entries"], dtype="<i2") for p in pieces]).astype(np.int64)
+                entries = np.concatenate([np.frombuffer(decompress(p["entries"]), dtype="<i2") for p in pieces]).astype(np.int64)
                 network = shared.value.network
                 network.put(start)
                 network.fit(entries, step)
@@ -136,6 +137,24 @@ def train(docs: DataFrame) -> WordModel:
     return model
 
 
+def pack_codes(texts: list[np.ndarray]) -> bytes:
+    """The word codes of texts in a few bits each; their order within a text is lost, as sums don't need it."""
+    text = np.repeat(np.arange(len(texts), dtype=np.int64), [len(t) for t in texts])
+    ordered = np.sort(text << 32 | np.concatenate(texts))
+    steps = np.diff(ordered, prepend=0)
+    first = np.diff(text, prepend=-1) > 0
+    steps[first] = ordered[first] & 0xFFFFFFFF  # a text's first code stands as it is
+    return compress(np.ascontiguousarray(steps.astype("<i4").view(np.uint8).reshape(-1, 4).T), 1)
+
+
+def unpack_codes(packed: bytes, sizes: np.ndarray) -> np.ndarray:
+    """The codes of all texts in a row, ascending in each; every text has at least one."""
+    steps = np.ascontiguousarray(np.frombuffer(decompress(packed), np.uint8).reshape(4, -1).T).view("<i4").reshape(-1)
+    sums = np.cumsum(steps, dtype=np.int64)
+    starts = np.cumsum(sizes) - sizes
+    return sums - np.repeat(sums[starts] - steps[starts], sizes)
+
+
 _BLOCKS = ("block bigint, doc_ids array<bigint>, held_out array<boolean>, sizes array<bigint>, chances array<double>, "
            "codes binary, words array<binary>, counts array<bigint>, frequent binary, n_train bigint, n_frequent bigint")
 
@@ -172,7 +191,7 @@ def _block(model: WordModel, number: int, rows: list[tuple]) -> pd.DataFrame:
         "block": [number], "doc_ids": [[None if pd.isna(r[0]) else int(r[0]) for r in rows]],
         "held_out": [[bool(r[1]) for r in rows]], "sizes": [[len(c) for c in coded]],
         "chances": [model.network.log_likelihoods([entries[c] for c in coded])],
-        "codes": [np.concatenate(coded).astype("<i4").tobytes()], "words": [words], "counts": [counts],
+        "codes": [pack_codes(coded)], "words": [words], "counts": [counts],
         "frequent": [frequent.tobytes()], "n_train": [counts.sum()], "n_frequent": [counts[frequent].sum()]})
 
 
@@ -187,8 +206,7 @@ def _score(total: int, distinct: int, others: int, distinct_others: int):
                 rare = ~np.frombuffer(r.frequent, dtype=bool)
                 base = np.log10((counts + 1) / (total + distinct + 1))
                 among = np.where(rare, np.log10((counts + 1) / (others + distinct_others + 1)), 0)
-                codes = np.frombuffer(r.codes, dtype="<i4")
-                starts = np.cumsum(r.sizes) - r.sizes
+                codes, starts = unpack_codes(r.codes, r.sizes), np.cumsum(r.sizes) - r.sizes
                 yield pd.DataFrame({
                     "doc_id": list(r.doc_ids), "held_out": r.held_out, "n_tokens": r.sizes,
                     "n_known": np.add.reduceat((counts > 0)[codes].astype(np.int64), starts), "train_tokens": total,
@@ -210,7 +228,7 @@ def score_documents(docs: DataFrame, held_out, model: WordModel) -> DataFrame:
     # Ids are text on the way through pandas, which would turn whole numbers beside a NULL into inexact ones.
     needed = docs.select(F.col("doc_id").cast("bigint").cast("string").alias("doc_id"), "text", held_out.alias("held_out"))
     blocks = needed.mapInPandas(_blocks(shared), _BLOCKS)
-    blocks = stage(blocks, "word_blocks")
+    blocks = stage(blocks, "word_blocks", compression="zstd")
 
     words = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "word"))
     words = words.select("block", "place", "word.words", "word.counts")

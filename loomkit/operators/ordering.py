@@ -18,15 +18,15 @@ from loomkit.session import scratch_path
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's place in its partition in the low 33 bits
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write a DataFrame to the shared checkpoint folder and read it back.
 
     Cuts lineage, so that a lost executor or a second action never recomputes
-    (and never re-samples) what came before.
+    (and never re-samples) what came before.  ``options`` are those of Parquet files.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.parquet(path)
 
 

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from loomkit.llm import language_model
-from loomkit.llm.language_model import score_documents, train, words_of
+from loomkit.llm.language_model import pack_codes, score_documents, train, unpack_codes, words_of
 from loomkit.llm.recurrent import END, RecurrentModel
 
 
@@ -61,6 +61,15 @@ def test_all_text_is_learnt_from_in_shards(spark, monkeypatch):
     assert model.network.log_likelihoods([entries])[0] > by_count / 2
 
 
+def test_packed_codes_are_small_and_complete():
+    rng = np.random.default_rng(3)
+    texts = [np.minimum(rng.zipf(1.3, n), 300_000).astype(np.int32) - 1 for n in (1, 700, 2, 30_000, 1, 5000)]
+    packed = pack_codes(texts)
+    found = unpack_codes(packed, np.array([len(t) for t in texts]))
+    assert found.tolist() == [code for t in texts for code in sorted(t.tolist())]
+    assert len(packed) < 2 * len(found)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert score_documents(docs, F.lit(False), train(docs)).count() == 0
