@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 from zlib import compress, decompress
 
 import numpy as np
@@ -67,7 +68,7 @@ def _pieces(shared):
         found = []
         for batch in batches:
             for text in batch["text"]:
-                found.extend(entries.get(w, OTHER) for w in words_of(text))
+                found.extend(map(entries.get, words_of(text), repeat(OTHER)))
                 if len(found) >= PIECE_WORDS:
                     yield pd.DataFrame({"piece": [number], "entries": [compress(np.array(found, dtype="<i2"), 1)]})
                     found, number = [], number + 1
@@ -179,6 +180,7 @@ def _blocks(shared):
 
 
 def _block(model: WordModel, number: int, rows: list[tuple]) -> pd.DataFrame:
+    rows = sorted(rows, key=lambda r: bool(r[1]))  # codes set the order of sums: held-out texts get theirs last
     index: dict[bytes, int] = defaultdict()
     index.default_factory = index.__len__  # a new word gets the next code
     coded = [np.fromiter(map(index.__getitem__, words_of(text)), dtype=np.int32) for *_, text in rows]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import resource
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loomkit.llm import language_model
 from loomkit.llm.language_model import pack_codes, score_documents, train, unpack_codes, words_of
-from loomkit.llm.recurrent import END, RecurrentModel
+from loomkit.llm.recurrent import END, LANES, RecurrentModel
 
 
 def test_a_long_text_is_scored_whole():
@@ -28,6 +29,39 @@ def test_a_long_text_is_scored_whole():
         assert abs(total - found) < 1e-3 * max(1, abs(total))
 
 
+def test_slopes_follow_the_loss():
+    """A small step along the gradient of each kind of weight changes the loss as the gradient says."""
+    model = RecurrentModel(np.ones(300))
+    entries = np.random.default_rng(2).zipf(1.3, (7, LANES)) % 300
+    before, after, start = entries[:-1], entries[1:], np.zeros((LANES, model.weights["gates"].shape[0]), dtype=np.float32)
+
+    def loss() -> float:
+        state, total = start, 0.0
+        for old, new in zip(before, after):
+            state = model._next(state * (old != END)[:, None], old)[0]
+            total -= model._log_chances(state, new).sum()
+        return total / LANES
+
+    slopes, _ = model._slopes(before, after, start)
+    for name, slope in slopes.items():
+        weights, size = model.weights[name], np.sqrt((slope.astype(float) ** 2).sum())
+        losses = []
+        for sign in (1, -1):
+            model.weights[name] = (weights + sign * 0.02 * slope / size).astype(np.float32)
+            losses.append(loss())
+        model.weights[name] = weights
+        assert abs((losses[0] - losses[1]) / 0.04 / size - 1) < 0.02, name
+
+
+def test_learning_reuses_its_memory():
+    """Fresh pages for the arrays of every window would take a good part of the time."""
+    model, entries = RecurrentModel(np.ones(1000)), np.random.default_rng(4).integers(0, 1000, 20 * 32 * LANES)
+    model.fit(entries)
+    fresh = resource.getrusage(resource.RUSAGE_THREAD).ru_minflt
+    model.fit(entries)
+    assert resource.getrusage(resource.RUSAGE_THREAD).ru_minflt - fresh < 20 * 200
+
+
 def test_counts_and_scores(spark, monkeypatch):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 3000)
     rng = random.Random(5)
