node_value_watch_job: hand each node's new rows to Python as one column

Symptom: Nearly all of the job's CPU time went into Python, though a node has only a few new rows in a batch.
Evidence: Spark makes a pandas series for every node and column, and the operator copied the frame three times more; comparing the mutations themselves takes a small part of it.
Fix: The columns of a row travel as one struct, and the changed rows go back without a change of type. The state and its format stay as they are; child lists and membership use the same code.
Effect: at 1 GB of input CPU 2328 -> 973 s, shuffle 0.25 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 12237 -> 6226 s, shuffle 1.48 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 40 -> 27 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 2340 -> 1286 s, shuffle 0.25 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -28,17 +28,18 @@ Update = Callable[[tuple, list, list[tuple]], list[tuple]]
 
 def _changes(rows: DataFrame, keys: list[str], columns: str, update: Update) -> DataFrame:
     """Run ``update(key, history, new rows)`` for every key of a batch; it alters the history and returns changed rows."""
-    names = [column.split()[0] for column in columns.split(", ")]
+    names = [*(column.split()[0] for column in columns.split(", ")), "version"]
 
     def run(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         version, history = json.loads(state.get[0]) if state.exists else (0, [])
-        new = [row for batch in batches for row in batch.drop(columns=keys).astype(object).itertuples(index=False, name=None)]
-        changed = update(key, history, [tuple(None if pd.isna(v) else v for v in row) for row in new])
+        changed = update(key, history, [tuple(row.values()) for batch in batches for row in batch["row"]])
         state.update((json.dumps((version + 1, history)),))
         if changed:
-            yield pd.DataFrame([(*row, version + 1) for row in changed], columns=[*names, "version"]).astype(object)
+            yield pd.DataFrame([(*row, version + 1) for row in changed], columns=names, dtype=object)
 
-    grouped = rows.groupBy(*keys)
+    # Most keys have few rows in a batch, and Spark makes a pandas series per key and column: one column is enough.
+    packed = rows.select(*keys, F.struct(*[name for name in rows.columns if name not in keys]).alias("row"))
+    grouped = packed.groupBy(*keys)
     return grouped.applyInPandasWithState(run, f"{columns}, version bigint", "history string", "append", "NoTimeout")
 
 

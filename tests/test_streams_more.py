@@ -10,6 +10,7 @@ from loomkit.streaming import (
     NODE_SCHEMA,
     TRAFFIC_FOLD,
     appended_table,
+    changes,
     current_table,
     file_stream,
     current_child_lists,
@@ -83,3 +84,25 @@ def test_node_watches_take_late_mutations_into_account(spark, tmp_dir):
     out = _waves(spark, [first, second], schema, node_children_watch_stream, f"{tmp_dir}/c")
     got = current_child_lists(spark, out)
     assert _rows(got) == _rows(nodes.child_list_changes(everything, nodes.lives(everything)))
+
+
+def test_node_values_keep_missing_texts_and_large_numbers(spark, tmp_dir):
+    t0, big = datetime(2026, 3, 2), 2**60 + 1
+    rows = [("/p", t0, big, "create", None), ("/p", t0, big + 1, "set", ""), ("/p", t0, big + 2, "set", None),
+            (None, t0, 1, "create", "x"), (None, t0, 2, "delete", None), ("", t0, 3, "set", "NaN"), ("", t0, 3, "set", "NaN")]
+    late = [("/p", t0, big + 1, "set", ""), ("/p", t0, big + 3, "delete", None), ("", t0, 4, "delete", "left")]
+    first, second = spark.createDataFrame(rows, NODE_SCHEMA), spark.createDataFrame(late, NODE_SCHEMA)
+    got = current_value_changes(spark, _waves(spark, [first, second], NODE_SCHEMA, node_value_watch_stream, tmp_dir))
+    assert {(r["seq"], r["path"], r["op"], r["old_data"], r["new_data"]) for r in got.collect()} == {
+        (big + 1, "/p", "set", None, ""), (big + 2, "/p", "set", "", None), (big + 3, "/p", "delete", None, None),
+        (2, None, "delete", "x", None), (3, "", "set", None, "NaN"), (4, "", "delete", "NaN", None)}
+
+
+def test_rows_of_a_node_reach_python_as_one_column(spark):
+    # Spark makes a pandas series per node and column, which costs more than the work on the rows.
+    found = changes.value_changes(spark.createDataFrame([], NODE_SCHEMA))
+    operator = found._jdf.queryExecution().analyzed()
+    while "FlatMapGroupsInPandasWithState" not in operator.nodeName():
+        operator = operator.children().head()
+    given = operator.children().head().output()
+    assert {given.apply(i).name() for i in range(given.size())} == {"path", "row"}
